@@ -1,0 +1,28 @@
+"""Plain-SQL statements of what the named jobs return, for DuckDB over the raw feeds.
+
+The feeds are expected as views named ``txn_feed``, ``customer_feed``,
+``target_sheet`` and ``pricing_sheet``. Each statement is the shared layer
+definitions (``sql/_layers.sql``) followed by the job's own SELECT
+(``sql/<job>.sql``). Tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+
+_DIR = Path(__file__).with_name("sql")
+
+
+@cache
+def _layers() -> str:
+    return (_DIR / "_layers.sql").read_text()
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
+
+
+def statement(name: str) -> str:
+    """The full DuckDB statement for job ``name``."""
+    return _layers() + "\n" + (_DIR / f"{name}.sql").read_text()

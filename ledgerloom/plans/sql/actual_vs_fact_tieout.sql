@@ -1,0 +1,14 @@
+-- actual_vs_fact_tieout
+SELECT
+    CAST(coalesce((SELECT sum(net_amount) FROM fact), 0) AS DECIMAL(38,2)) AS total_net_sales,
+    CAST(coalesce((SELECT sum(net_amount) FROM fact WHERE txn_date IS NULL), 0) AS DECIMAL(38,2)) AS undated_amount,
+    CAST(coalesce((SELECT sum(actual_amount) FROM actuals a
+        WHERE NOT EXISTS (SELECT 1 FROM targets_long t WHERE t.period = a.period AND upper(t.sales_rep) = upper(a.sales_rep_clean))
+          AND a.period NOT IN (SELECT period FROM targets_long)), 0) AS DECIMAL(38,2)) AS outside_period_amount,
+    CAST(coalesce((SELECT sum(actual_amount) FROM actuals a
+        WHERE NOT EXISTS (SELECT 1 FROM targets_long t WHERE t.period = a.period AND upper(t.sales_rep) = upper(a.sales_rep_clean))
+          AND a.period IN (SELECT period FROM targets_long)), 0) AS DECIMAL(38,2)) AS unmatched_amount,
+    CAST(coalesce((SELECT sum(actual_amount) FROM vs_target), 0)
+         - coalesce((SELECT sum(a) FROM (SELECT max(actual_amount) AS a FROM vs_target GROUP BY period, upper(sales_rep))), 0)
+         AS DECIMAL(38,2)) AS repeated_target_amount,
+    CAST(coalesce((SELECT sum(actual_amount) FROM vs_target), 0) AS DECIMAL(38,2)) AS total_actual

@@ -1,0 +1,21 @@
+-- code_mapping_audit
+SELECT 'Region' AS column_name, f.Region AS raw_value, min(c.region_clean) AS clean_value, count(*) AS rows
+FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.Region
+UNION ALL
+SELECT 'Branch' AS column_name, f.Branch AS raw_value, min(c.branch_clean) AS clean_value, count(*) AS rows
+FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.Branch
+UNION ALL
+SELECT 'Product_Category' AS column_name, f.Product_Category AS raw_value, min(c.product_category_clean) AS clean_value, count(*) AS rows
+FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.Product_Category
+UNION ALL
+SELECT 'Status' AS column_name, f.Status AS raw_value, min(c.status_clean) AS clean_value, count(*) AS rows
+FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.Status
+UNION ALL
+SELECT 'Payment_Mode' AS column_name, f.Payment_Mode AS raw_value, min(c.payment_mode_clean) AS clean_value, count(*) AS rows
+FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.Payment_Mode
+UNION ALL
+SELECT 'Risk_Rating', f.Risk_Rating, min(c.risk_rating), count(*)
+FROM customer_feed f JOIN customers_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.Risk_Rating
+UNION ALL
+SELECT 'KYC_Status', f.KYC_Status, min(c.kyc_status_clean), count(*)
+FROM customer_feed f JOIN customers_cleaned c ON f.ingest_seq = c.ingest_seq GROUP BY f.KYC_Status

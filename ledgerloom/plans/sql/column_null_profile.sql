@@ -1,0 +1,64 @@
+-- column_null_profile
+SELECT 'txn_feed' AS table_name, 'ingest_seq' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "ingest_seq" IS NULL) AS null_rows, 0 AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'loaded_at' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "loaded_at" IS NULL) AS null_rows, 0 AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'source_file' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "source_file" IS NULL) AS null_rows, count(*) FILTER (WHERE "source_file" IS NOT NULL AND trim("source_file", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Transaction_ID' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Transaction_ID" IS NULL) AS null_rows, count(*) FILTER (WHERE "Transaction_ID" IS NOT NULL AND trim("Transaction_ID", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Date" IS NULL) AS null_rows, count(*) FILTER (WHERE "Date" IS NOT NULL AND trim("Date", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Customer_Name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Customer_Name" IS NULL) AS null_rows, count(*) FILTER (WHERE "Customer_Name" IS NOT NULL AND trim("Customer_Name", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Customer_ID' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Customer_ID" IS NULL) AS null_rows, count(*) FILTER (WHERE "Customer_ID" IS NOT NULL AND trim("Customer_ID", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Region' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Region" IS NULL) AS null_rows, count(*) FILTER (WHERE "Region" IS NOT NULL AND trim("Region", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Branch' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Branch" IS NULL) AS null_rows, count(*) FILTER (WHERE "Branch" IS NOT NULL AND trim("Branch", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Product_Category' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Product_Category" IS NULL) AS null_rows, count(*) FILTER (WHERE "Product_Category" IS NOT NULL AND trim("Product_Category", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Product_Name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Product_Name" IS NULL) AS null_rows, count(*) FILTER (WHERE "Product_Name" IS NOT NULL AND trim("Product_Name", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Qty' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Qty" IS NULL) AS null_rows, count(*) FILTER (WHERE "Qty" IS NOT NULL AND trim("Qty", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Unit_Price' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Unit_Price" IS NULL) AS null_rows, count(*) FILTER (WHERE "Unit_Price" IS NOT NULL AND trim("Unit_Price", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Total_Amount' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Total_Amount" IS NULL) AS null_rows, count(*) FILTER (WHERE "Total_Amount" IS NOT NULL AND trim("Total_Amount", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Discount_Pct' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Discount_Pct" IS NULL) AS null_rows, count(*) FILTER (WHERE "Discount_Pct" IS NOT NULL AND trim("Discount_Pct", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Net_Amount' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Net_Amount" IS NULL) AS null_rows, count(*) FILTER (WHERE "Net_Amount" IS NOT NULL AND trim("Net_Amount", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Payment_Mode' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Payment_Mode" IS NULL) AS null_rows, count(*) FILTER (WHERE "Payment_Mode" IS NOT NULL AND trim("Payment_Mode", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Sales_Rep' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Sales_Rep" IS NULL) AS null_rows, count(*) FILTER (WHERE "Sales_Rep" IS NOT NULL AND trim("Sales_Rep", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Status' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Status" IS NULL) AS null_rows, count(*) FILTER (WHERE "Status" IS NOT NULL AND trim("Status", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Invoice_No' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Invoice_No" IS NULL) AS null_rows, count(*) FILTER (WHERE "Invoice_No" IS NOT NULL AND trim("Invoice_No", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'GST_No' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "GST_No" IS NULL) AS null_rows, count(*) FILTER (WHERE "GST_No" IS NOT NULL AND trim("GST_No", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'PAN' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "PAN" IS NULL) AS null_rows, count(*) FILTER (WHERE "PAN" IS NOT NULL AND trim("PAN", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'txn_feed' AS table_name, 'Remarks' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Remarks" IS NULL) AS null_rows, count(*) FILTER (WHERE "Remarks" IS NOT NULL AND trim("Remarks", ' ') = '') AS blank_rows FROM txn_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'ingest_seq' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "ingest_seq" IS NULL) AS null_rows, 0 AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'loaded_at' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "loaded_at" IS NULL) AS null_rows, 0 AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Customer_ID' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Customer_ID" IS NULL) AS null_rows, count(*) FILTER (WHERE "Customer_ID" IS NOT NULL AND trim("Customer_ID", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Customer_Name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Customer_Name" IS NULL) AS null_rows, count(*) FILTER (WHERE "Customer_Name" IS NOT NULL AND trim("Customer_Name", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Contact_Person' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Contact_Person" IS NULL) AS null_rows, count(*) FILTER (WHERE "Contact_Person" IS NOT NULL AND trim("Contact_Person", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Phone' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Phone" IS NULL) AS null_rows, count(*) FILTER (WHERE "Phone" IS NOT NULL AND trim("Phone", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Email' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Email" IS NULL) AS null_rows, count(*) FILTER (WHERE "Email" IS NOT NULL AND trim("Email", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Address' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Address" IS NULL) AS null_rows, count(*) FILTER (WHERE "Address" IS NOT NULL AND trim("Address", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'City' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "City" IS NULL) AS null_rows, count(*) FILTER (WHERE "City" IS NOT NULL AND trim("City", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'State' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "State" IS NULL) AS null_rows, count(*) FILTER (WHERE "State" IS NOT NULL AND trim("State", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'PIN_Code' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "PIN_Code" IS NULL) AS null_rows, count(*) FILTER (WHERE "PIN_Code" IS NOT NULL AND trim("PIN_Code", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'GST_No' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "GST_No" IS NULL) AS null_rows, count(*) FILTER (WHERE "GST_No" IS NOT NULL AND trim("GST_No", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'PAN' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "PAN" IS NULL) AS null_rows, count(*) FILTER (WHERE "PAN" IS NOT NULL AND trim("PAN", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Credit_Limit' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Credit_Limit" IS NULL) AS null_rows, count(*) FILTER (WHERE "Credit_Limit" IS NOT NULL AND trim("Credit_Limit", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Outstanding' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Outstanding" IS NULL) AS null_rows, count(*) FILTER (WHERE "Outstanding" IS NOT NULL AND trim("Outstanding", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Risk_Rating' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Risk_Rating" IS NULL) AS null_rows, count(*) FILTER (WHERE "Risk_Rating" IS NOT NULL AND trim("Risk_Rating", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'Onboarding_Date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Onboarding_Date" IS NULL) AS null_rows, count(*) FILTER (WHERE "Onboarding_Date" IS NOT NULL AND trim("Onboarding_Date", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'customer_feed' AS table_name, 'KYC_Status' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "KYC_Status" IS NULL) AS null_rows, count(*) FILTER (WHERE "KYC_Status" IS NOT NULL AND trim("KYC_Status", ' ') = '') AS blank_rows FROM customer_feed
+UNION ALL SELECT 'target_sheet' AS table_name, 'Sales_Rep' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Sales_Rep" IS NULL) AS null_rows, count(*) FILTER (WHERE "Sales_Rep" IS NOT NULL AND trim("Sales_Rep", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Region' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Region" IS NULL) AS null_rows, count(*) FILTER (WHERE "Region" IS NOT NULL AND trim("Region", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Apr_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Apr_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Apr_24" IS NOT NULL AND trim("Apr_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'May_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "May_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "May_24" IS NOT NULL AND trim("May_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Jun_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Jun_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Jun_24" IS NOT NULL AND trim("Jun_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Jul_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Jul_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Jul_24" IS NOT NULL AND trim("Jul_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Aug_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Aug_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Aug_24" IS NOT NULL AND trim("Aug_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Sep_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Sep_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Sep_24" IS NOT NULL AND trim("Sep_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Oct_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Oct_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Oct_24" IS NOT NULL AND trim("Oct_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Nov_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Nov_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Nov_24" IS NOT NULL AND trim("Nov_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Dec_24' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Dec_24" IS NULL) AS null_rows, count(*) FILTER (WHERE "Dec_24" IS NOT NULL AND trim("Dec_24", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Jan_25' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Jan_25" IS NULL) AS null_rows, count(*) FILTER (WHERE "Jan_25" IS NOT NULL AND trim("Jan_25", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Feb_25' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Feb_25" IS NULL) AS null_rows, count(*) FILTER (WHERE "Feb_25" IS NOT NULL AND trim("Feb_25", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Mar_25' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Mar_25" IS NULL) AS null_rows, count(*) FILTER (WHERE "Mar_25" IS NOT NULL AND trim("Mar_25", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'target_sheet' AS table_name, 'Annual_Target' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Annual_Target" IS NULL) AS null_rows, count(*) FILTER (WHERE "Annual_Target" IS NOT NULL AND trim("Annual_Target", ' ') = '') AS blank_rows FROM target_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'Product_Category' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Product_Category" IS NULL) AS null_rows, count(*) FILTER (WHERE "Product_Category" IS NOT NULL AND trim("Product_Category", ' ') = '') AS blank_rows FROM pricing_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'Product_Name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Product_Name" IS NULL) AS null_rows, count(*) FILTER (WHERE "Product_Name" IS NOT NULL AND trim("Product_Name", ' ') = '') AS blank_rows FROM pricing_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'Base_Price' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Base_Price" IS NULL) AS null_rows, count(*) FILTER (WHERE "Base_Price" IS NOT NULL AND trim("Base_Price", ' ') = '') AS blank_rows FROM pricing_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'GST_Rate_Pct' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "GST_Rate_Pct" IS NULL) AS null_rows, count(*) FILTER (WHERE "GST_Rate_Pct" IS NOT NULL AND trim("GST_Rate_Pct", ' ') = '') AS blank_rows FROM pricing_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'Commission_Pct' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Commission_Pct" IS NULL) AS null_rows, count(*) FILTER (WHERE "Commission_Pct" IS NOT NULL AND trim("Commission_Pct", ' ') = '') AS blank_rows FROM pricing_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'Min_Qty' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Min_Qty" IS NULL) AS null_rows, count(*) FILTER (WHERE "Min_Qty" IS NOT NULL AND trim("Min_Qty", ' ') = '') AS blank_rows FROM pricing_sheet
+UNION ALL SELECT 'pricing_sheet' AS table_name, 'Max_Discount_Pct' AS column_name, count(*) AS rows, count(*) FILTER (WHERE "Max_Discount_Pct" IS NULL) AS null_rows, count(*) FILTER (WHERE "Max_Discount_Pct" IS NOT NULL AND trim("Max_Discount_Pct", ' ') = '') AS blank_rows FROM pricing_sheet

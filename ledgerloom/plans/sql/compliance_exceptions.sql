@@ -1,0 +1,3 @@
+-- compliance_exceptions
+SELECT source_type, record_id, customer_id, pan_raw, gst_no_raw, exception_reason
+FROM exceptions

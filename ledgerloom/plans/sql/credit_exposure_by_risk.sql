@@ -1,0 +1,5 @@
+-- credit_exposure_by_risk
+SELECT risk_rating, count(*) AS customers, CAST(sum(credit_limit) AS DECIMAL(28,2)) AS total_credit_limit,
+       CAST(sum(outstanding) AS DECIMAL(28,2)) AS total_outstanding,
+       count(*) FILTER (WHERE outstanding > credit_limit) AS over_limit
+FROM silver_customers WHERE record_status = 'VALID' GROUP BY risk_rating

@@ -1,0 +1,5 @@
+-- customer_contact_exceptions
+SELECT customer_id, phone_clean, pin_code_clean,
+       CASE WHEN is_valid_phone = 0 AND is_valid_pin = 0 THEN 'Invalid phone and PIN'
+            WHEN is_valid_phone = 0 THEN 'Invalid phone' ELSE 'Invalid PIN' END AS reason
+FROM silver_customers WHERE record_status = 'VALID' AND (is_valid_phone = 0 OR is_valid_pin = 0)

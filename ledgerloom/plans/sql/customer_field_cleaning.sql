@@ -1,0 +1,4 @@
+-- customer_field_cleaning
+SELECT ingest_seq, contact_person, phone_clean, email_clean, address, city, state, pin_code_clean,
+       credit_limit, outstanding, risk_rating, kyc_status_clean
+FROM customers_cleaned

@@ -1,0 +1,3 @@
+-- customer_rejects
+SELECT ingest_seq, customer_id, customer_name, dup_rank, is_duplicate_customer
+FROM silver_customers WHERE record_status = 'REJECT'

@@ -1,0 +1,4 @@
+-- customer_sales_summary
+SELECT upper(customer_id) AS customer_key, min(customer_name) AS customer_name, count(*) AS transactions,
+       CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_net_sales, min(txn_date) AS first_txn_date, max(txn_date) AS last_txn_date
+FROM fact GROUP BY upper(customer_id)

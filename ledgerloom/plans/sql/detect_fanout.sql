@@ -1,0 +1,6 @@
+-- detect_fanout
+SELECT s.customer_key, s.valid_sales, m.master_rows, s.valid_sales * (m.master_rows - 1) AS extra_fact_rows
+FROM (SELECT upper(customer_id) AS customer_key, count(*) AS valid_sales FROM silver_sales WHERE record_status = 'VALID' GROUP BY 1) s
+JOIN (SELECT upper(nullif(trim(Customer_ID, ' '), '')) AS customer_key, count(*) AS master_rows FROM customer_feed
+      WHERE nullif(trim(Customer_ID, ' '), '') IS NOT NULL GROUP BY 1 HAVING count(*) > 1) m
+  ON s.customer_key = m.customer_key

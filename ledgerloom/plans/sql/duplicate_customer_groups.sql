@@ -1,0 +1,10 @@
+-- duplicate_customer_groups
+SELECT r.customer_key, r.copies, s.first_ingest_seq, s.valid_copies, r.identical
+FROM (SELECT upper(nullif(trim(Customer_ID, ' '), '')) AS customer_key, count(*) AS copies,
+             count(DISTINCT (Customer_Name, Contact_Person, Phone, Email, Address, City, State, PIN_Code, GST_No, PAN,
+                             Credit_Limit, Outstanding, Risk_Rating, Onboarding_Date, KYC_Status)) = 1 AS identical
+      FROM customer_feed WHERE nullif(trim(Customer_ID, ' '), '') IS NOT NULL GROUP BY 1 HAVING count(*) > 1) r
+JOIN (SELECT upper(customer_id) AS customer_key, min(ingest_seq) AS first_ingest_seq,
+             count(*) FILTER (WHERE record_status = 'VALID') AS valid_copies
+      FROM silver_customers WHERE customer_id IS NOT NULL GROUP BY 1) s
+  ON r.customer_key = s.customer_key

@@ -1,0 +1,11 @@
+-- duplicate_transaction_groups
+SELECT r.transaction_key, r.copies, s.first_ingest_seq, s.valid_copies, r.identical
+FROM (SELECT upper(nullif(trim(Transaction_ID, ' '), '')) AS transaction_key, count(*) AS copies,
+             count(DISTINCT (Transaction_ID, "Date", Customer_Name, Customer_ID, Region, Branch, Product_Category, Product_Name,
+                             Qty, Unit_Price, Total_Amount, Discount_Pct, Net_Amount, Payment_Mode, Sales_Rep, Status,
+                             Invoice_No, GST_No, PAN, Remarks)) = 1 AS identical
+      FROM txn_feed WHERE nullif(trim(Transaction_ID, ' '), '') IS NOT NULL GROUP BY 1 HAVING count(*) > 1) r
+JOIN (SELECT upper(transaction_id) AS transaction_key, min(ingest_seq) AS first_ingest_seq,
+             count(*) FILTER (WHERE record_status = 'VALID') AS valid_copies
+      FROM silver_sales WHERE transaction_id IS NOT NULL GROUP BY 1) s
+  ON r.transaction_key = s.transaction_key

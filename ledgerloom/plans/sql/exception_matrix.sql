@@ -1,0 +1,6 @@
+-- exception_matrix
+SELECT source_type,
+       count(*) FILTER (WHERE exception_reason = 'Invalid PAN and GST') AS invalid_pan_and_gst,
+       count(*) FILTER (WHERE exception_reason = 'Invalid PAN') AS invalid_pan,
+       count(*) FILTER (WHERE exception_reason = 'Invalid GST') AS invalid_gst
+FROM exceptions GROUP BY source_type

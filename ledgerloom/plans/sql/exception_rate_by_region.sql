@@ -1,0 +1,5 @@
+-- exception_rate_by_region
+SELECT region_clean AS region, count(*) AS valid_sales,
+       count(*) FILTER (WHERE is_valid_pan = 0 OR is_valid_gst = 0) AS sales_with_exception,
+       CAST(count(*) FILTER (WHERE is_valid_pan = 0 OR is_valid_gst = 0) AS DOUBLE) / count(*) AS exception_rate
+FROM silver_sales WHERE record_status = 'VALID' GROUP BY region_clean

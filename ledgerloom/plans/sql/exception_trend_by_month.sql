@@ -1,0 +1,8 @@
+-- exception_trend_by_month
+SELECT 'FY' || CAST(year(txn_date + INTERVAL 9 MONTH) AS VARCHAR) AS FiscalYear,
+       CAST(month(txn_date + INTERVAL 9 MONTH) AS INTEGER) AS FiscalMonthNum,
+       count(*) AS sales_rows,
+       count(*) FILTER (WHERE is_valid_pan = 0 OR is_valid_gst = 0) AS exception_rows,
+       count(*) FILTER (WHERE record_status = 'VALID') AS valid_rows,
+       count(*) FILTER (WHERE record_status = 'VALID' AND (is_valid_pan = 0 OR is_valid_gst = 0)) AS valid_exception_rows
+FROM silver_sales WHERE txn_date IS NOT NULL GROUP BY 1, 2

@@ -1,0 +1,5 @@
+-- exceptions_per_customer
+SELECT upper(customer_id) AS customer_key,
+       count(*) FILTER (WHERE source_type = 'Sales Transaction') AS sales_exceptions,
+       count(*) FILTER (WHERE source_type = 'Customer Record') AS customer_exceptions
+FROM exceptions GROUP BY upper(customer_id)

@@ -1,0 +1,3 @@
+-- fact_with_calendar
+SELECT transaction_id, txn_date, net_amount, status, MonthYear, FiscalYear, FiscalQuarter, FiscalMonthNum
+FROM fact_fiscal

@@ -1,0 +1,8 @@
+-- fiscal_calendar
+SELECT CAST(d AS DATE) AS "Date",
+    strftime(d, '%b') AS MonthName,
+    strftime(d, '%b-%y') AS MonthYear,
+    'FY' || CAST(year(d + INTERVAL 9 MONTH) AS VARCHAR) AS FiscalYear,
+    'FQ' || CAST(quarter(d + INTERVAL 9 MONTH) AS VARCHAR) AS FiscalQuarter,
+    CAST(month(d + INTERVAL 9 MONTH) AS INTEGER) AS FiscalMonthNum
+FROM (SELECT unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 1 DAY)) AS d FROM fact WHERE txn_date IS NOT NULL)

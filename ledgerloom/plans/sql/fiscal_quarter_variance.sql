@@ -1,0 +1,14 @@
+-- fiscal_quarter_variance
+SELECT min(sales_rep) AS sales_rep, FiscalQuarter,
+       CAST(sum(target_amount) AS DECIMAL(28,2)) AS target_amount,
+       CAST(sum(actual_amount) AS DECIMAL(38,2)) AS actual_amount,
+       CAST(sum(actual_amount) - sum(target_amount) AS DECIMAL(38,2)) AS variance_amount,
+       CAST(sum(actual_amount) - sum(target_amount) AS DOUBLE) / nullif(CAST(sum(target_amount) AS DOUBLE), 0) * 100 AS variance_pct
+FROM (
+    SELECT sales_rep, target_amount, actual_amount,
+        CASE WHEN period IN ('Apr-24', 'May-24', 'Jun-24') THEN 'FQ1'
+             WHEN period IN ('Jul-24', 'Aug-24', 'Sep-24') THEN 'FQ2'
+             WHEN period IN ('Oct-24', 'Nov-24', 'Dec-24') THEN 'FQ3'
+             ELSE 'FQ4' END AS FiscalQuarter
+    FROM vs_target
+) GROUP BY upper(sales_rep), FiscalQuarter

@@ -1,0 +1,5 @@
+-- fiscal_trend
+SELECT FiscalYear, FiscalMonthNum, min(MonthName) AS MonthName, count(*) AS transactions,
+       CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_net_sales
+FROM fact_fiscal WHERE txn_date IS NOT NULL
+GROUP BY FiscalYear, FiscalMonthNum ORDER BY FiscalYear, FiscalMonthNum

@@ -1,0 +1,2 @@
+-- gold_fact_sales
+SELECT * FROM fact

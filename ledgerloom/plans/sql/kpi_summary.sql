@@ -1,0 +1,6 @@
+-- kpi_summary
+SELECT (SELECT CAST(sum(net_amount) AS DECIMAL(28,2)) FROM fact) AS total_net_sales,
+       (SELECT count(*) FROM fact) AS total_transactions,
+       CAST((SELECT count(*) FROM exceptions WHERE source_type = 'Sales Transaction') AS DOUBLE)
+           / nullif((SELECT count(*) FROM fact), 0) AS pct_sales_with_exception,
+       (SELECT CAST(sum(target_amount) AS DECIMAL(28,2)) FROM vs_target) AS total_target

@@ -1,0 +1,2 @@
+-- land_customer_feed
+SELECT * FROM customer_feed

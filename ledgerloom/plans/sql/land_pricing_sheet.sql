@@ -1,0 +1,2 @@
+-- land_pricing_sheet
+SELECT * FROM pricing_sheet

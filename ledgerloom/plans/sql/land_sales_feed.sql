@@ -1,0 +1,2 @@
+-- land_sales_feed
+SELECT * FROM txn_feed

@@ -1,0 +1,2 @@
+-- land_target_sheet
+SELECT * FROM target_sheet

@@ -1,0 +1,2 @@
+-- monthly_actuals
+SELECT * FROM actuals

@@ -1,0 +1,3 @@
+-- net_sales_by_risk
+SELECT risk_rating, count(*) AS transactions, CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_net_sales
+FROM fact GROUP BY risk_rating

@@ -1,0 +1,4 @@
+-- onboarding_cohorts
+SELECT 'FY' || CAST(year(onboarding_date_clean + INTERVAL 9 MONTH) AS VARCHAR) AS FiscalYear,
+       kyc_status_clean AS kyc_status, count(*) AS customers
+FROM silver_customers WHERE record_status = 'VALID' GROUP BY 1, 2

@@ -1,0 +1,2 @@
+-- onboarding_date_parsing
+SELECT ingest_seq, onboarding_date_clean FROM customers_cleaned

@@ -1,0 +1,4 @@
+-- orphan_sales
+SELECT s.transaction_id, s.customer_id FROM silver_sales s
+WHERE s.record_status = 'VALID'
+  AND NOT EXISTS (SELECT 1 FROM silver_customers c WHERE c.record_status = 'VALID' AND upper(c.customer_id) = upper(s.customer_id))

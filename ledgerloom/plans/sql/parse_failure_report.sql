@@ -1,0 +1,34 @@
+-- parse_failure_report
+SELECT 'sales' AS feed, c AS column_name, count(*) FILTER (WHERE nb) AS non_blank_rows, count(*) FILTER (WHERE nb AND failed) AS failed_rows
+FROM (
+    SELECT 'Date' AS c, (f."Date" IS NOT NULL AND trim(f."Date", ' ') <> '') AS nb, c.txn_date IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Qty' AS c, (f."Qty" IS NOT NULL AND trim(f."Qty", ' ') <> '') AS nb, c.qty_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Unit_Price' AS c, (f."Unit_Price" IS NOT NULL AND trim(f."Unit_Price", ' ') <> '') AS nb, c.unit_price_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Total_Amount' AS c, (f."Total_Amount" IS NOT NULL AND trim(f."Total_Amount", ' ') <> '') AS nb, c.total_amount_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Discount_Pct' AS c, (f."Discount_Pct" IS NOT NULL AND trim(f."Discount_Pct", ' ') <> '') AS nb, c.discount_pct_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Net_Amount' AS c, (f."Net_Amount" IS NOT NULL AND trim(f."Net_Amount", ' ') <> '') AS nb, c.net_amount_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Region' AS c, (f."Region" IS NOT NULL AND trim(f."Region", ' ') <> '') AS nb, c.region_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Product_Category' AS c, (f."Product_Category" IS NOT NULL AND trim(f."Product_Category", ' ') <> '') AS nb, c.product_category_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Status' AS c, (f."Status" IS NOT NULL AND trim(f."Status", ' ') <> '') AS nb, c.status_clean IS NULL AS failed
+    FROM txn_feed f JOIN sales_cleaned c ON f.ingest_seq = c.ingest_seq
+) GROUP BY c
+UNION ALL
+SELECT 'customers' AS feed, c AS column_name, count(*) FILTER (WHERE nb) AS non_blank_rows, count(*) FILTER (WHERE nb AND failed) AS failed_rows
+FROM (
+    SELECT 'Onboarding_Date' AS c, (f."Onboarding_Date" IS NOT NULL AND trim(f."Onboarding_Date", ' ') <> '') AS nb, c.onboarding_date_clean IS NULL AS failed
+    FROM customer_feed f JOIN customers_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Credit_Limit' AS c, (f."Credit_Limit" IS NOT NULL AND trim(f."Credit_Limit", ' ') <> '') AS nb, c.credit_limit IS NULL AS failed
+    FROM customer_feed f JOIN customers_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'Outstanding' AS c, (f."Outstanding" IS NOT NULL AND trim(f."Outstanding", ' ') <> '') AS nb, c.outstanding IS NULL AS failed
+    FROM customer_feed f JOIN customers_cleaned c ON f.ingest_seq = c.ingest_seq
+    UNION ALL SELECT 'KYC_Status' AS c, (f."KYC_Status" IS NOT NULL AND trim(f."KYC_Status", ' ') <> '') AS nb, c.kyc_status_clean IS NULL AS failed
+    FROM customer_feed f JOIN customers_cleaned c ON f.ingest_seq = c.ingest_seq
+) GROUP BY c

@@ -1,0 +1,3 @@
+-- pct_sales_with_exception
+SELECT CAST((SELECT count(*) FROM exceptions WHERE source_type = 'Sales Transaction') AS DOUBLE)
+       / nullif((SELECT count(*) FROM fact), 0) AS pct_sales_with_exception

@@ -1,0 +1,5 @@
+-- pct_valid_sales_with_exception
+SELECT count(*) AS valid_sales,
+       count(*) FILTER (WHERE is_valid_pan = 0 OR is_valid_gst = 0) AS valid_sales_with_exception,
+       CAST(count(*) FILTER (WHERE is_valid_pan = 0 OR is_valid_gst = 0) AS DOUBLE) / nullif(count(*), 0) AS rate
+FROM silver_sales WHERE record_status = 'VALID'

@@ -1,0 +1,7 @@
+-- reconcile_counts
+SELECT 'sales' AS feed, count(*) AS total_rows, count(*) FILTER (WHERE record_status = 'VALID') AS valid_rows,
+       count(*) FILTER (WHERE record_status = 'REJECT') AS rejected_rows FROM silver_sales
+UNION ALL SELECT 'customers', count(*), count(*) FILTER (WHERE record_status = 'VALID'),
+       count(*) FILTER (WHERE record_status = 'REJECT') FROM silver_customers
+UNION ALL SELECT 'targets', count(*), count(*), 0 FROM target_sheet
+UNION ALL SELECT 'pricing', count(*), count(*), 0 FROM pricing_sheet

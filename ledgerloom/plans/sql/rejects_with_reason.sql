@@ -1,0 +1,13 @@
+-- rejects_with_reason
+SELECT 'sales' AS source_type, ingest_seq, transaction_id AS record_id,
+       list_filter([CASE WHEN transaction_id IS NULL THEN 'missing transaction_id' END,
+                    CASE WHEN customer_id IS NULL THEN 'missing customer_id' END,
+                    CASE WHEN invoice_no IS NULL THEN 'missing invoice_no' END,
+                    CASE WHEN dup_rank > 1 THEN 'duplicate' END], lambda x: x IS NOT NULL) AS reasons
+FROM silver_sales WHERE record_status = 'REJECT'
+UNION ALL
+SELECT 'customers', ingest_seq, customer_id,
+       list_filter([CASE WHEN customer_id IS NULL THEN 'missing customer_id' END,
+                    CASE WHEN customer_name IS NULL THEN 'missing customer_name' END,
+                    CASE WHEN dup_rank > 1 THEN 'duplicate' END], lambda x: x IS NOT NULL)
+FROM silver_customers WHERE record_status = 'REJECT'

@@ -1,0 +1,18 @@
+-- rep_name_variants
+SELECT v.sales_rep, v.resolved_rep,
+       EXISTS (SELECT 1 FROM silver_targets t WHERE upper(t.sales_rep) = upper(v.resolved_rep)) AS has_target, v.rows
+FROM (SELECT sales_rep,
+          CASE
+            WHEN upper(sales_rep) LIKE '%SHARMA' THEN 'Rahul Sharma'
+            WHEN upper(sales_rep) LIKE '%PATEL' THEN 'Priya Patel'
+            WHEN upper(sales_rep) LIKE '%KUMAR' THEN 'Amit Kumar'
+            WHEN upper(sales_rep) LIKE '%GUPTA' THEN 'Sneha Gupta'
+            WHEN upper(sales_rep) LIKE '%SINGH' THEN 'Vikram Singh'
+            WHEN upper(sales_rep) LIKE '%REDDY' THEN 'Neha Reddy'
+            WHEN upper(sales_rep) LIKE '%IYER' THEN 'Rajesh Iyer'
+            WHEN upper(sales_rep) LIKE '%JOSHI' THEN 'Meena Joshi'
+            WHEN upper(sales_rep) LIKE '%VERMA' THEN 'Deepak Verma'
+            WHEN upper(sales_rep) LIKE '%DESAI' THEN 'Anita Desai'
+            ELSE sales_rep END AS resolved_rep,
+          count(*) AS rows
+      FROM fact GROUP BY sales_rep) v

@@ -1,0 +1,5 @@
+-- repeated_target_reps
+SELECT upper(trim(coalesce(Sales_Rep, ''), ' ')) AS rep_key, count(*) AS rows,
+       count(DISTINCT (Sales_Rep, Region, Apr_24, May_24, Jun_24, Jul_24, Aug_24, Sep_24, Oct_24, Nov_24, Dec_24,
+                       Jan_25, Feb_25, Mar_25, Annual_Target)) = 1 AS identical
+FROM target_sheet GROUP BY 1 HAVING count(*) > 1

@@ -1,0 +1,2 @@
+-- sale_date_parsing
+SELECT ingest_seq, txn_date FROM sales_cleaned

@@ -1,0 +1,3 @@
+-- sales_amount_parsing
+SELECT ingest_seq, qty_clean, unit_price_clean, total_amount_clean, discount_pct_clean, net_amount_clean
+FROM sales_cleaned

@@ -1,0 +1,9 @@
+-- sales_breakdown
+SELECT dimension, min(value) AS value, count(*) AS transactions, CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_net_sales
+FROM (
+    SELECT 'region' AS dimension, region AS value, net_amount FROM fact
+    UNION ALL SELECT 'branch', branch, net_amount FROM fact
+    UNION ALL SELECT 'product_category', product_category, net_amount FROM fact
+    UNION ALL SELECT 'sales_rep', sales_rep, net_amount FROM fact
+    UNION ALL SELECT 'risk_rating', risk_rating, net_amount FROM fact
+) GROUP BY dimension, upper(value)

@@ -1,0 +1,4 @@
+-- sales_code_cleaning
+SELECT ingest_seq, customer_name, region_clean, branch_clean, product_category_clean, product_name,
+       payment_mode_clean, sales_rep, status_clean
+FROM sales_cleaned

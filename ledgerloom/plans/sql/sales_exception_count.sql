@@ -1,0 +1,2 @@
+-- sales_exception_count
+SELECT count(*) AS sales_exceptions FROM exceptions WHERE source_type = 'Sales Transaction'

@@ -1,0 +1,3 @@
+-- sales_rejects
+SELECT ingest_seq, transaction_id, customer_id, invoice_no, dup_rank, is_duplicate_txn
+FROM silver_sales WHERE record_status = 'REJECT'

@@ -1,0 +1,2 @@
+-- sales_vs_target
+SELECT * FROM vs_target

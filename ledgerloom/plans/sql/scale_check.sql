@@ -1,0 +1,4 @@
+-- scale_check
+SELECT m.t AS mean_monthly_target, m.a AS mean_transaction, CASE WHEN m.t <> 0 THEN m.a / m.t END AS ratio
+FROM (SELECT (SELECT avg(CAST(target_amount AS DOUBLE)) FROM targets_long) AS t,
+             (SELECT avg(CAST(net_amount AS DOUBLE)) FROM fact) AS a) m

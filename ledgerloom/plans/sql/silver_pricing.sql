@@ -1,0 +1,10 @@
+-- silver_pricing
+SELECT
+    trim(coalesce(Product_Category, ''), ' ') AS product_category,
+    trim(coalesce(Product_Name, ''), ' ') AS product_name,
+    CASE WHEN regexp_matches(trim(Base_Price, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trim(Base_Price, ' ') AS DECIMAL(18,2)) END AS base_price,
+    CASE WHEN regexp_matches(trim(GST_Rate_Pct, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trim(GST_Rate_Pct, ' ') AS DECIMAL(5,2)) END AS gst_rate_pct,
+    CASE WHEN regexp_matches(trim(Commission_Pct, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trim(Commission_Pct, ' ') AS DECIMAL(5,2)) END AS commission_pct,
+    CAST(trunc(CASE WHEN regexp_matches(trim(Min_Qty, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trim(Min_Qty, ' ') AS DECIMAL(38,2)) END) AS BIGINT) AS min_qty,
+    CASE WHEN regexp_matches(trim(Max_Discount_Pct, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trim(Max_Discount_Pct, ' ') AS DECIMAL(5,2)) END AS max_discount_pct
+FROM pricing_sheet

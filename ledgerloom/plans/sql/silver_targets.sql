@@ -1,0 +1,2 @@
+-- silver_targets
+SELECT * FROM silver_targets

@@ -1,0 +1,7 @@
+-- sliced_kpis
+SELECT (SELECT CAST(sum(net_amount) AS DECIMAL(28,2)) FROM fact_fiscal WHERE FiscalYear = 'FY2025' AND status = 'Completed') AS total_net_sales,
+       (SELECT count(*) FROM fact_fiscal WHERE FiscalYear = 'FY2025' AND status = 'Completed') AS total_transactions,
+       (SELECT count(*) FROM exceptions WHERE source_type = 'Sales Transaction') AS sales_exceptions,
+       CAST((SELECT count(*) FROM exceptions WHERE source_type = 'Sales Transaction') AS DOUBLE)
+           / nullif((SELECT count(*) FROM fact_fiscal WHERE FiscalYear = 'FY2025' AND status = 'Completed'), 0) AS pct_sales_with_exception,
+       (SELECT CAST(sum(target_amount) AS DECIMAL(28,2)) FROM vs_target) AS total_target

@@ -1,0 +1,3 @@
+-- status_mix_by_month
+SELECT FiscalYear, FiscalMonthNum, status, count(*) AS transactions, CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_net_sales
+FROM fact_fiscal WHERE txn_date IS NOT NULL GROUP BY FiscalYear, FiscalMonthNum, status

@@ -1,0 +1,3 @@
+-- target_achievement
+SELECT CAST(sum(actual_amount) AS DOUBLE) / nullif(CAST(sum(target_amount) AS DOUBLE), 0) AS target_achievement
+FROM vs_target

@@ -1,0 +1,2 @@
+-- targets_long
+SELECT * FROM targets_long

@@ -1,0 +1,2 @@
+-- total_actual
+SELECT CAST(sum(actual_amount) AS DECIMAL(38,2)) AS total_actual FROM vs_target

@@ -1,0 +1,2 @@
+-- total_exceptions
+SELECT count(*) AS total_exceptions FROM exceptions

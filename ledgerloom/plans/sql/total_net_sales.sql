@@ -1,0 +1,2 @@
+-- total_net_sales
+SELECT CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_net_sales FROM fact

@@ -1,0 +1,2 @@
+-- total_target
+SELECT CAST(sum(target_amount) AS DECIMAL(28,2)) AS total_target FROM vs_target

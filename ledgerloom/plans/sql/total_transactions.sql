@@ -1,0 +1,2 @@
+-- total_transactions
+SELECT count(*) AS total_transactions FROM fact

@@ -1,0 +1,3 @@
+-- unmatched_actuals
+SELECT a.sales_rep_clean, a.period, a.actual_amount FROM actuals a
+WHERE NOT EXISTS (SELECT 1 FROM targets_long t WHERE t.period = a.period AND upper(t.sales_rep) = upper(a.sales_rep_clean))

@@ -1,0 +1,52 @@
+"""Order-insensitive comparison of Spark results with DuckDB results."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import duckdb
+
+FEEDS = ("txn_feed", "customer_feed", "target_sheet", "pricing_sheet")
+
+
+def duck(sources: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for feed in FEEDS:
+        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{sources}/{feed}.parquet')")
+    return con
+
+
+def norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, Decimal)):
+        return round(float(v), 4)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.10g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def rows(values) -> list[tuple]:
+    out = [tuple(norm(x) for x in r) for r in values]
+    return sorted(out, key=repr)
+
+
+def diff(spark_rows, duck_rows, limit: int = 5) -> str:
+    a, b = rows(spark_rows), rows(duck_rows)
+    if a == b:
+        return ""
+    sa, sb = set(a), set(b)
+    only_a = [r for r in a if r not in sb][:limit]
+    only_b = [r for r in b if r not in sa][:limit]
+    return f"spark {len(a)} rows, sql {len(b)} rows; only in spark: {only_a}; only in sql: {only_b}"

@@ -1,0 +1,30 @@
+"""Every job that has a plain-SQL statement returns the same rows as DuckDB does."""
+
+import pytest
+
+from ledgerloom.plans import check_sql, queries
+from tests.compare import diff, duck
+
+
+@pytest.mark.parametrize("name", check_sql.names())
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_job_matches_sql(spark, data_dir, name, scale):
+    sources = f"{data_dir}/{scale}"
+    got = getattr(queries, name)(spark, sources)
+    con = duck(sources)
+    cur = con.execute(check_sql.statement(name))
+    want = cur.fetchall()
+    want_cols = [d[0] for d in cur.description]
+    assert got.columns == want_cols
+    problem = diff(got.collect(), want)
+    assert not problem, problem
+
+
+@pytest.mark.parametrize("name", check_sql.names())
+def test_job_matches_sql_on_odd_rows(spark, data_dir, name):
+    """The copy of the tables with nulls, repeated rows and repeated keys."""
+    sources = f"{data_dir}/odd"
+    got = getattr(queries, name)(spark, sources)
+    want = duck(sources).execute(check_sql.statement(name)).fetchall()
+    problem = diff(got.collect(), want)
+    assert not problem, problem
