@@ -438,3 +438,150 @@ def column_null_profile(spark: SparkSession, sources: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- Estimates, entities and models
+
+
+def approx_distinct_customers_by_branch(spark: SparkSession, sources: str) -> DataFrame:
+    from ledgerloom.operators.approx import approx_distinct_by
+
+    return approx_distinct_by(Layers(spark, sources).fact, "branch", F.upper("customer_id"))
+
+
+def approx_net_amount_quantiles(spark: SparkSession, sources: str) -> DataFrame:
+    from ledgerloom.operators.approx import approx_quantiles_by
+
+    return approx_quantiles_by(Layers(spark, sources).fact, "product_category", "net_amount")
+
+
+def approx_heavy_customers(spark: SparkSession, sources: str) -> DataFrame:
+    from ledgerloom.operators.approx import heavy_keys
+
+    return heavy_keys(Layers(spark, sources).fact, F.upper("customer_id"), 0.01, "customer_key")
+
+
+def customer_identity_clusters(spark: SparkSession, sources: str) -> DataFrame:
+    """VALID customers grouped into entities by shared valid PAN, GST number or phone."""
+    from ledgerloom.operators.identity import connected_components, link_table
+
+    valid = quality.valid_rows(Layers(spark, sources).silver_customers).withColumn("node", F.upper("customer_id"))
+    links = link_table(
+        valid,
+        "node",
+        {
+            "pan": F.when(F.col("is_valid_pan") == 1, F.upper("pan_raw")),
+            "gst": F.when(F.col("is_valid_gst") == 1, F.upper("gst_no_raw")),
+            "phone": F.when(F.col("is_valid_phone") == 1, F.col("phone_clean")),
+        },
+    )
+    components = connected_components(valid.select("node"), links)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (
+        valid.select("customer_id", "node")
+        .join(components, "node")
+        .join(sizes, "component")
+        .select("customer_id", F.col("component").alias("cluster_id"), "cluster_size")
+    )
+
+
+def _risk_inputs(spark: SparkSession, sources: str):
+    from ledgerloom.operators.risk_model import LABELS
+
+    valid = quality.valid_rows(Layers(spark, sources).silver_customers)
+    known = F.col("risk_rating").isin(list(LABELS))
+    return valid.where(known), valid.where(~known | F.col("risk_rating").isNull())
+
+
+def risk_rating_model(spark: SparkSession, sources: str) -> DataFrame:
+    """Predicted risk rating for VALID customers without a usable one, from a forest trained on the rest."""
+    from ledgerloom.operators.risk_model import predict, train_and_evaluate
+
+    labelled, unlabelled = _risk_inputs(spark, sources)
+    model, _ = train_and_evaluate(labelled)
+    return predict(model, unlabelled)
+
+
+def risk_model_quality(spark: SparkSession, sources: str) -> DataFrame:
+    """Held-out accuracy of the risk-rating model next to the share of the most common label."""
+    from ledgerloom.operators.risk_model import train_and_evaluate
+
+    labelled, _ = _risk_inputs(spark, sources)
+    _, report = train_and_evaluate(labelled)
+    return report
+
+
+# ---------------------------------------------------------------- Incremental loads
+
+MERGE_BATCHES_PER_STEP = 64
+
+
+def incremental_sales_merge(spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP) -> DataFrame:
+    """Merge the sales export files into the stored Silver sales table, file batches in arrival order."""
+    from ledgerloom.sources.store import work_area
+    from ledgerloom.streaming.incremental import load_sales_files
+
+    root = work_area(spark, sources) + "/incremental/sales"
+    stored = load_sales_files(spark, Layers(spark, sources).bronze_sales, root, batches_per_step)
+    return stored.select(*SALES_OUT)
+
+
+def incremental_customer_merge(spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP) -> DataFrame:
+    """Merge customer-master records into the stored Silver customer table, one UTC load day per batch."""
+    from ledgerloom.sources.store import work_area
+    from ledgerloom.streaming.incremental import load_customer_days
+
+    root = work_area(spark, sources) + "/incremental/customers"
+    stored = load_customer_days(spark, Layers(spark, sources).bronze_customers, root, batches_per_step)
+    return stored.select(*CUSTOMERS_OUT)
+
+
+# ---------------------------------------------------------------- Streams
+
+
+def _stream_root(spark: SparkSession, sources: str, job: str) -> str:
+    from ledgerloom.sources.store import work_area
+
+    return f"{work_area(spark, sources)}/streaming/{job}"
+
+
+def streaming_sales_landing(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land arriving sales files into Bronze exactly once; progress survives restarts."""
+    from ledgerloom.streaming.sales_stream import land_stream, read_sales_stream
+
+    out = land_stream(read_sales_stream(spark, sources, max_files_per_trigger), _stream_root(spark, sources, "landing"))
+    return spark.read.parquet(out)
+
+
+def streaming_compliance_exceptions(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    from ledgerloom.streaming.sales_stream import exceptions_stream, read_sales_stream
+
+    out = exceptions_stream(read_sales_stream(spark, sources, max_files_per_trigger), _stream_root(spark, sources, "exceptions"))
+    return spark.read.parquet(out)
+
+
+def streaming_sales_validation(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Classify arriving sales rows, ranking duplicates against everything stored before."""
+    from ledgerloom.streaming.sales_stream import read_sales_stream, stream_target, validate_stream
+
+    target = stream_target(spark, _stream_root(spark, sources, "validation"))
+    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), target)
+    return target.stored().select(*SALES_OUT)
+
+
+def streaming_daily_net_sales(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    from ledgerloom.streaming.sales_stream import daily_net_sales, read_sales_stream, stream_target, validate_stream
+
+    root = _stream_root(spark, sources, "daily_net_sales")
+    daily = daily_net_sales(f"{root}/daily")
+    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), stream_target(spark, root), [daily])
+    return daily.read(spark).select("txn_date", "transactions", "net_sales")
+
+
+def streaming_load_monitor(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    from ledgerloom.streaming.sales_stream import hourly_load_monitor, read_sales_stream, stream_target, validate_stream
+
+    root = _stream_root(spark, sources, "load_monitor")
+    hourly = hourly_load_monitor(f"{root}/hourly")
+    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), stream_target(spark, root), [hourly])
+    return hourly.read(spark).select("window_start", "rows", "rejected_rows", "exception_rows")

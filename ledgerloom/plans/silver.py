@@ -28,13 +28,9 @@ SILVER_CUSTOMER_COLUMNS = [
 ]
 
 
-def silver_sales(bronze_sales: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Clean, flag and classify every Bronze sales row; ``Remarks`` is dropped.
-
-    Arrival columns ``loaded_at`` and ``source_file`` are carried along for
-    load monitoring and incremental merges.
-    """
-    cleaned = bronze_sales.select(
+def clean_sales(bronze_sales: DataFrame) -> DataFrame:
+    """Per-row cleaning and tax-ID flags of Bronze sales rows (everything but duplicate ranking)."""
+    return bronze_sales.select(
         "ingest_seq",
         "loaded_at",
         "source_file",
@@ -49,20 +45,35 @@ def silver_sales(bronze_sales: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH
         pan_flag("PAN").alias("is_valid_pan"),
         gst_flag("GST_No").alias("is_valid_gst"),
     )
-    ranked = rank_by_arrival(cleaned, F.upper("transaction_id"), block_width=block_width)
+
+
+def classify_sales(cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Rank copies of each transaction number by arrival and classify every row VALID or REJECT."""
+    ranked = rank_by_arrival(cleaned.drop("dup_rank"), F.upper("transaction_id"), block_width=block_width)
+    extra = [c for c in cleaned.columns if c not in SILVER_SALES_COLUMNS and c not in ("loaded_at", "source_file")]
     return ranked.select(
         *[c for c in SILVER_SALES_COLUMNS if c not in ("is_duplicate_txn", "record_status")],
         F.when(F.col("dup_rank") > 1, 1).otherwise(0).alias("is_duplicate_txn"),
         classify(sales_reject_condition()).alias("record_status"),
         "loaded_at",
         "source_file",
+        *extra,
     )
 
 
-def silver_customers(bronze_customers: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Clean, flag and classify every Bronze customer-master row."""
+def silver_sales(bronze_sales: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Clean, flag and classify every Bronze sales row; ``Remarks`` is dropped.
+
+    Arrival columns ``loaded_at`` and ``source_file`` are carried along for
+    load monitoring and incremental merges.
+    """
+    return classify_sales(clean_sales(bronze_sales), block_width)
+
+
+def clean_customers(bronze_customers: DataFrame) -> DataFrame:
+    """Per-row cleaning and format flags of Bronze customer rows (everything but duplicate ranking)."""
     fields = cleanse.customer_field_columns()
-    cleaned = bronze_customers.select(
+    return bronze_customers.select(
         "ingest_seq",
         "loaded_at",
         blank_to_null("Customer_ID").alias("customer_id"),
@@ -79,10 +90,21 @@ def silver_customers(bronze_customers: DataFrame, block_width: int = DEFAULT_BLO
             "is_valid_pin": length_flag("pin_code_clean", PIN_DIGITS),
         }
     )
-    ranked = rank_by_arrival(cleaned, F.upper("customer_id"), block_width=block_width)
+
+
+def classify_customers(cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Rank copies of each customer ID by arrival and classify every row VALID or REJECT."""
+    ranked = rank_by_arrival(cleaned.drop("dup_rank"), F.upper("customer_id"), block_width=block_width)
+    extra = [c for c in cleaned.columns if c not in SILVER_CUSTOMER_COLUMNS and c != "loaded_at"]
     return ranked.select(
         *[c for c in SILVER_CUSTOMER_COLUMNS if c not in ("is_duplicate_customer", "record_status")],
         F.when(F.col("dup_rank") > 1, 1).otherwise(0).alias("is_duplicate_customer"),
         classify(customer_reject_condition()).alias("record_status"),
         "loaded_at",
+        *extra,
     )
+
+
+def silver_customers(bronze_customers: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Clean, flag and classify every Bronze customer-master row."""
+    return classify_customers(clean_customers(bronze_customers), block_width)
