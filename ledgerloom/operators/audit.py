@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom import presets as P
 from ledgerloom.functions.reps import resolve_rep
 from ledgerloom.functions.text import blank_to_null, trim_or_empty
+from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.quality import valid_rows
 
 
@@ -97,7 +98,7 @@ def orphan_sales(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFr
     """VALID sales whose customer has no VALID master record."""
     sales = valid_rows(silver_sales).select("transaction_id", "customer_id", F.upper("customer_id").alias("__k"))
     customers = valid_rows(silver_customers).select(F.upper("customer_id").alias("__k"))
-    return sales.join(customers, "__k", "left_anti").select("transaction_id", "customer_id")
+    return salted_join(sales, customers, "__k", "left_anti", salt_by="transaction_id").select("transaction_id", "customer_id")
 
 
 def scale_check(fact: DataFrame, targets_long: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom import presets as P
 from ledgerloom.functions.fiscal import month_label
 from ledgerloom.functions.reps import resolve_rep
+from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.quality import valid_rows
 
 FACT_COLUMNS = [
@@ -30,9 +31,10 @@ def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFram
 
     The customer side is reduced to VALID rows *before* the left join, so a
     re-sent master record can never multiply a sale. Customers without a
-    VALID record keep the sale with null master columns. The join strategy
-    (broadcast or sort-merge, with skewed partitions split) is left to
-    adaptive execution, which measures the customer side at run time.
+    VALID record keep the sale with null master columns. Hot customers (one
+    account can hold a large share of all sales) are salted across tasks;
+    whether the customer side is broadcast or shuffled is left to adaptive
+    execution, which measures it at run time.
     """
     sales = valid_rows(silver_sales).select(
         "transaction_id",
@@ -55,7 +57,7 @@ def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFram
     customers = valid_rows(silver_customers).select(
         customer_key().alias(_CKEY), "customer_name", "city", "state", "risk_rating"
     )
-    return sales.join(customers, _CKEY, "left").select(*FACT_COLUMNS)
+    return salted_join(sales, customers, _CKEY, "left", salt_by="transaction_id").select(*FACT_COLUMNS)
 
 
 def monthly_actuals(fact: DataFrame, roster: Sequence[tuple[str, str]] = P.ROSTER) -> DataFrame:

@@ -5,11 +5,15 @@ one task, and Spark's adaptive execution does not split skewed windows. A key
 that holds a third of the rows (for example the group of rows with a null
 key, which all rank together) would then be processed by a single task.
 
-Instead rows are cut into *blocks* of consecutive arrival numbers. Ranks are
-taken within (key, block), which bounds every window partition by the block
-width, and each block's rank is shifted by the row count of the same key's
-earlier blocks. Only keys that span several blocks carry a shift, so the
-shift table is small and the planner can broadcast it after measuring it.
+Hot keys are found from a sample of the key column: a key whose estimated
+row count reaches ``block_width`` is hot. There are at most
+``rows / block_width`` such keys, so the hot-key list has a proven size
+bound and is broadcast. Rows of hot keys are cut into *blocks* of
+consecutive arrival numbers; ranks are taken within (key, block) and shifted
+by the row count of the same key's earlier blocks, computed from the hot rows
+alone. Every other key ranks within a single block, exactly as a plain
+window would. The sample only decides which path a key takes; both paths
+give exact ranks, so the result never depends on it.
 """
 
 from __future__ import annotations
@@ -17,9 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_WIDTH = 1 << 20
+DEFAULT_BLOCK_WIDTH = 1 << 22
+DEFAULT_SAMPLE_FRACTION = 0.01
 
 _KEY = "__rank_key"
+_HOT = "__rank_hot"
 _BLOCK = "__rank_block"
 _LOCAL = "__rank_local"
 _SHIFT = "__rank_shift"
@@ -30,25 +36,44 @@ def null_safe_key(key: Column) -> Column:
     return F.when(key.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), key))
 
 
+def hot_keys(keyed: DataFrame, block_width: int, fraction: float, seed: int = 17) -> DataFrame:
+    """Keys whose estimated row count reaches ``block_width`` (at most rows / block_width keys)."""
+    needed = max(1, int(block_width * fraction))
+    return (
+        keyed.select(_KEY)
+        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        .groupBy(_KEY)
+        .agg(F.count(F.lit(1)).alias("__sampled"))
+        .where(F.col("__sampled") >= needed)
+        .select(_KEY, F.lit(True).alias(_HOT))
+    )
+
+
 def rank_by_arrival(
     df: DataFrame,
     key: Column,
     order_col: str = "ingest_seq",
     rank_col: str = "dup_rank",
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
 ) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with the same ``key`` and a smaller ``order_col``.
 
     ``order_col`` must be unique and non-null. Null keys rank among themselves.
     Rows are kept, never dropped.
     """
-    keyed = df.withColumns(
-        {_KEY: null_safe_key(key), _BLOCK: F.floor(F.col(order_col) / F.lit(block_width))}
+    keyed = df.withColumn(_KEY, null_safe_key(key))
+    hot = F.broadcast(hot_keys(keyed, block_width, sample_fraction))
+    flagged = keyed.join(hot, _KEY, "left").withColumn(
+        _BLOCK,
+        F.when(F.col(_HOT), F.floor(F.col(order_col) / F.lit(block_width))).otherwise(F.lit(0)).cast("bigint"),
     )
-    ranked = keyed.withColumn(
+    ranked = flagged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_KEY, _BLOCK).orderBy(order_col))
     )
-    block_sizes = ranked.groupBy(_KEY, _BLOCK).agg(F.count(F.lit(1)).alias("__n"))
+    block_sizes = (
+        flagged.where(F.col(_HOT)).groupBy(_KEY, _BLOCK).agg(F.count(F.lit(1)).alias("__n"))
+    )
     earlier = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         block_sizes.withColumn(_SHIFT, F.sum("__n").over(earlier))
@@ -58,4 +83,4 @@ def rank_by_arrival(
     out = ranked.join(shifts, [_KEY, _BLOCK], "left").withColumn(
         rank_col, (F.col(_LOCAL) + F.coalesce(F.col(_SHIFT), F.lit(0))).cast("int")
     )
-    return out.drop(_KEY, _BLOCK, _LOCAL, _SHIFT)
+    return out.drop(_KEY, _HOT, _BLOCK, _LOCAL, _SHIFT)

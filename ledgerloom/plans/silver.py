@@ -9,7 +9,7 @@ from ledgerloom.functions.text import blank_to_null
 from ledgerloom.functions.validity import gst_flag, length_flag, pan_flag
 from ledgerloom.operators import cleanse
 from ledgerloom.operators.quality import classify, customer_reject_condition, sales_reject_condition
-from ledgerloom.operators.ranking import DEFAULT_BLOCK_WIDTH, rank_by_arrival
+from ledgerloom.operators.ranking import DEFAULT_BLOCK_WIDTH, DEFAULT_SAMPLE_FRACTION, rank_by_arrival
 from ledgerloom.presets import PHONE_DIGITS, PIN_DIGITS
 
 SILVER_SALES_COLUMNS = [
@@ -47,9 +47,13 @@ def clean_sales(bronze_sales: DataFrame) -> DataFrame:
     )
 
 
-def classify_sales(cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def classify_sales(
+    cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
     """Rank copies of each transaction number by arrival and classify every row VALID or REJECT."""
-    ranked = rank_by_arrival(cleaned.drop("dup_rank"), F.upper("transaction_id"), block_width=block_width)
+    ranked = rank_by_arrival(
+        cleaned.drop("dup_rank"), F.upper("transaction_id"), block_width=block_width, sample_fraction=sample_fraction
+    )
     extra = [c for c in cleaned.columns if c not in SILVER_SALES_COLUMNS and c not in ("loaded_at", "source_file")]
     return ranked.select(
         *[c for c in SILVER_SALES_COLUMNS if c not in ("is_duplicate_txn", "record_status")],
@@ -61,13 +65,15 @@ def classify_sales(cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -
     )
 
 
-def silver_sales(bronze_sales: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def silver_sales(
+    bronze_sales: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
     """Clean, flag and classify every Bronze sales row; ``Remarks`` is dropped.
 
     Arrival columns ``loaded_at`` and ``source_file`` are carried along for
     load monitoring and incremental merges.
     """
-    return classify_sales(clean_sales(bronze_sales), block_width)
+    return classify_sales(clean_sales(bronze_sales), block_width, sample_fraction)
 
 
 def clean_customers(bronze_customers: DataFrame) -> DataFrame:
@@ -92,9 +98,13 @@ def clean_customers(bronze_customers: DataFrame) -> DataFrame:
     )
 
 
-def classify_customers(cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def classify_customers(
+    cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
     """Rank copies of each customer ID by arrival and classify every row VALID or REJECT."""
-    ranked = rank_by_arrival(cleaned.drop("dup_rank"), F.upper("customer_id"), block_width=block_width)
+    ranked = rank_by_arrival(
+        cleaned.drop("dup_rank"), F.upper("customer_id"), block_width=block_width, sample_fraction=sample_fraction
+    )
     extra = [c for c in cleaned.columns if c not in SILVER_CUSTOMER_COLUMNS and c != "loaded_at"]
     return ranked.select(
         *[c for c in SILVER_CUSTOMER_COLUMNS if c not in ("is_duplicate_customer", "record_status")],
@@ -105,6 +115,8 @@ def classify_customers(cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDT
     )
 
 
-def silver_customers(bronze_customers: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def silver_customers(
+    bronze_customers: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
     """Clean, flag and classify every Bronze customer-master row."""
-    return classify_customers(clean_customers(bronze_customers), block_width)
+    return classify_customers(clean_customers(bronze_customers), block_width, sample_fraction)

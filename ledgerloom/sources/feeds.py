@@ -16,6 +16,20 @@ def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{feed}.{fmt}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    An export landed as one unsplittable file (a single Parquet row group)
+    would otherwise run all row-wise cleaning in one task. Feeds landed as
+    many files already scan in parallel and are returned unchanged, so this
+    adds a shuffle only where the input layout leaves cores idle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed with its declared schema; values are returned as stored."""
     schema, _ = FEEDS[feed]
@@ -26,11 +40,11 @@ def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -
 
 
 def sales_feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_feed(spark, root, "txn_feed")
+    return spread(read_feed(spark, root, "txn_feed"))
 
 
 def customer_feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_feed(spark, root, "customer_feed")
+    return spread(read_feed(spark, root, "customer_feed"))
 
 
 def target_sheet(spark: SparkSession, root: str) -> DataFrame:

@@ -176,6 +176,6 @@ def test_ranking_splits_hot_groups_exactly(spark, golden):
 
     layers = Layers(spark, golden)
     normal = {r["ingest_seq"]: r["dup_rank"] for r in layers.silver_sales.collect()}
-    split = {r["ingest_seq"]: r["dup_rank"] for r in silver_sales(layers.bronze_sales, block_width=2).collect()}
+    split = {r["ingest_seq"]: r["dup_rank"] for r in silver_sales(layers.bronze_sales, block_width=2, sample_fraction=1.0).collect()}
     assert normal == split
     assert normal[3] == 2 and normal[7] == 2 and normal[8] == 1

@@ -16,7 +16,7 @@ def test_block_ranking_equals_plain_window(spark, data_dir, scale):
     plain = bronze.withColumn(
         "want", F.row_number().over(Window.partitionBy(key).orderBy("ingest_seq"))
     ).select("ingest_seq", "want")
-    split = rank_by_arrival(bronze, key, block_width=37).select("ingest_seq", "dup_rank")
+    split = rank_by_arrival(bronze, key, block_width=37, sample_fraction=1.0).select("ingest_seq", "dup_rank")
     bad = plain.join(split, "ingest_seq").where(F.col("want") != F.col("dup_rank")).count()
     assert bad == 0
     assert split.count() == bronze.count()
@@ -51,3 +51,19 @@ def test_fiscal_slicer_pushes_status_into_scan(spark, data_dir):
     sliced.collect()
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti", "inner"])
+def test_salted_join_equals_plain_join(spark, data_dir, how):
+    """Tiny task sizes make many customers hot; the join result must not change."""
+    from ledgerloom.operators.joins import salted_join
+
+    layers = Layers(spark, f"{data_dir}/sf0.01")
+    sales = layers.silver_sales.where("record_status = 'VALID'").select(
+        "transaction_id", "net_amount_clean", F.upper("customer_id").alias("k")
+    )
+    customers = layers.silver_customers.where("record_status = 'VALID'").select(F.upper("customer_id").alias("k"), "risk_rating")
+    plain = sales.join(customers, "k", how)
+    salted = salted_join(sales, customers, "k", how, salt_by="transaction_id", rows_per_task=20, sample_fraction=1.0)
+    assert salted.exceptAll(plain).count() == 0
+    assert plain.exceptAll(salted).count() == 0
