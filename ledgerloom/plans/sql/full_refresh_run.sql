@@ -1,0 +1,16 @@
+-- full_refresh_run
+SELECT 'bronze_sales_transactions' AS table_name, count(*) AS row_count FROM txn_feed
+UNION ALL SELECT 'bronze_customer_master', count(*) FROM customer_feed
+UNION ALL SELECT 'bronze_monthly_targets', count(*) FROM target_sheet
+UNION ALL SELECT 'bronze_product_pricing', count(*) FROM pricing_sheet
+UNION ALL SELECT 'silver_sales_clean', count(*) FROM silver_sales
+UNION ALL SELECT 'silver_sales_rejects', count(*) FROM silver_sales WHERE record_status = 'REJECT'
+UNION ALL SELECT 'silver_customer_clean', count(*) FROM silver_customers
+UNION ALL SELECT 'silver_customer_rejects', count(*) FROM silver_customers WHERE record_status = 'REJECT'
+UNION ALL SELECT 'silver_monthly_targets_clean', count(*) FROM silver_targets
+UNION ALL SELECT 'silver_product_pricing_clean', count(*) FROM pricing_sheet
+UNION ALL SELECT 'gold_fact_sales', count(*) FROM fact
+UNION ALL SELECT 'gold_sales_actuals_by_month', count(*) FROM actuals
+UNION ALL SELECT 'gold_monthly_targets_long', count(*) FROM targets_long
+UNION ALL SELECT 'gold_sales_vs_target', count(*) FROM vs_target
+UNION ALL SELECT 'gold_compliance_exceptions', count(*) FROM exceptions

@@ -1,0 +1,4 @@
+-- gold_snapshot_load
+SELECT 'gold_fact_sales' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'gold_sales_vs_target', count(*) FROM vs_target
+UNION ALL SELECT 'gold_compliance_exceptions', count(*) FROM exceptions

@@ -1,0 +1,4 @@
+-- incremental_customer_merge
+SELECT ingest_seq, customer_id, customer_name, is_valid_pan, is_valid_gst, is_valid_phone,
+       is_valid_pin, dup_rank, is_duplicate_customer, record_status
+FROM silver_customers

@@ -1,0 +1,4 @@
+-- incremental_sales_merge
+SELECT ingest_seq, transaction_id, customer_id, invoice_no, is_valid_pan, is_valid_gst,
+       dup_rank, is_duplicate_txn, record_status
+FROM silver_sales

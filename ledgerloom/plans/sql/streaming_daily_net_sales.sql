@@ -1,0 +1,3 @@
+-- streaming_daily_net_sales
+SELECT txn_date, count(*) AS transactions, CAST(sum(net_amount_clean) AS DECIMAL(28,2)) AS net_sales
+FROM silver_sales WHERE record_status = 'VALID' AND txn_date IS NOT NULL GROUP BY txn_date

@@ -1,0 +1,2 @@
+-- streaming_sales_landing
+SELECT * FROM txn_feed

@@ -13,7 +13,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-_AREA = "ledgerloom"
+from ledgerloom import __version__
+
+# Stored state (merged tables, stream progress) is only reused by the library
+# version that wrote it.
+_AREA = f"ledgerloom-{__version__}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
