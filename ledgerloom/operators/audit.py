@@ -94,11 +94,15 @@ def detect_fanout(silver_sales: DataFrame, bronze_customers: DataFrame) -> DataF
     )
 
 
-def orphan_sales(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """VALID sales whose customer has no VALID master record."""
+def orphan_sales(silver_sales: DataFrame, silver_customers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """VALID sales whose customer has no VALID master record; ``hot`` as in :func:`ledgerloom.operators.joins.salted_join`."""
     sales = valid_rows(silver_sales).select("transaction_id", "customer_id", F.upper("customer_id").alias("__k"))
     customers = valid_rows(silver_customers).select(F.upper("customer_id").alias("__k"))
-    return salted_join(sales, customers, "__k", "left_anti", salt_by="transaction_id").select("transaction_id", "customer_id")
+    if hot is not None:
+        hot = hot.withColumnRenamed(hot.columns[0], "__k")
+    return salted_join(sales, customers, "__k", "left_anti", salt_by="transaction_id", hot=hot).select(
+        "transaction_id", "customer_id"
+    )
 
 
 def scale_check(fact: DataFrame, targets_long: DataFrame) -> DataFrame:

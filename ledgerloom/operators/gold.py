@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom import presets as P
 from ledgerloom.functions.fiscal import month_label
 from ledgerloom.functions.reps import resolve_rep
-from ledgerloom.operators.joins import salted_join
+from ledgerloom.functions.text import blank_to_null
+from ledgerloom.operators.joins import DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION, hot_key_salts, salted_join
 from ledgerloom.operators.quality import valid_rows
 
 FACT_COLUMNS = [
@@ -26,7 +27,21 @@ def customer_key(c: str = "customer_id") -> Column:
     return F.upper(F.col(c))
 
 
-def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFrame:
+def hot_customers(
+    bronze_sales: DataFrame,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
+) -> DataFrame:
+    """Hot customer keys measured on the raw sales feed: one sampled column, before any shuffle.
+
+    Raw rows include rejects, so these are a superset of the hot keys among
+    valid sales; salting a key that turns out cold costs nothing in correctness.
+    """
+    keys = bronze_sales.select(F.upper(blank_to_null("Customer_ID")).alias(_CKEY))
+    return hot_key_salts(keys, _CKEY, rows_per_task, sample_fraction)
+
+
+def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Each VALID sale once, enriched from the one VALID master record of its customer.
 
     The customer side is reduced to VALID rows *before* the left join, so a
@@ -57,7 +72,7 @@ def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFram
     customers = valid_rows(silver_customers).select(
         customer_key().alias(_CKEY), "customer_name", "city", "state", "risk_rating"
     )
-    return salted_join(sales, customers, _CKEY, "left", salt_by="transaction_id").select(*FACT_COLUMNS)
+    return salted_join(sales, customers, _CKEY, "left", salt_by="transaction_id", hot=hot).select(*FACT_COLUMNS)
 
 
 def monthly_actuals(fact: DataFrame, roster: Sequence[tuple[str, str]] = P.ROSTER) -> DataFrame:

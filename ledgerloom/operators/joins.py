@@ -50,14 +50,18 @@ def salted_join(
     salt_by: str | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` with hot left keys spread over several tasks.
 
     ``how`` is one of left, inner, left_semi or left_anti. ``salt_by`` names a
     left column that varies between rows of a key (a row identifier); without
-    it all left columns are hashed.
+    it all left columns are hashed. ``hot`` may give the (key, salts) table
+    up front, for example measured on a cheaper upstream scan of the same key.
     """
-    hot = F.broadcast(hot_key_salts(left, key, rows_per_task, sample_fraction))
+    if hot is None:
+        hot = hot_key_salts(left, key, rows_per_task, sample_fraction)
+    hot = F.broadcast(hot)
     ident = F.xxhash64(F.col(salt_by)) if salt_by else F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (
         left.join(hot, key, "left")

@@ -68,9 +68,13 @@ class Layers:
         return quality.quarantine(self.silver_customers)
 
     # Gold
+    @cached_property
+    def hot_customers(self) -> DataFrame:
+        return gold.hot_customers(self.bronze_sales)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.fact_sales(self.silver_sales, self.silver_customers)
+        return gold.fact_sales(self.silver_sales, self.silver_customers, self.hot_customers)
 
     @cached_property
     def actuals(self) -> DataFrame:

@@ -326,7 +326,7 @@ def detect_fanout(spark: SparkSession, sources: str) -> DataFrame:
 
 def orphan_sales(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return audit.orphan_sales(layers.silver_sales, layers.silver_customers)
+    return audit.orphan_sales(layers.silver_sales, layers.silver_customers, layers.hot_customers)
 
 
 def scale_check(spark: SparkSession, sources: str) -> DataFrame:
