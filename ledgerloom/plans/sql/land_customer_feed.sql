@@ -1,2 +1,2 @@
 -- land_customer_feed
-SELECT * FROM customer_feed
+SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM customer_feed

@@ -1,2 +1,2 @@
 -- land_sales_feed
-SELECT * FROM txn_feed
+SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM txn_feed

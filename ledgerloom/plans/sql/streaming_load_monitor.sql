@@ -1,5 +1,5 @@
 -- streaming_load_monitor
-SELECT time_bucket(INTERVAL 1 HOUR, s.loaded_at) AS window_start, count(*) AS rows,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, s.loaded_at)) AS window_start, count(*) AS rows,
        count(*) FILTER (WHERE s.record_status = 'REJECT') AS rejected_rows,
        count(*) FILTER (WHERE s.is_valid_pan = 0 OR s.is_valid_gst = 0) AS exception_rows
 FROM (SELECT f.loaded_at, x.record_status, x.is_valid_pan, x.is_valid_gst

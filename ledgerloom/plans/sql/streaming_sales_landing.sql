@@ -1,2 +1,2 @@
 -- streaming_sales_landing
-SELECT * FROM txn_feed
+SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM txn_feed

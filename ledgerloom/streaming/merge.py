@@ -108,10 +108,10 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> None:
 
 
 def _write(target: MergeTarget, rows: DataFrame, overwrite_all: bool) -> None:
+    # Every task writes its own rows of each partition: no partition is funnelled
+    # through one writer, however large a merge step is.
     (
-        rows.repartition(PART)
-        .sortWithinPartitions("ingest_seq")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if overwrite_all else "dynamic")
         .partitionBy(PART)
         .parquet(target.table_path)
