@@ -516,23 +516,27 @@ def risk_model_quality(spark: SparkSession, sources: str) -> DataFrame:
 MERGE_BATCHES_PER_STEP = 64
 
 
-def incremental_sales_merge(spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP) -> DataFrame:
+def incremental_sales_merge(
+    spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP, max_steps: int | None = None
+) -> DataFrame:
     """Merge the sales export files into the stored Silver sales table, file batches in arrival order."""
     from ledgerloom.sources.store import work_area
     from ledgerloom.streaming.incremental import load_sales_files
 
     root = work_area(spark, sources) + "/incremental/sales"
-    stored = load_sales_files(spark, Layers(spark, sources).bronze_sales, root, batches_per_step)
+    stored = load_sales_files(spark, Layers(spark, sources).bronze_sales, root, batches_per_step, max_steps)
     return stored.select(*SALES_OUT)
 
 
-def incremental_customer_merge(spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP) -> DataFrame:
+def incremental_customer_merge(
+    spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP, max_steps: int | None = None
+) -> DataFrame:
     """Merge customer-master records into the stored Silver customer table, one UTC load day per batch."""
     from ledgerloom.sources.store import work_area
     from ledgerloom.streaming.incremental import load_customer_days
 
     root = work_area(spark, sources) + "/incremental/customers"
-    stored = load_customer_days(spark, Layers(spark, sources).bronze_customers, root, batches_per_step)
+    stored = load_customer_days(spark, Layers(spark, sources).bronze_customers, root, batches_per_step, max_steps)
     return stored.select(*CUSTOMERS_OUT)
 
 

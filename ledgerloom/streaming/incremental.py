@@ -38,24 +38,46 @@ def ordered_batches(df: DataFrame, batch: Column) -> list[str]:
 
 
 def load_in_batches(
-    target: MergeTarget, cleaned: DataFrame, batch: Column, batches_per_step: int = 1
+    target: MergeTarget,
+    cleaned: DataFrame,
+    batch: Column,
+    batches_per_step: int = 1,
+    max_steps: int | None = None,
 ) -> DataFrame:
-    """Merge every pending batch of ``cleaned`` into ``target`` in order; return the stored table."""
+    """Merge pending batches of ``cleaned`` into ``target`` in order; return the stored table.
+
+    ``max_steps`` stops the run early (a later run resumes with the next
+    pending batch), as a scheduler's time budget or an interruption would.
+    """
     tagged = cleaned.withColumn(BATCH, batch)
     done = target.finished()
     pending = [b for b in ordered_batches(tagged, F.col(BATCH)) if b not in done]
-    for start in range(0, len(pending), max(1, batches_per_step)):
+    starts = list(range(0, len(pending), max(1, batches_per_step)))
+    if max_steps is not None:
+        starts = starts[:max_steps]
+    for start in starts:
         step = pending[start : start + batches_per_step]
         merge_batch(target, tagged.where(F.col(BATCH).isin(step)), part=f"step-{len(done) + start:06d}")
         target.spark.catalog.clearCache()
     return target.stored()
 
 
-def load_sales_files(spark: SparkSession, bronze_sales: DataFrame, root: str, batches_per_step: int = 1) -> DataFrame:
-    return load_in_batches(sales_target(spark, root), silver.clean_sales(bronze_sales), F.col("source_file"), batches_per_step)
+def load_sales_files(
+    spark: SparkSession, bronze_sales: DataFrame, root: str, batches_per_step: int = 1, max_steps: int | None = None
+) -> DataFrame:
+    return load_in_batches(
+        sales_target(spark, root), silver.clean_sales(bronze_sales), F.col("source_file"), batches_per_step, max_steps
+    )
 
 
 def load_customer_days(
-    spark: SparkSession, bronze_customers: DataFrame, root: str, batches_per_step: int = 1
+    spark: SparkSession,
+    bronze_customers: DataFrame,
+    root: str,
+    batches_per_step: int = 1,
+    max_steps: int | None = None,
 ) -> DataFrame:
-    return load_in_batches(customer_target(spark, root), silver.clean_customers(bronze_customers), utc_day("loaded_at"), batches_per_step)
+    return load_in_batches(
+        customer_target(spark, root), silver.clean_customers(bronze_customers), utc_day("loaded_at"),
+        batches_per_step, max_steps,
+    )

@@ -14,9 +14,10 @@ batch re-ranks just the keys the batch touches:
    lineage-free, checkpointed rows).
 
 Every step is a function of stored data, so a run stopped at any point and
-started again reaches the same table. The quarantine table is rewritten from
-the stored REJECT rows after each merge, and finished batches are recorded in
-a log that restarts consult.
+started again reaches the same table. The quarantine table is partitioned the
+same way, and exactly the rewritten partitions are replaced in it, each from
+the same checkpointed rows (a partition left without rejects is replaced by
+an empty one). Finished batches are recorded in a log that restarts consult.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ class MergeTarget:
         return self.spark.read.parquet(self.table_path) if self._exists(self.table_path) else None
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path)
+        return self.spark.read.option("basePath", self.rejects_path).parquet(f"{self.rejects_path}/{PART}=*")
 
     def finished(self) -> set[str]:
         if not self._exists(self.log_path):
@@ -81,8 +82,9 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> None:
     new = cleaned.withColumns({PART: F.lit(part), "__k": null_safe_key(target.key())}).checkpoint()
     stored = target.stored()
     if stored is None:
-        first = target.classify(new.drop("__k"))
+        first = target.classify(new.drop("__k")).checkpoint()
         _write(target, first, overwrite_all=True)
+        _replace_rejects(target, first, [part])
         _log(target, new)
         return
     stored = stored.withColumn("__k", null_safe_key(target.key()))
@@ -104,6 +106,7 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> None:
         kept = stored.where(in_touched).drop("__k").join(recomputed.select("ingest_seq"), "ingest_seq", "left_anti")
         rewritten = kept.unionByName(recomputed.where(in_touched), allowMissingColumns=True).checkpoint()
         _write(target, rewritten, overwrite_all=False)
+        _replace_rejects(target, rewritten, touched)
     _log(target, new)
 
 
@@ -116,8 +119,18 @@ def _write(target: MergeTarget, rows: DataFrame, overwrite_all: bool) -> None:
         .partitionBy(PART)
         .parquet(target.table_path)
     )
-    stored = target.spark.read.parquet(target.table_path)
-    stored.where(F.col("record_status") == P.REJECT).write.mode("overwrite").parquet(target.rejects_path)
+
+
+def _replace_rejects(target: MergeTarget, rows: DataFrame, parts: list[str]) -> None:
+    """Replace the quarantine partitions ``parts`` with the REJECT rows of ``rows``."""
+    rejects = rows.where(F.col("record_status") == P.REJECT)
+    for part in parts:
+        (
+            rejects.where(F.col(PART) == part)
+            .drop(PART)
+            .write.mode("overwrite")
+            .parquet(f"{target.rejects_path}/{PART}={part}")
+        )
 
 
 def _log(target: MergeTarget, new: DataFrame) -> None:

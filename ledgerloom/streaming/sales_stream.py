@@ -110,17 +110,25 @@ class SnapshotAggregate:
     def refresh(self, spark: SparkSession, stored: DataFrame, touched_keys: DataFrame, key: Column, version: int) -> None:
         touched_rows = stored.withColumn("__k", null_safe_key(key)).join(touched_keys, "__k", "left_semi")
         # Groups holding a row of a touched key are the only ones whose measures can change.
-        groups = touched_rows.select(self.group().alias(self.group_name)).where(F.col(self.group_name).isNotNull()).distinct()
+        # They are days or hours, bounded by the calendar rather than by the data, so
+        # their values are taken to the driver and reach the Parquet scan as a filter.
+        values = [
+            r[0]
+            for r in touched_rows.select(self.group().alias(self.group_name))
+            .where(F.col(self.group_name).isNotNull())
+            .distinct()
+            .collect()
+        ]
         rows = stored if self.where is None else stored.where(self.where())
         recomputed = (
             rows.withColumn(self.group_name, self.group())
-            .join(groups, self.group_name, "left_semi")
+            .where(F.col(self.group_name).isin(values))
             .groupBy(self.group_name)
             .agg(*self.measures())
         )
         latest = _latest_snapshot(spark, self.folder)
         if latest is not None:
-            base = spark.read.parquet(latest).join(groups, self.group_name, "left_anti")
+            base = spark.read.parquet(latest).where(~F.col(self.group_name).isin(values))
             recomputed = base.unionByName(recomputed)
         recomputed.write.mode("overwrite").parquet(f"{self.folder}/v={version:010d}")
 

@@ -83,3 +83,23 @@ def test_streaming_load_monitor(spark, split_sources):
     )
     same_rows(got, want)
     assert got.agg(F.sum("rows")).first()[0] == silver.count()
+
+
+def test_incremental_merge_resumes_after_a_stop(spark, data_dir):
+    """A run stopped after two steps, then resumed, reaches the table of one clean run."""
+    src = f"{data_dir}/odd"
+    want = queries.silver_sales(spark, src)
+    partial = queries.incremental_sales_merge(spark, src, batches_per_step=150, max_steps=2)
+    assert partial.count() < want.count()
+    same_rows(queries.incremental_sales_merge(spark, src, batches_per_step=150), want)
+
+
+def test_merge_keeps_quarantine_equal_to_stored_rejects(spark, data_dir):
+    from ledgerloom.sources.store import work_area
+    from ledgerloom.streaming.incremental import sales_target
+
+    src = f"{data_dir}/odd"
+    queries.incremental_sales_merge(spark, src, batches_per_step=150)
+    target = sales_target(spark, work_area(spark, src) + "/incremental/sales")
+    stored_rejects = target.stored().where("record_status = 'REJECT'").drop("part")
+    same_rows(target.rejects().drop("part"), stored_rejects)
