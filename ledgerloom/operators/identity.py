@@ -5,8 +5,12 @@ valid PAN, GST number and phone. Connected components are found by min-label
 propagation on that graph. Each round is two grouped minimums (identifier ->
 records, record -> identifiers), both combinable, so an identifier shared by
 millions of records costs one partial row per task and no pairs are ever
-formed. Labels are checkpointed every round, which bounds the lineage and lets
-a lost executor recompute only the last round.
+formed. Each round then jumps pointers: a node also takes its label's label
+(always a member of the same component), which shortens long chains of links
+geometrically. That lookup is keyed by label, and a large component makes one
+label hot, so it goes through the salted lookup join. Labels are checkpointed
+every round, which bounds the lineage and lets a lost executor recompute only
+the last round.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import salted_join
+
 
 def link_table(nodes: DataFrame, node_col: str, identifiers: dict[str, object]) -> DataFrame:
     """(node, identifier) pairs; ``identifiers`` maps a kind to the Column giving that identifier or null."""
@@ -27,7 +33,16 @@ def link_table(nodes: DataFrame, node_col: str, identifiers: dict[str, object])
     return links.where(F.col("ident").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, checkpoint: bool = True) -> DataFrame:
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each label by the smaller of itself and its own label."""
+    pointers = labels.select(F.col("node").alias("label"), F.col("label").alias("__next"))
+    joined = salted_join(labels, pointers, "label", "left", salt_by="node")
+    return joined.select("node", F.least("label", F.coalesce("__next", "label")).alias("label"))
+
+
+def connected_components(
+    nodes: DataFrame, links: DataFrame, checkpoint: bool = True, jump: bool = True
+) -> DataFrame:
     """(node, component) with component the smallest node of the node's connected component.
 
     ``nodes`` has a ``node`` column; ``links`` has (node, ident). Runs until no
@@ -42,10 +57,13 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint: bool =
     while True:
         ident_min = links.join(labels, "node").groupBy("ident").agg(F.min("label").alias("ident_label"))
         proposed = links.join(ident_min, "ident").groupBy("node").agg(F.min("ident_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("__old"))
+        merged = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("__old")
         )
+        if jump:
+            jumped = _jump(merged.select("node", "label"))
+            merged = merged.select("node", "__old").join(jumped, "node")
+        updated = merged.select("node", "label", "__old")
         if checkpoint:
             updated = updated.checkpoint()
         changed = updated.where(F.col("label") != F.col("__old")).limit(1).count()

@@ -126,3 +126,18 @@ def test_risk_model_predicts_every_unrated_valid_customer(spark, sources):
     unrated = valid.where(~F.col("risk_rating").isin("LOW", "MEDIUM", "HIGH") | F.col("risk_rating").isNull())
     assert got.count() == unrated.count()
     assert {r[0] for r in got.select("predicted_risk").distinct().collect()} <= {"LOW", "MEDIUM", "HIGH"}
+
+
+def test_components_of_a_long_chain(spark):
+    """Made-up records linked in one long chain, plus an isolated record, for the test."""
+    from ledgerloom.operators.identity import connected_components
+
+    n = 300
+    nodes = spark.createDataFrame([(f"N{i:04d}",) for i in range(n + 1)], "node string")
+    links = spark.createDataFrame(
+        [(f"N{i:04d}", f"id:{i}") for i in range(n - 1)] + [(f"N{i + 1:04d}", f"id:{i}") for i in range(n - 1)],
+        "node string, ident string",
+    )
+    got = {r["node"]: r["component"] for r in connected_components(nodes, links).collect()}
+    assert all(got[f"N{i:04d}"] == "N0000" for i in range(n))
+    assert got[f"N{n:04d}"] == f"N{n:04d}"
