@@ -16,7 +16,7 @@ _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 def stripped_amount(c: ColumnOrName, dtype: str = MONEY) -> Column:
     """Keep only ASCII digits and dots, then read a decimal (rounded half away from zero).
 
-    Lossy on purpose, as the source's rule is: '-500' gives 500.00 and 'Rs. 1,200'
+    Lossy on purpose, so totals match the exports' established cleaning: '-500' gives 500.00 and 'Rs. 1,200'
     gives 0.12 because the abbreviation's dot survives. Two dots, nothing left or
     an overflow of ``dtype`` give null.
     """

@@ -1,7 +1,7 @@
-"""Rule values of the source workbook's cleaning scripts.
+"""Default rule values: code spellings, branch typo fixes, the rep roster,
+identifier patterns and the target months the reports depend on.
 
-These are the exact spellings, code lists and patterns the reports depend on.
-Operators take them as arguments; this module only holds the defaults.
+Operators take these as arguments; this module only holds the defaults.
 """
 
 from __future__ import annotations
