@@ -84,3 +84,11 @@ def rank_by_arrival(
         rank_col, (F.col(_LOCAL) + F.coalesce(F.col(_SHIFT), F.lit(0))).cast("int")
     )
     return out.drop(_KEY, _HOT, _BLOCK, _LOCAL, _SHIFT)
+
+
+def rank_duplicates(
+    df: DataFrame, key: Column, order_by: str = "ingest_seq", flag_col: str = "is_duplicate", rank_col: str = "dup_rank"
+) -> DataFrame:
+    """Number rows within ``key`` in arrival order and flag every copy after the first. Drops nothing."""
+    ranked = rank_by_arrival(df, key, order_by, rank_col)
+    return ranked.withColumn(flag_col, F.when(F.col(rank_col) > 1, 1).otherwise(0))

@@ -1,0 +1,117 @@
+"""DataFrame-level forms of the column rules, for applying one rule to any frame.
+
+Each operator rewrites the named columns in one projection (``withColumns``),
+or writes the result to ``out`` when given, and leaves every other column as
+it is. The Silver builds use the column rules directly; these are the same
+rules for callers who clean their own frames.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom import presets as P
+from ledgerloom.functions import dates, numbers, text, validity
+from ledgerloom.functions.reps import resolve_rep
+
+
+def _apply(df: DataFrame, rule, cols: Iterable[str], out: Mapping[str, str] | None = None) -> DataFrame:
+    out = out or {}
+    return df.withColumns({out.get(c, c): rule(F.col(c)) for c in cols})
+
+
+def blank_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Trim spaces and turn empty text into null; tabs and words such as N/A stay."""
+    return _apply(df, text.blank_to_null, cols)
+
+
+def upper_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Trimmed, upper-cased codes with blank as null, and no list of allowed values."""
+    return _apply(df, text.code_key, cols)
+
+
+def map_column(df: DataFrame, col: str, mapping: Mapping[str, str], out: str | None = None) -> DataFrame:
+    """Map a code column through ``mapping`` (keys are upper-case spellings); unknown gives null."""
+    return df.withColumn(out or col, text.map_codes(col, mapping))
+
+
+def standardize_region(df: DataFrame, col: str, out: str | None = None, codes=P.REGION_CODES) -> DataFrame:
+    return map_column(df, col, codes, out)
+
+
+def standardize_category(df: DataFrame, col: str, out: str | None = None, codes=P.CATEGORY_CODES) -> DataFrame:
+    return map_column(df, col, codes, out)
+
+
+def standardize_status(df: DataFrame, col: str, out: str | None = None, codes=P.STATUS_CODES) -> DataFrame:
+    return map_column(df, col, codes, out)
+
+
+def standardize_kyc(df: DataFrame, col: str, out: str | None = None, codes=P.KYC_CODES) -> DataFrame:
+    return map_column(df, col, codes, out)
+
+
+def repair_branch(df: DataFrame, col: str, out: str | None = None, typos=P.BRANCH_TYPOS) -> DataFrame:
+    """Fix known city misspellings, else upper-case only the first letter; blank gives empty text."""
+    return df.withColumn(out or col, text.repair_city(col, typos))
+
+
+def extract_quantity(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Delete every non-digit and read a bigint; signs and decimal points are lost."""
+    return df.withColumn(out or col, numbers.stripped_integer(col))
+
+
+def extract_amounts(df: DataFrame, types: Mapping[str, str], out: Mapping[str, str] | None = None) -> DataFrame:
+    """Keep digits and dots and read each column as its decimal type, e.g. {'Net_Amount': 'decimal(18,2)'}."""
+    out = out or {}
+    return df.withColumns({out.get(c, c): numbers.stripped_amount(c, t) for c, t in types.items()})
+
+
+def digits_only(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep ASCII digits as text (leading zeros survive); none left gives null."""
+    return _apply(df, numbers.digits_text, cols)
+
+
+def parse_sale_dates(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Spreadsheet serials and d-Mon-yyyy only; everything else, ISO dates included, is null."""
+    return df.withColumn(out or col, dates.sale_date(col))
+
+
+def parse_mixed_dates(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Six date shapes, first match wins; no serials."""
+    return df.withColumn(out or col, dates.mixed_date(col))
+
+
+def resolve_slash_dates(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """a/b/yyyy: day-first when a > 12, month-first when b > 12, else day-first."""
+    slashed = F.when(F.col(col).rlike(dates.SHAPE_SLASHED), dates.slashed_date(col))
+    return df.withColumn(out or col, slashed)
+
+
+def resolve_rep_names(df: DataFrame, col: str, roster=P.ROSTER, out: str | None = None) -> DataFrame:
+    """Map rep spellings to roster names by surname suffix, ignoring case; others pass through."""
+    return df.withColumn(out or col, resolve_rep(col, roster))
+
+
+def flag_pan(df: DataFrame, col: str, out: str = "is_valid_pan", case_sensitive: bool = False) -> DataFrame:
+    """1 for five letters, four digits and a letter; 0 otherwise (null included)."""
+    pattern = P.PAN_PATTERN if not case_sensitive else r"^[A-Z]{5}[0-9]{4}[A-Z]\z"
+    return df.withColumn(out, validity.pan_flag(col, pattern))
+
+
+def flag_gst(df: DataFrame, col: str, out: str = "is_valid_gst", case_sensitive: bool = False) -> DataFrame:
+    """1 for the GST number shape (two digits, a PAN, a letter or digit, Z, a letter or digit)."""
+    pattern = P.GST_PATTERN if not case_sensitive else r"^[0-9]{2}[A-Z]{5}[0-9]{4}[A-Z][0-9A-Z]Z[0-9A-Z]\z"
+    return df.withColumn(out, validity.gst_flag(col, pattern))
+
+
+def flag_phone(df: DataFrame, col: str, out: str = "is_valid_phone", digits: int = P.PHONE_DIGITS) -> DataFrame:
+    """1 when exactly ``digits`` digits remain after removing everything else."""
+    return df.withColumn(out, validity.length_flag(numbers.digits_text(col), digits))
+
+
+def flag_pin(df: DataFrame, col: str, out: str = "is_valid_pin", digits: int = P.PIN_DIGITS) -> DataFrame:
+    return df.withColumn(out, validity.length_flag(numbers.digits_text(col), digits))

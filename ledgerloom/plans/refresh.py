@@ -108,6 +108,8 @@ def full_refresh(spark: SparkSession, sources: str, store: TableStore) -> DataFr
     return row_counts({name: tables[name] for name in TABLES})
 
 
+run_pipeline = full_refresh
+
 GOLD_SNAPSHOT = ["gold_fact_sales", "gold_sales_vs_target", "gold_compliance_exceptions"]
 
 

@@ -39,3 +39,11 @@ def target_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 def pricing_sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "pricing_sheet")
+
+
+def land_raw(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
+    """Read an export at ``path`` as text under a declared schema, with no cleaning."""
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"').option("emptyValue", "")
+    return reader.format(fmt).load(path)

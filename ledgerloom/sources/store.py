@@ -71,3 +71,9 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Full refresh of the Parquet table at ``path`` from ``df``; returns the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
