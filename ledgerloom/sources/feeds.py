@@ -12,6 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.sources.schemas import FEEDS
 
 
+# CSV settings that keep a raw export exactly: blank cells stay empty text and
+# only the marker \N means null, surrounding spaces are kept, remarks may span
+# lines, and timestamps keep their microseconds.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def feed_path(root: str, feed: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{feed}.{fmt}"
 
@@ -21,7 +36,7 @@ def read_feed(spark: SparkSession, root: str, feed: str, fmt: str = "parquet") -
     schema, _ = FEEDS[feed]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("emptyValue", "")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.format(fmt).load(feed_path(root, feed, fmt))
 
 
@@ -45,5 +60,11 @@ def land_raw(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFr
     """Read an export at ``path`` as text under a declared schema, with no cleaning."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("emptyValue", "")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.format(fmt).load(path)
+
+
+def write_csv_export(df: DataFrame, path: str) -> None:
+    """Write a feed as a CSV export that :func:`land_raw` reads back unchanged."""
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}  # empty text is written quoted
+    df.write.mode("overwrite").options(**options).csv(path)
