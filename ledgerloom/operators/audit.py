@@ -117,14 +117,16 @@ def scale_check(fact: DataFrame, targets_long: DataFrame) -> DataFrame:
     ).select("mean_monthly_target", "mean_transaction", "ratio")
 
 
-def _identical(columns: Sequence[str]) -> Column:
-    """True when all rows of a group agree on ``columns`` as raw text, nulls equal to nulls.
+def copies_and_versions(df: DataFrame, key: Column, columns: Sequence[str], key_name: str) -> DataFrame:
+    """Per key: how many rows hold it and how many distinct versions of ``columns`` they carry.
 
-    min and max of a struct are both combinable aggregates, so this needs no
-    per-group collection, however many copies a group holds.
+    Two hash aggregations: first by (key, row), which merges identical copies
+    on the map side and spreads even a hot key by the row's hash, then by key.
+    Grouping treats nulls as equal, as the comparison of raw text requires.
     """
-    s = F.struct(*[F.col(c) for c in columns])
-    return F.min(s).eqNullSafe(F.max(s))
+    row = F.struct(*[F.col(c) for c in columns]).alias("__row")
+    versions = df.select(key.alias(key_name), row).groupBy(key_name, "__row").agg(_count().alias("__n"))
+    return versions.groupBy(key_name).agg(F.sum("__n").alias("copies"), _count().alias("__versions"))
 
 
 def duplicate_groups(
@@ -136,12 +138,11 @@ def duplicate_groups(
     key_name: str,
 ) -> DataFrame:
     """Keys held by more than one raw row: copies, surviving arrival, VALID copies, and agreement."""
+    keyed = bronze.where(blank_to_null(raw_key).isNotNull())
     raw = (
-        bronze.select(F.upper(blank_to_null(raw_key)).alias(key_name), *compare)
-        .where(F.col(key_name).isNotNull())
-        .groupBy(key_name)
-        .agg(_count().alias("copies"), _identical(compare).alias("identical"))
+        copies_and_versions(keyed, F.upper(blank_to_null(raw_key)), compare, key_name)
         .where(F.col("copies") > 1)
+        .withColumn("identical", F.col("__versions") == 1)
     )
     status = (
         silver.where(F.col(clean_key).isNotNull())
@@ -169,9 +170,9 @@ def rep_name_variants(fact: DataFrame, silver_targets: DataFrame, roster=P.ROSTE
 def repeated_target_reps(bronze_targets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Reps listed more than once in the target sheet, and whether the rows are identical."""
     return (
-        bronze_targets.groupBy(F.upper(trim_or_empty("Sales_Rep")).alias("rep_key"))
-        .agg(_count().alias("rows"), _identical(columns).alias("identical"))
-        .where(F.col("rows") > 1)
+        copies_and_versions(bronze_targets, F.upper(trim_or_empty("Sales_Rep")), columns, "rep_key")
+        .where(F.col("copies") > 1)
+        .select("rep_key", F.col("copies").alias("rows"), (F.col("__versions") == 1).alias("identical"))
     )
 
 

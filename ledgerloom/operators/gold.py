@@ -85,9 +85,10 @@ def monthly_actuals(fact: DataFrame, roster: Sequence[tuple[str, str]] = P.ROSTE
         month_label("txn_date").alias("period"),
         "net_amount",
     )
+    by_spelling = dated.groupBy("rep", "period").agg(F.sum("net_amount").alias("__s"))
     return (
-        dated.groupBy(F.upper("rep").alias("__rep_key"), "period")
-        .agg(F.min("rep").alias("sales_rep_clean"), F.sum("net_amount").alias("actual_amount"))
+        by_spelling.groupBy(F.upper("rep").alias("__rep_key"), "period")
+        .agg(F.min("rep").alias("sales_rep_clean"), F.sum("__s").cast("decimal(28,2)").alias("actual_amount"))
         .select("sales_rep_clean", "period", "actual_amount")
     )
 

@@ -31,8 +31,8 @@ def code_mapping(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return (
         df.select(pairs.alias("p"))
         .select("p.*")
-        .groupBy("column_name", "raw_value")
-        .agg(F.min("clean_value").alias("clean_value"), F.count(F.lit(1)).alias("rows"))
+        .groupBy("column_name", "raw_value", "clean_value")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 

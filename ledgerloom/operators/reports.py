@@ -31,10 +31,15 @@ def sales_breakdown(fact: DataFrame, dimensions: Sequence[str] = BREAKDOWN_DIMEN
         F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
     )
     expanded = fact.select(pairs.alias("p"), "net_amount").select("p.dimension", "p.value", "net_amount")
+    # Hash-aggregate by exact spelling first (numeric buffers only); the smallest
+    # spelling of each case-insensitive group is then taken over distinct spellings.
+    spellings = expanded.groupBy("dimension", "value").agg(
+        _count().alias("__n"), F.sum("net_amount").alias("__s")
+    )
     return (
-        expanded.groupBy("dimension", F.upper("value").alias("__value_key"))
-        .agg(F.min("value").alias("value"), _count().alias("transactions"), F.sum("net_amount").alias("total_net_sales"))
-        .select("dimension", "value", "transactions", "total_net_sales")
+        spellings.groupBy("dimension", F.upper("value").alias("__value_key"))
+        .agg(F.min("value").alias("value"), F.sum("__n").alias("transactions"), F.sum("__s").alias("total_net_sales"))
+        .select("dimension", "value", "transactions", F.col("total_net_sales").cast("decimal(28,2)").alias("total_net_sales"))
     )
 
 
@@ -47,9 +52,10 @@ def fiscal_trend(fact: DataFrame) -> DataFrame:
         attrs["MonthName"].alias("MonthName"),
         "net_amount",
     )
+    # MonthName is a function of the fiscal month, so it is a grouping key, not an aggregate.
     return (
-        dated.groupBy("FiscalYear", "FiscalMonthNum")
-        .agg(F.min("MonthName").alias("MonthName"), _count().alias("transactions"), F.sum("net_amount").alias("total_net_sales"))
+        dated.groupBy("FiscalYear", "FiscalMonthNum", "MonthName")
+        .agg(_count().alias("transactions"), F.sum("net_amount").alias("total_net_sales"))
         .orderBy("FiscalYear", "FiscalMonthNum")
     )
 
@@ -135,9 +141,12 @@ def exception_rate_by_region(silver_sales: DataFrame) -> DataFrame:
 
 
 def customer_sales_summary(fact: DataFrame) -> DataFrame:
-    """Per-customer totals of valid sales with the master name (partial aggregation absorbs hot accounts)."""
-    return fact.groupBy(F.upper("customer_id").alias("customer_key")).agg(
-        F.min("customer_name").alias("customer_name"),
+    """Per-customer totals of valid sales with the master name (partial aggregation absorbs hot accounts).
+
+    The name comes from the customer's one VALID master record, so it is the
+    same on all of the key's rows and is grouped on rather than aggregated.
+    """
+    return fact.groupBy(F.upper("customer_id").alias("customer_key"), "customer_name").agg(
         _count().alias("transactions"),
         F.sum("net_amount").alias("total_net_sales"),
         F.min("txn_date").alias("first_txn_date"),
