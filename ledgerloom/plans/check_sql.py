@@ -24,5 +24,14 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The full DuckDB statement for job ``name``."""
-    return _layers() + "\n" + (_DIR / f"{name}.sql").read_text()
+    """The full DuckDB statement for job ``name``.
+
+    A job file starting with a comma continues the shared WITH list with
+    definitions of its own (which may be recursive) before its final SELECT.
+    """
+    body = (_DIR / f"{name}.sql").read_text()
+    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+    if lines and lines[0].lstrip().startswith(","):
+        shared = _layers().replace("\nWITH\n", "\nWITH RECURSIVE\n", 1).rstrip()
+        return shared + "\n" + "\n".join(lines) + "\n"
+    return _layers() + "\n" + body

@@ -95,3 +95,78 @@ class Layers:
     @cached_property
     def exceptions_valid_only(self) -> DataFrame:
         return quality.compliance_exceptions(self.silver_sales, self.silver_customers, valid_only=True)
+
+
+class StoredLayers(Layers):
+    """The same layer tables read from a completed refresh instead of derived from the raw feeds.
+
+    Dashboards and ad-hoc reports then scan the stored Gold and Silver tables
+    (one Parquet scan each, pruned and filtered) rather than re-ranking the
+    feeds for every query.
+    """
+
+    def __init__(self, spark: SparkSession, sources: str, store=None):
+        from ledgerloom.sources.store import TableStore
+
+        super().__init__(spark, sources)
+        self.store = store or TableStore.for_sources(spark, sources)
+
+    @cached_property
+    def bronze_sales(self) -> DataFrame:
+        return self.store.read("bronze_sales_transactions")
+
+    @cached_property
+    def bronze_customers(self) -> DataFrame:
+        return self.store.read("bronze_customer_master")
+
+    @cached_property
+    def bronze_targets(self) -> DataFrame:
+        return self.store.read("bronze_monthly_targets")
+
+    @cached_property
+    def bronze_pricing(self) -> DataFrame:
+        return self.store.read("bronze_product_pricing")
+
+    @cached_property
+    def silver_sales(self) -> DataFrame:
+        return self.store.read("silver_sales_clean")
+
+    @cached_property
+    def silver_customers(self) -> DataFrame:
+        return self.store.read("silver_customer_clean")
+
+    @cached_property
+    def silver_targets(self) -> DataFrame:
+        return self.store.read("silver_monthly_targets_clean")
+
+    @cached_property
+    def silver_pricing(self) -> DataFrame:
+        return self.store.read("silver_product_pricing_clean")
+
+    @cached_property
+    def sales_rejects(self) -> DataFrame:
+        return self.store.read("silver_sales_rejects")
+
+    @cached_property
+    def customer_rejects(self) -> DataFrame:
+        return self.store.read("silver_customer_rejects")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.store.read("gold_fact_sales")
+
+    @cached_property
+    def actuals(self) -> DataFrame:
+        return self.store.read("gold_sales_actuals_by_month")
+
+    @cached_property
+    def targets_long(self) -> DataFrame:
+        return self.store.read("gold_monthly_targets_long")
+
+    @cached_property
+    def vs_target(self) -> DataFrame:
+        return self.store.read("gold_sales_vs_target")
+
+    @cached_property
+    def exceptions(self) -> DataFrame:
+        return self.store.read("gold_compliance_exceptions")

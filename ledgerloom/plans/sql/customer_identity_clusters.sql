@@ -1,0 +1,28 @@
+-- customer_identity_clusters
+, nodes AS (
+    SELECT customer_id, upper(customer_id) AS node FROM silver_customers WHERE record_status = 'VALID'
+),
+idents AS (
+    SELECT upper(customer_id) AS node, 'pan:' || upper(pan_raw) AS ident FROM silver_customers
+    WHERE record_status = 'VALID' AND is_valid_pan = 1
+    UNION SELECT upper(customer_id), 'gst:' || upper(gst_no_raw) FROM silver_customers
+    WHERE record_status = 'VALID' AND is_valid_gst = 1
+    UNION SELECT upper(customer_id), 'phone:' || phone_clean FROM silver_customers
+    WHERE record_status = 'VALID' AND is_valid_phone = 1
+),
+edges AS (
+    SELECT a.node AS src, b.node AS dst FROM idents a JOIN idents b ON a.ident = b.ident
+),
+reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON r.other = e.src
+),
+clusters AS (
+    SELECT node, min(other) AS cluster_id FROM reach GROUP BY node
+),
+sizes AS (
+    SELECT cluster_id, count(*) AS cluster_size FROM clusters GROUP BY cluster_id
+)
+SELECT n.customer_id, c.cluster_id, s.cluster_size
+FROM nodes n JOIN clusters c ON n.node = c.node JOIN sizes s ON c.cluster_id = s.cluster_id

@@ -47,32 +47,41 @@ def read_sales_stream(spark: SparkSession, sources: str, max_files_per_trigger:
     return reader.option("basePath", sources.rstrip("/")).parquet(path + "*")
 
 
+CATCH_UP = {"availableNow": True}
+
+
 def _run(query) -> None:
+    """Wait for a catch-up run to finish (a continuous trigger runs until stopped)."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def land_stream(stream: DataFrame, root: str) -> str:
-    """Append every arriving row, unchanged, to the Bronze table at ``root/bronze``."""
+def land_stream(stream: DataFrame, root: str, trigger: dict = CATCH_UP) -> str:
+    """Append every arriving row, unchanged, to the Bronze table at ``root/bronze``.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger``: the default catches up
+    with every file present and stops; ``{"processingTime": "1 minute"}`` keeps
+    landing files as they arrive.
+    """
     out = f"{root}/bronze"
     _run(
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(out)
     )
     return out
 
 
-def exceptions_stream(stream: DataFrame, root: str) -> str:
+def exceptions_stream(stream: DataFrame, root: str, trigger: dict = CATCH_UP) -> str:
     """Append a row per arriving sale whose PAN or GST number is malformed."""
     out = f"{root}/exceptions"
     rows = exceptions(silver.clean_sales(stream), P.SALES_SOURCE, "transaction_id", keep_seq=True)
     _run(
         rows.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(out)
     )
     return out
@@ -140,7 +149,11 @@ class SnapshotAggregate:
 
 
 def validate_stream(
-    stream: DataFrame, target: MergeTarget, aggregates: list[SnapshotAggregate] = (), root: str | None = None
+    stream: DataFrame,
+    target: MergeTarget,
+    aggregates: list[SnapshotAggregate] = (),
+    root: str | None = None,
+    trigger: dict = CATCH_UP,
 ) -> None:
     """Merge each micro-batch into the stored Silver sales table, then refresh derived aggregates."""
     spark = target.spark
@@ -158,7 +171,7 @@ def validate_stream(
     _run(
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{root or target.root}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 

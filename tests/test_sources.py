@@ -35,3 +35,19 @@ def test_full_refresh_twice_gives_the_same_tables(spark, data_dir):
     assert first["gold_sales_vs_target"] == 12 * first["bronze_monthly_targets"]
     rejects = store.read("silver_sales_rejects")
     assert rejects.where(F.col("record_status") != "REJECT").count() == 0
+
+
+def test_reports_from_stored_layers_equal_reports_from_feeds(spark, data_dir):
+    from ledgerloom.operators import measures, reports
+    from ledgerloom.plans.layers import Layers, StoredLayers
+
+    src = f"{data_dir}/sf0.001"
+    queries.full_refresh_run(spark, src).collect()
+    live, stored = Layers(spark, src), StoredLayers(spark, src)
+    for build in (
+        lambda L: measures.kpi_summary(L.fact, L.exceptions, L.vs_target),
+        lambda L: reports.sales_breakdown(L.fact),
+        lambda L: reports.exception_rate_by_region(L.silver_sales),
+    ):
+        a, b = build(live), build(stored)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
