@@ -85,9 +85,17 @@ def test_streaming_load_monitor(spark, split_sources):
     assert got.agg(F.sum("rows")).first()[0] == silver.count()
 
 
+def fresh_copy(spark, src):
+    """A new folder with the same feeds, so no stored merge state exists for it yet."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for feed in ("txn_feed", "customer_feed", "target_sheet", "pricing_sheet"):
+        spark.read.parquet(feed_path(src, feed)).write.parquet(feed_path(out, feed))
+    return out
+
+
 def test_incremental_merge_resumes_after_a_stop(spark, data_dir):
     """A run stopped after two steps, then resumed, reaches the table of one clean run."""
-    src = f"{data_dir}/odd"
+    src = fresh_copy(spark, f"{data_dir}/odd")
     want = queries.silver_sales(spark, src)
     partial = queries.incremental_sales_merge(spark, src, batches_per_step=150, max_steps=2)
     assert partial.count() < want.count()
