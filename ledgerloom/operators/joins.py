@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_TASK = 1 << 21
 DEFAULT_SAMPLE_FRACTION = 0.01
-MAX_SALTS = 1024
+MAX_SALTS = 1 << 14
 
 _SALTS = "__salts"
 _SALT = "__salt"
