@@ -13,4 +13,4 @@ Every operator is a ``DataFrame -> DataFrame`` function built from
 built-in Spark expressions, so Catalyst can prune, push down and fuse them.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

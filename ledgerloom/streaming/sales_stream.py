@@ -99,6 +99,9 @@ def _latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     return sorted(done)[-1] if done else None
 
 
+_LITERAL_GROUPS = 200
+
+
 class SnapshotAggregate:
     """An aggregate of the stored Silver table, refreshed group by group after each merge."""
 
@@ -119,25 +122,24 @@ class SnapshotAggregate:
     def refresh(self, spark: SparkSession, stored: DataFrame, touched_keys: DataFrame, key: Column, version: int) -> None:
         touched_rows = stored.withColumn("__k", null_safe_key(key)).join(touched_keys, "__k", "left_semi")
         # Groups holding a row of a touched key are the only ones whose measures can change.
-        # They are days or hours, bounded by the calendar rather than by the data, so
-        # their values are taken to the driver and reach the Parquet scan as a filter.
-        values = [
-            r[0]
-            for r in touched_rows.select(self.group().alias(self.group_name))
-            .where(F.col(self.group_name).isNotNull())
-            .distinct()
-            .collect()
-        ]
-        rows = stored if self.where is None else stored.where(self.where())
-        recomputed = (
-            rows.withColumn(self.group_name, self.group())
-            .where(F.col(self.group_name).isin(values))
-            .groupBy(self.group_name)
-            .agg(*self.measures())
+        groups = (
+            touched_rows.select(self.group().alias(self.group_name)).where(F.col(self.group_name).isNotNull()).distinct()
         )
+        # A few touched days or hours are sent as literals, so they reach the Parquet
+        # scan as a filter; many (a backlog) are matched by a join instead.
+        sample = [r[0] for r in groups.limit(_LITERAL_GROUPS + 1).collect()]
+        rows = stored if self.where is None else stored.where(self.where())
+        rows = rows.withColumn(self.group_name, self.group())
         latest = _latest_snapshot(spark, self.folder)
-        if latest is not None:
-            base = spark.read.parquet(latest).where(~F.col(self.group_name).isin(values))
+        base = spark.read.parquet(latest) if latest is not None else None
+        if len(sample) <= _LITERAL_GROUPS:
+            rows = rows.where(F.col(self.group_name).isin(sample))
+            base = base.where(~F.col(self.group_name).isin(sample)) if base is not None else None
+        else:
+            rows = rows.join(groups, self.group_name, "left_semi")
+            base = base.join(groups, self.group_name, "left_anti") if base is not None else None
+        recomputed = rows.groupBy(self.group_name).agg(*self.measures())
+        if base is not None:
             recomputed = base.unionByName(recomputed)
         recomputed.write.mode("overwrite").parquet(f"{self.folder}/v={version:010d}")
 
