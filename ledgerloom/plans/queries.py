@@ -543,49 +543,67 @@ def incremental_customer_merge(
 # ---------------------------------------------------------------- Streams
 
 
+def _trigger(trigger: dict | None) -> dict:
+    """Keyword for the stream writers: catch up and stop by default, or a trigger such as
+    ``{"processingTime": "1 minute"}`` to keep running (the call then blocks until stopped)."""
+    return {} if trigger is None else {"trigger": trigger}
+
+
 def _stream_root(spark: SparkSession, sources: str, job: str) -> str:
     from ledgerloom.sources.store import work_area
 
     return f"{work_area(spark, sources)}/streaming/{job}"
 
 
-def streaming_sales_landing(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_sales_landing(
+    spark: SparkSession, sources: str, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> DataFrame:
     """Land arriving sales files into Bronze exactly once; progress survives restarts."""
     from ledgerloom.streaming.sales_stream import land_stream, read_sales_stream
 
-    out = land_stream(read_sales_stream(spark, sources, max_files_per_trigger), _stream_root(spark, sources, "landing"))
+    stream = read_sales_stream(spark, sources, max_files_per_trigger)
+    out = land_stream(stream, _stream_root(spark, sources, "landing"), **_trigger(trigger))
     return spark.read.parquet(out)
 
 
-def streaming_compliance_exceptions(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_compliance_exceptions(
+    spark: SparkSession, sources: str, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> DataFrame:
     from ledgerloom.streaming.sales_stream import exceptions_stream, read_sales_stream
 
-    out = exceptions_stream(read_sales_stream(spark, sources, max_files_per_trigger), _stream_root(spark, sources, "exceptions"))
+    stream = read_sales_stream(spark, sources, max_files_per_trigger)
+    out = exceptions_stream(stream, _stream_root(spark, sources, "exceptions"), **_trigger(trigger))
     return spark.read.parquet(out)
 
 
-def streaming_sales_validation(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_sales_validation(
+    spark: SparkSession, sources: str, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> DataFrame:
     """Classify arriving sales rows, ranking duplicates against everything stored before."""
     from ledgerloom.streaming.sales_stream import read_sales_stream, stream_target, validate_stream
 
     target = stream_target(spark, _stream_root(spark, sources, "validation"))
-    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), target)
+    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), target, **_trigger(trigger))
     return target.stored().select(*SALES_OUT)
 
 
-def streaming_daily_net_sales(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_daily_net_sales(
+    spark: SparkSession, sources: str, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> DataFrame:
     from ledgerloom.streaming.sales_stream import daily_net_sales, read_sales_stream, stream_target, validate_stream
 
     root = _stream_root(spark, sources, "daily_net_sales")
     daily = daily_net_sales(f"{root}/daily")
-    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), stream_target(spark, root), [daily])
+    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), stream_target(spark, root), [daily], **_trigger(trigger))
     return daily.read(spark).select("txn_date", "transactions", "net_sales")
 
 
-def streaming_load_monitor(spark: SparkSession, sources: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_load_monitor(
+    spark: SparkSession, sources: str, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> DataFrame:
     from ledgerloom.streaming.sales_stream import hourly_load_monitor, read_sales_stream, stream_target, validate_stream
 
     root = _stream_root(spark, sources, "load_monitor")
     hourly = hourly_load_monitor(f"{root}/hourly")
-    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), stream_target(spark, root), [hourly])
+    validate_stream(read_sales_stream(spark, sources, max_files_per_trigger), stream_target(spark, root), [hourly], **_trigger(trigger))
     return hourly.read(spark).select("window_start", "rows", "rejected_rows", "exception_rows")
