@@ -67,3 +67,17 @@ def test_salted_join_equals_plain_join(spark, data_dir, how):
     salted = salted_join(sales, customers, "k", how, salt_by="transaction_id", rows_per_task=20, sample_fraction=1.0)
     assert salted.exceptAll(plain).count() == 0
     assert plain.exceptAll(salted).count() == 0
+
+
+def test_fact_join_salts_a_hot_account(spark, data_dir):
+    """With a small task size the biggest account is hot: its sales join on (key, salt), and nothing fans out."""
+    from ledgerloom.operators.gold import fact_sales, hot_customers
+
+    layers = Layers(spark, f"{data_dir}/sf0.01")
+    hot = hot_customers(layers.bronze_sales, rows_per_task=200, sample_fraction=1.0)
+    assert hot.count() >= 1
+    fact = fact_sales(layers.silver_sales, layers.silver_customers, hot)
+    assert fact.count() == layers.silver_sales.where("record_status = 'VALID'").count()
+    assert fact.exceptAll(layers.fact).count() == 0
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "__salt" in plan
