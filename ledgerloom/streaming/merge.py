@@ -73,11 +73,13 @@ class MergeTarget:
         return {r[BATCH] for r in self.spark.read.parquet(self.log_path).select(BATCH).distinct().collect()}
 
 
-def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> None:
+def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> DataFrame:
     """Merge cleaned (not yet ranked) rows into ``target`` under partition ``part``.
 
     ``cleaned`` carries a ``batch`` column naming the batch each row came in;
-    those names are logged as finished once the merge is stored.
+    those names are logged as finished once the merge is stored. Returns every
+    stored row of the keys the batch touched, as classified after the merge
+    (checkpointed), for refreshing aggregates derived from the table.
     """
     new = cleaned.withColumns({PART: F.lit(part), "__k": null_safe_key(target.key())}).checkpoint()
     stored = target.stored()
@@ -86,7 +88,7 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> None:
         _write(target, first, overwrite_all=True)
         _replace_rejects(target, first, [part])
         _log(target, new)
-        return
+        return first
     stored = stored.withColumn("__k", null_safe_key(target.key()))
     keys = new.select("__k").distinct()
     touched_stored = stored.join(keys, "__k", "left_semi")
@@ -108,6 +110,7 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> None:
         _write(target, rewritten, overwrite_all=False)
         _replace_rejects(target, rewritten, touched)
     _log(target, new)
+    return recomputed
 
 
 def _write(target: MergeTarget, rows: DataFrame, overwrite_all: bool) -> None:

@@ -7,7 +7,7 @@
   :mod:`ledgerloom.streaming.merge`); the stored table *is* the state.
 * Daily net sales and the hourly load monitor are derived from that state:
   after each merge, only the days (or hours) holding rows of the keys the
-  micro-batch touched are recomputed and written as a new snapshot, so late
+  micro-batch touched (the merge returns those rows) are recomputed and written as a new snapshot, so late
   rows update days already emitted, and a replayed micro-batch recomputes
   the same snapshot instead of counting twice.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
 from ledgerloom.operators.quality import exceptions, has_exception
-from ledgerloom.operators.ranking import null_safe_key
 from ledgerloom.plans import silver
 from ledgerloom.sources.feeds import feed_path
 from ledgerloom.sources.schemas import SALES_SCHEMA
@@ -119,8 +118,8 @@ class SnapshotAggregate:
         self.measures = measures
         self.where = where
 
-    def refresh(self, spark: SparkSession, stored: DataFrame, touched_keys: DataFrame, key: Column, version: int) -> None:
-        touched_rows = stored.withColumn("__k", null_safe_key(key)).join(touched_keys, "__k", "left_semi")
+    def refresh(self, spark: SparkSession, stored: DataFrame, touched_rows: DataFrame, version: int) -> None:
+        """Recompute the groups holding ``touched_rows`` (all rows of the keys a merge touched)."""
         # Groups holding a row of a touched key are the only ones whose measures can change.
         groups = (
             touched_rows.select(self.group().alias(self.group_name)).where(F.col(self.group_name).isNotNull()).distinct()
@@ -163,12 +162,11 @@ def validate_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"stream-{batch_id:010d}"
         cleaned = silver.clean_sales(batch).withColumn(BATCH, F.lit(label))
-        merge_batch(target, cleaned, part=label)
+        touched = merge_batch(target, cleaned, part=label)
         if aggregates:
             stored = target.stored()
-            keys = cleaned.select(null_safe_key(target.key()).alias("__k")).distinct()
             for agg in aggregates:
-                agg.refresh(spark, stored, keys, target.key(), batch_id)
+                agg.refresh(spark, stored, touched, batch_id)
 
     _run(
         stream.writeStream.foreachBatch(handle)
