@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-import base64
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LENGTHS_PER_BLOCK = 4096
+from ledgerloom.llm.byte_bpe import BytePairs
 
+_LENGTHS_PER_BLOCK = 4096
 
-def length_histogram(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
-    """(tokens, documents): how many rows of ``docs`` encode to how many tokens; null and empty texts have 0.
 
-    ``ranks_path`` is a rank file of a byte-level BPE that all executors can open.
-    """
+def length_histogram(docs: DataFrame, pairs: BytePairs, text_col: str = "text") -> DataFrame:
+    """(tokens, documents): how many rows of ``docs`` encode to how many tokens; null and empty texts have 0."""
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def count(batches):
-        import tiktoken
-
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = shared.value.encoding()
         seen: Counter[int] = Counter()
         for batch in batches:
             seen.update(len(encoding.encode_ordinary(text)) for text in batch.column(0).to_pylist())

@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat_format, content_dedup, length_histogram, line_quality, ngram_join, packing, sharding, vector_dedup, warc_store
+from ledgerloom.llm import byte_bpe, chat_format, content_dedup, length_histogram, line_quality, ngram_join, packing, sharding, vector_dedup, warc_store
+from ledgerloom.llm.streams import cut
 from ledgerloom.sources.store import checkpoint_root
 
 PREDICTED_GOOD = 0.7
@@ -49,7 +50,7 @@ def document_quality(spark: SparkSession, sources: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, sources: str) -> DataFrame:
     """What each context limit keeps of the corpus."""
-    histogram = length_histogram.length_histogram(_table(spark, sources, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+    histogram = length_histogram.length_histogram(_table(spark, sources, "documents"), byte_bpe.BytePairs(_tokenizer("byte_bpe_50k.tiktoken")))
     return length_histogram.context_limits(histogram)
 
 
@@ -75,7 +76,7 @@ def packed_documents(spark: SparkSession, sources: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenise and pack ``docs``; every token but a document's first bears loss."""
-    pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"))
+    pieces = cut(packing.token_pieces(docs, _tokenizer("word_bpe_49k.json")))
     loss = F.col("length") - (F.col("start") == 0).cast("long")
     return packing.pack(pieces.withColumns({"segments": F.lit(1).cast("long"), "loss_tokens": loss}))
 
@@ -88,3 +89,12 @@ def near_duplicate_documents(spark: SparkSession, sources: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format every conversation, then digest its turns and loss-bearing text as read back from the output."""
     return chat_format.digests(chat_format.format_conversations(turns))
+
+
+def encoded_documents(spark: SparkSession, sources: str) -> DataFrame:
+    """Encode every document to token ids and decode them again, as digests."""
+    pairs = byte_bpe.BytePairs(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encoded = pairs.encode(_table(spark, sources, "documents"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"))
