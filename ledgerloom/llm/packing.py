@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+_LATIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
 _CACHED_WORDS = 1_000_000
 
 
@@ -26,10 +30,12 @@ class Limits:
 
 
 class WordIds:
-    """Token ids of texts as little-endian 32-bit integers, for tokenizers that never join text across white space.
+    """Token ids of texts as little-endian 32-bit integers, for a lower-casing byte-level BPE with word ends.
 
-    Each distinct lower-case word is encoded once and kept while there is room;
-    the tokenizer lowers case itself, so its ids are those of the whole text.
+    Such a tokenizer never joins text across white space, so each distinct word
+    is encoded once per process and kept while there is room. Words of Latin
+    letters and common marks are merged in bulk from the tokenizer's own merge
+    list; any other word goes through the tokenizer itself, with the same ids.
     """
 
     def __init__(self, path: str):
@@ -39,20 +45,54 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            self._load_merges(json.load(file))
+
+    def _load_merges(self, model: dict) -> None:
+        """Restate the merges as ranks over bytes, a zero byte standing for the end of a word."""
+        import tiktoken
+
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        spelled = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+        vocabulary, suffix = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
+        letters = [c for c, b in spelled.items() if b]
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["model"]["merges"]]
+        order = [*(c + suffix for c in letters), *merged, *letters]
+        ranks: dict[bytes, int] = {}
+        for token in order:
+            word, end = (token[: -len(suffix)], b"\0") if token.endswith(suffix) else (token, b"")
+            ranks.setdefault(bytes(spelled[c] for c in word) + end, len(ranks))
+        self.ids = np.array([vocabulary.get(t, 0) for t in dict.fromkeys(order)] + [0], "<u4")
+        self.space = ranks[b" "]
+        ranks[b"\0"] = len(ranks)
+        self.words = regex.compile(next(p["pattern"]["Regex"] for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00 ]+\x00| ", mergeable_ranks=ranks, special_tokens={})
+
+    def _learn(self, new: list[str]) -> None:
+        latin = [w for w in new if _LATIN.fullmatch(w)]
+        if latin:
+            ranks = np.array(self.merges.encode_ordinary(self.words.sub("\\g<0>\0", " ".join(latin))))
+            gaps = np.append(np.flatnonzero(ranks == self.space), len(ranks))
+            ids, starts = self.ids[ranks], np.append(0, gaps[:-1] + 1)
+            self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(latin, starts, gaps, strict=True))
+        rest = [w for w in new if w not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, encoded, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A final sigma keeps its plain form, as in character-wise lower case.
         words = [_CHUNK.findall(text.replace("\u03a3", "\u03c3").lower()) for text in texts]
         if len(self.known) > _CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*words).difference(self.known))
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+            self.known.clear()
+        self._learn(list(set().union(*words).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@cache
+def _word_ids(path: str) -> WordIds:
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, size: int = Limits.tokens, with_ids: bool = False,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut every document's ids, ``end_id`` last, into pieces of ``size`` and a shorter rest.
@@ -63,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, size: in
     """
 
     def cut_up(batches):
-        words, end = WordIds(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        words, end = _word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
             for k in range(0, len(texts), 256):
