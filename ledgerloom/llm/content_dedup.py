@@ -50,7 +50,9 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ranged = rows.repartitionByRange(*order).sortWithinPartitions("prefix", "hash", "norm", F.desc("points"), F.asc_nulls_last("id"))
     found = cut(ranged.select("id", "norm", "points", "sha").mapInArrow(_runs, "id long, sha string, head long, points int"))
     best = F.min(F.struct((-F.col("points")).alias("less"), F.col("head").isNull().alias("none"), "head"))
-    groups = found.groupBy("sha", "head", "points").count().groupBy("sha").agg(best.alias("best"), F.sum("count").alias("group_size"))
+    runs = found.groupBy("sha", "head", "points").count()
+    # Stored first, so that the join below is one that adaptive execution can split at a hot digest.
+    groups = cut(runs.groupBy("sha").agg(best.alias("best"), F.sum("count").alias("group_size")))
     return found.join(groups, "sha").select(
         F.col("id").alias(id_col), F.col("best.head").alias("keep_id"), "group_size",
         F.col("id").eqNullSafe(F.col("best.head")).alias("kept"), F.col("sha").alias("text_sha256"))
