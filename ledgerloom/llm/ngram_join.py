@@ -67,7 +67,7 @@ def _signatures(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches):
-    for batch in batches:
+    for batch in (part.slice(k, 512) for part in batches for k in range(0, part.num_rows, 512)):
         words, offsets = list_parts(batch.column("words"))
         values, ends = shingles(words, offsets)
         full = np.diff(ends) > 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _LATIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 250_000
 
 
 @dataclass(frozen=True)
