@@ -43,7 +43,9 @@ def reconcile_counts(
     silver_sales: DataFrame,
     bronze_customers: DataFrame,
     silver_customers: DataFrame,
+    bronze_targets: DataFrame,
     targets: DataFrame,
+    bronze_pricing: DataFrame,
     pricing: DataFrame,
 ) -> DataFrame:
     """Total, valid and rejected rows per feed, with the Bronze row count alongside for the loss check."""
@@ -51,8 +53,8 @@ def reconcile_counts(
     customers = status_counts(silver_customers, "customers").withColumn(
         "bronze_rows", bronze_customers.agg(_count()).scalar()
     )
-    targets_c = unfiltered_counts(targets, "targets").withColumn("bronze_rows", F.col("total_rows"))
-    pricing_c = unfiltered_counts(pricing, "pricing").withColumn("bronze_rows", F.col("total_rows"))
+    targets_c = unfiltered_counts(targets, "targets").withColumn("bronze_rows", bronze_targets.agg(_count()).scalar())
+    pricing_c = unfiltered_counts(pricing, "pricing").withColumn("bronze_rows", bronze_pricing.agg(_count()).scalar())
     return sales.unionByName(customers).unionByName(targets_c).unionByName(pricing_c)
 
 

@@ -106,10 +106,11 @@ def unpivot_targets(silver_targets: DataFrame, months=P.TARGET_MONTHS) -> DataFr
 def rounded_percent_tenths(variance: str, target: str) -> Column:
     """variance / target * 100 rounded half away from zero to one decimal, exactly, on decimals.
 
-    Integer division (``div``) on decimal operands is exact, so no rounding
-    happens before the final one. Null when the target is null or zero.
+    The remainder is taken off before dividing, so the quotient is whole and no
+    rounding happens before the final one. Null when the target is null or zero.
     """
-    tenths = F.expr(f"(abs(`{variance}`) * 2000 + abs(`{target}`)) div (abs(`{target}`) * 2)")
+    whole, part = F.abs(F.col(variance)) * 2000 + F.abs(F.col(target)), F.nullif(F.abs(F.col(target)) * 2, F.lit(0))
+    tenths = (whole - whole % part) / part
     signed = F.when((F.col(variance) < 0) != (F.col(target) < 0), -tenths).otherwise(tenths)
     return F.when(
         F.col(target).isNotNull() & (F.col(target) != 0),

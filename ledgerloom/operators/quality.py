@@ -46,7 +46,6 @@ def quarantine(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("record_status") == P.REJECT)
 
 
-quarantine_rejects = quarantine
 
 
 def valid_rows(silver: DataFrame) -> DataFrame:
@@ -74,7 +73,6 @@ def exceptions(silver: DataFrame, source_type: str, record_id: str, keep_seq: bo
     return silver.where(has_exception()).select(*cols)
 
 
-classify_exceptions = exceptions
 
 
 def compliance_exceptions(silver_sales: DataFrame, silver_customers: DataFrame, valid_only: bool = False) -> DataFrame:

@@ -203,3 +203,43 @@ def fact_with_calendar(fact: DataFrame) -> DataFrame:
     return with_fiscal_attributes(
         fact.select("transaction_id", "txn_date", "net_amount", "status"), "txn_date"
     ).select("transaction_id", "txn_date", "net_amount", "status", "MonthYear", "FiscalYear", "FiscalQuarter", "FiscalMonthNum")
+
+
+def customer_dimension(fact: DataFrame, exceptions: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """(customer_key, risk_rating): every customer key of the fact, the exceptions or the valid master, once."""
+    key = F.upper("customer_id").alias("customer_key")
+    rated = silver_customers.where(F.col("record_status") == P.VALID).select(key, "risk_rating")
+    named = fact.select(key).union(exceptions.select(key)).distinct().withColumn("risk_rating", F.lit(None).cast("string"))
+    return (
+        rated.unionByName(named).where("customer_key is not null").groupBy("customer_key").agg(F.max("risk_rating").alias("risk_rating"))
+    )
+
+
+def exceptions_by_risk(exceptions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Exceptions per risk rating; counted per customer first, so no customer is hot in the join."""
+    counts = exceptions.groupBy(F.upper("customer_id").alias("customer_key")).agg(
+        F.count_if(F.col("source_type") == P.SALES_SOURCE).alias("sales"),
+        F.count_if(F.col("source_type") == P.CUSTOMER_SOURCE).alias("customers"),
+    )
+    return (
+        counts.join(dimension, "customer_key", "left")
+        .groupBy("risk_rating")
+        .agg(F.sum("sales").alias("sales_exceptions"), F.sum("customers").alias("customer_exceptions"))
+    )
+
+
+def amount_consistency(silver_sales: DataFrame) -> DataFrame:
+    """VALID sales off by more than a rupee per unit in the total, or more than a rupee in the net amount."""
+    qty, total = F.col("qty_clean"), F.col("total_amount_clean")
+    expected = F.round(total * (100 - F.col("discount_pct_clean")) / 100, 2)
+    rows = silver_sales.where(F.col("record_status") == P.VALID).select(
+        "transaction_id",
+        (total - qty * F.col("unit_price_clean")).cast("decimal(38,2)").alias("total_difference"),
+        (F.col("net_amount_clean") - expected).cast("decimal(28,2)").alias("net_difference"),
+        F.when(qty == 0, 1).otherwise(qty).alias("tolerance"),
+    )
+    return rows.select(
+        "transaction_id", "total_difference", "net_difference",
+        F.coalesce(F.abs("total_difference") > F.col("tolerance"), F.lit(False)).alias("total_mismatch"),
+        F.coalesce(F.abs("net_difference") > 1, F.lit(False)).alias("net_mismatch"),
+    ).where("total_mismatch or net_mismatch")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELS = ("LOW", "MEDIUM", "HIGH")
+HASHED_WIDTH = 256
 CATEGORICAL = ("kyc_status_clean", "city", "state")
 NUMERIC = (
     "credit_limit_d",
@@ -46,17 +47,18 @@ def customer_features(customers: DataFrame) -> DataFrame:
 
 
 def build_pipeline(num_trees: int = 60, max_depth: int = 6, seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    # Hashed, so that any number of city and state spellings fits without a list of them.
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="hashed", numFeatures=HASHED_WIDTH)
     label = StringIndexer(inputCol="risk_rating", outputCol="label", stringOrderType="alphabetAsc")
-    assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_ix" for c in CATEGORICAL]], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*NUMERIC, "hashed"], outputCol="features")
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=64, seed=seed
+        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed
     )
-    return Pipeline(stages=[*indexers, label, assembler, forest])
+    return Pipeline(stages=[hasher, label, assembler, forest])
 
 
 def decode(model, predictions: DataFrame) -> DataFrame:
-    label_stage = model.stages[len(CATEGORICAL)]
+    label_stage = model.stages[1]
     return IndexToString(inputCol="prediction", outputCol="predicted_risk", labels=label_stage.labels).transform(predictions)
 
 
@@ -80,5 +82,10 @@ def train_and_evaluate(labelled: DataFrame, **params):
     return model, report
 
 
+def train_on_all(labelled: DataFrame, **params):
+    """Fit on every labelled customer, for predicting once the held-out report is known."""
+    return build_pipeline(**params).fit(customer_features(labelled))
+
+
 def predict(model, customers: DataFrame) -> DataFrame:
     return decode(model, model.transform(customer_features(customers))).select("customer_id", "predicted_risk")

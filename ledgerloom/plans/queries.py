@@ -9,6 +9,8 @@ replace it whole in the session's work area (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ledgerloom.plans.silver import SILVER_CUSTOMER_COLUMNS, SILVER_SALES_COLUMN
 from ledgerloom.sources.schemas import CUSTOMER_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS
 from ledgerloom.sources.store import TableStore
 
+_LOG = logging.getLogger(__name__)
+
 SALES_OUT = ["ingest_seq", "transaction_id", "customer_id", "invoice_no", "is_valid_pan", "is_valid_gst",
              "dup_rank", "is_duplicate_txn", "record_status"]
 CUSTOMERS_OUT = ["ingest_seq", "customer_id", "customer_name", "is_valid_pan", "is_valid_gst", "is_valid_phone",
@@ -301,6 +305,19 @@ def exceptions_per_customer(spark: SparkSession, sources: str) -> DataFrame:
     return reports.exceptions_per_customer(Layers(spark, sources).exceptions)
 
 
+def exceptions_by_risk(spark: SparkSession, sources: str) -> DataFrame:
+    """Compliance exceptions of both sources by customer risk rating, through a stored customer dimension."""
+    layers = Layers(spark, sources)
+    dimension = reports.customer_dimension(layers.fact, layers.exceptions, layers.silver_customers)
+    stored = _store(spark, sources).replace("gold_customer_dimension", dimension)
+    return reports.exceptions_by_risk(layers.exceptions, stored)
+
+
+def amount_consistency(spark: SparkSession, sources: str) -> DataFrame:
+    """VALID sales whose amounts don't follow from quantity, price and discount."""
+    return reports.amount_consistency(Layers(spark, sources).silver_sales)
+
+
 def customer_contact_exceptions(spark: SparkSession, sources: str) -> DataFrame:
     return reports.customer_contact_exceptions(Layers(spark, sources).silver_customers)
 
@@ -313,7 +330,7 @@ def reconcile_counts(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
     counts = audit.reconcile_counts(
         layers.bronze_sales, layers.silver_sales, layers.bronze_customers, layers.silver_customers,
-        layers.silver_targets, layers.silver_pricing,
+        layers.bronze_targets, layers.silver_targets, layers.bronze_pricing, layers.silver_pricing,
     )
     audit.assert_no_rows_lost(counts)
     return counts.select("feed", "total_rows", "valid_rows", "rejected_rows")
@@ -494,12 +511,16 @@ def _risk_inputs(spark: SparkSession, sources: str):
 
 
 def risk_rating_model(spark: SparkSession, sources: str) -> DataFrame:
-    """Predicted risk rating for VALID customers without a usable one, from a forest trained on the rest."""
-    from ledgerloom.operators.risk_model import predict, train_and_evaluate
+    """Predicted risk rating for VALID customers without a usable one, from a forest trained on all the rest.
+
+    The accuracy that a model without the held-out fifth reaches is logged beside the majority share.
+    """
+    from ledgerloom.operators.risk_model import predict, train_and_evaluate, train_on_all
 
     labelled, unlabelled = _risk_inputs(spark, sources)
-    model, _ = train_and_evaluate(labelled)
-    return predict(model, unlabelled)
+    _, report = train_and_evaluate(labelled)
+    _LOG.info("risk model: %s", report.first().asDict())
+    return predict(train_on_all(labelled), unlabelled)
 
 
 def risk_model_quality(spark: SparkSession, sources: str) -> DataFrame:

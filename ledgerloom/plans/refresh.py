@@ -67,7 +67,9 @@ def build_silver(bronze: dict[str, DataFrame], store: TableStore) -> dict[str, D
             sales,
             bronze["bronze_customer_master"],
             customers,
+            bronze["bronze_monthly_targets"],
             out["silver_monthly_targets_clean"],
+            bronze["bronze_product_pricing"],
             out["silver_product_pricing_clean"],
         )
     )
@@ -108,7 +110,6 @@ def full_refresh(spark: SparkSession, sources: str, store: TableStore) -> DataFr
     return row_counts({name: tables[name] for name in TABLES})
 
 
-run_pipeline = full_refresh
 
 GOLD_SNAPSHOT = ["gold_fact_sales", "gold_sales_vs_target", "gold_compliance_exceptions"]
 

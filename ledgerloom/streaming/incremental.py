@@ -58,7 +58,6 @@ def load_in_batches(
     for start in starts:
         step = pending[start : start + batches_per_step]
         merge_batch(target, tagged.where(F.col(BATCH).isin(step)), part=f"step-{len(done) + start:06d}")
-        target.spark.catalog.clearCache()
     return target.stored()
 
 

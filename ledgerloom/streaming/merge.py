@@ -13,8 +13,9 @@ batch re-ranks just the keys the batch touches:
    batch's own partition, are rewritten (dynamic partition overwrite of
    lineage-free, checkpointed rows).
 
-Every step is a function of stored data, so a run stopped at any point and
-started again reaches the same table. The quarantine table is partitioned the
+A step writes the quarantine first, then the table, then the log. What to write
+follows from the table alone, so a run stopped between any two of these and
+started again writes the same again and reaches the same tables. The quarantine table is partitioned the
 same way, and exactly the rewritten partitions are replaced in it, each from
 the same checkpointed rows (a partition left without rejects is replaced by
 an empty one). Finished batches are recorded in a log that restarts consult.
@@ -57,8 +58,9 @@ class MergeTarget:
         return f"{self.root}/_finished_batches"
 
     def _exists(self, path: str) -> bool:
+        """Whether a write to ``path`` was ever completed."""
         sc = self.spark.sparkContext
-        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
         return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
 
     def stored(self) -> DataFrame | None:
@@ -85,8 +87,8 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> DataFrame
     stored = target.stored()
     if stored is None:
         first = target.classify(new.drop("__k")).checkpoint()
-        _write(target, first, overwrite_all=True)
         _replace_rejects(target, first, [part])
+        _write(target, first, overwrite_all=True)
         _log(target, new)
         return first
     stored = stored.withColumn("__k", null_safe_key(target.key()))
@@ -107,8 +109,8 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> DataFrame
         in_touched = F.col(PART).isin(touched)
         kept = stored.where(in_touched).drop("__k").join(recomputed.select("ingest_seq"), "ingest_seq", "left_anti")
         rewritten = kept.unionByName(recomputed.where(in_touched), allowMissingColumns=True).checkpoint()
-        _write(target, rewritten, overwrite_all=False)
         _replace_rejects(target, rewritten, touched)
+        _write(target, rewritten, overwrite_all=False)
     _log(target, new)
     return recomputed
 

@@ -86,7 +86,8 @@ def exceptions_stream(stream: DataFrame, root: str, trigger: dict = CATCH_UP) ->
     return out
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> str | None:
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest complete snapshot, or the newest of a version below ``before``."""
     hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
         return None
@@ -95,10 +96,9 @@ def _latest_snapshot(spark: SparkSession, folder: str) -> str | None:
         for s in fs.listStatus(hpath)
         if s.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     ]
-    return sorted(done)[-1] if done else None
-
-
-_LITERAL_GROUPS = 200
+    if before is not None:
+        done = [d for d in done if int(d.rsplit("v=", 1)[1]) < before]
+    return max(done, default=None)
 
 
 class SnapshotAggregate:
@@ -124,22 +124,13 @@ class SnapshotAggregate:
         groups = (
             touched_rows.select(self.group().alias(self.group_name)).where(F.col(self.group_name).isNotNull()).distinct()
         )
-        # A few touched days or hours are sent as literals, so they reach the Parquet
-        # scan as a filter; many (a backlog) are matched by a join instead.
-        sample = [r[0] for r in groups.limit(_LITERAL_GROUPS + 1).collect()]
         rows = stored if self.where is None else stored.where(self.where())
         rows = rows.withColumn(self.group_name, self.group())
-        latest = _latest_snapshot(spark, self.folder)
-        base = spark.read.parquet(latest) if latest is not None else None
-        if len(sample) <= _LITERAL_GROUPS:
-            rows = rows.where(F.col(self.group_name).isin(sample))
-            base = base.where(~F.col(self.group_name).isin(sample)) if base is not None else None
-        else:
-            rows = rows.join(groups, self.group_name, "left_semi")
-            base = base.join(groups, self.group_name, "left_anti") if base is not None else None
-        recomputed = rows.groupBy(self.group_name).agg(*self.measures())
-        if base is not None:
-            recomputed = base.unionByName(recomputed)
+        recomputed = rows.join(groups, self.group_name, "left_semi").groupBy(self.group_name).agg(*self.measures())
+        # A replayed micro-batch starts from the version before it, never from its own output.
+        latest = _latest_snapshot(spark, self.folder, before=version)
+        if latest is not None:
+            recomputed = spark.read.parquet(latest).join(groups, self.group_name, "left_anti").unionByName(recomputed)
         recomputed.write.mode("overwrite").parquet(f"{self.folder}/v={version:010d}")
 
     def read(self, spark: SparkSession) -> DataFrame:

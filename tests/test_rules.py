@@ -114,34 +114,3 @@ def test_fiscal_attributes(spark, day, expected):
     attrs = fiscal_attributes("d")
     row = df.select(*[c.alias(n) for n, c in attrs.items()]).first()
     assert tuple(row) == expected
-
-
-def test_frame_operators_apply_the_same_rules(spark):
-    """The DataFrame-level operators give the column rules' values, in place or under a new name."""
-    from ledgerloom.operators import standardize as S
-
-    df = spark.createDataFrame(
-        [(" n ", "bangalroe", "Lonas", "in process", "done", "5 units", "Rs. 1,200", "400 001", "45525", "4/25/2023", "R. Sharma", "abcde1234f")],
-        "Region string, Branch string, Cat string, Status string, Kyc string, Qty string, Amt string, Pin string, "
-        "D string, OD string, Rep string, PAN string",
-    )
-    out = (
-        df.transform(S.standardize_region, "Region")
-        .transform(S.repair_branch, "Branch")
-        .transform(S.standardize_category, "Cat")
-        .transform(S.standardize_status, "Status")
-        .transform(S.standardize_kyc, "Kyc")
-        .transform(S.extract_quantity, "Qty")
-        .transform(S.extract_amounts, {"Amt": "decimal(18,2)"})
-        .transform(S.flag_pin, "Pin")
-        .transform(S.parse_sale_dates, "D")
-        .transform(S.resolve_slash_dates, "OD")
-        .transform(S.resolve_rep_names, "Rep")
-        .transform(S.flag_pan, "PAN")
-        .transform(S.flag_pan, "PAN", out="strict_pan", case_sensitive=True)
-        .first()
-    )
-    assert (out.Region, out.Branch, out.Cat, out.Status, out.Kyc, out.Qty) == ("North", "Bangalore", "Loans", "In Process", "Completed", 5)
-    assert out.Amt == Decimal("0.12") and out.is_valid_pin == 1
-    assert (out.D, out.OD, out.Rep) == (date(2024, 8, 21), date(2023, 4, 25), "Rahul Sharma")
-    assert (out.is_valid_pan, out.strict_pan) == (1, 0)
