@@ -11,6 +11,7 @@ from ledgerloom import presets as P
 from ledgerloom.functions.fiscal import fiscal_attributes, fiscal_quarter, fiscal_year
 from ledgerloom.operators.calendar import with_fiscal_attributes
 from ledgerloom.operators.quality import has_exception
+from ledgerloom.sources.store import checkpoint_root
 
 BREAKDOWN_DIMENSIONS = ("region", "branch", "product_category", "sales_rep", "risk_rating")
 
@@ -243,3 +244,63 @@ def amount_consistency(silver_sales: DataFrame) -> DataFrame:
         F.coalesce(F.abs("total_difference") > F.col("tolerance"), F.lit(False)).alias("total_mismatch"),
         F.coalesce(F.abs("net_difference") > 1, F.lit(False)).alias("net_mismatch"),
     ).where("total_mismatch or net_mismatch")
+
+
+def customer_group_exposure(clusters: DataFrame, silver_customers: DataFrame, silver_sales: DataFrame) -> DataFrame:
+    """Credit and VALID sales per cluster of customer records; ``clusters`` has customer_id and cluster_id.
+
+    Sales are summed per customer before the join, so no account is hot in it.
+    """
+    key = F.upper("customer_id").alias("customer_key")
+    sales = silver_sales.where(F.col("record_status") == P.VALID).groupBy(key).agg(
+        _count().alias("transactions"), F.sum("net_amount_clean").alias("net_sales")
+    )
+    customers = silver_customers.where(F.col("record_status") == P.VALID).select(key, "credit_limit", "outstanding", "risk_rating")
+    members = clusters.select(key, "cluster_id").join(customers, "customer_key").join(sales, "customer_key", "left")
+    return members.groupBy("cluster_id").agg(
+        _count().alias("customers"),
+        F.sum("credit_limit").cast("decimal(28,2)").alias("total_credit_limit"),
+        F.sum("outstanding").cast("decimal(28,2)").alias("total_outstanding"),
+        F.size(F.collect_set("risk_rating")).cast("long").alias("risk_ratings"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).alias("transactions"),
+        F.sum("net_sales").cast("decimal(28,2)").alias("total_net_sales"),
+    )
+
+
+def dashboard_slices(fact: DataFrame, dimensions: Sequence[str] = BREAKDOWN_DIMENSIONS) -> DataFrame:
+    """Net sales for every choice of period and status, in total and by each breakdown dimension.
+
+    The fact is summed once to months, statuses and spellings. All coarser
+    periods, all statuses together and the labels (the smallest spelling of
+    values equal ignoring case) come from that small stored table.
+    """
+    checkpoint_root(fact.sparkSession)
+    attrs = fiscal_attributes("txn_date")
+    period = ["FiscalYear", "FiscalQuarter", "FiscalMonthNum"]
+    values = {"total": F.lit(None).cast("string"), **{d: F.col(d).cast("string") for d in dimensions}}
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in values.items()])
+    cells = (
+        fact.select(*[attrs[p].alias(p) for p in period], "status", "net_amount", F.inline(pairs))
+        .groupBy(*period, "status", "dimension", "value")
+        .agg(_count().alias("n"), F.sum("net_amount").alias("s"))
+        .withColumn("value_key", F.upper("value"))
+        .checkpoint()
+    )
+    labels = cells.where("value is not null").groupBy("dimension", "value_key").agg(F.min("value").alias("label"))
+
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("period_level"), *[(F.col(p) if i < depth else F.lit(None).cast(t)).alias(f"to_{p}")
+                                                       for i, (p, t) in enumerate(zip(period, ("string", "string", "int"), strict=True))])
+        for depth, level in enumerate(("all", "year", "quarter", "month"))
+    ])
+    choices = F.array(*[
+        F.struct(F.lit(level).alias("status_level"), status.alias("to_status"))
+        for level, status in (("all", F.lit(None).cast("string")), ("one", F.col("status")))
+    ])
+    sliced = cells.select("*", F.inline(levels)).where("period_level = 'all' or FiscalYear is not null").select("*", F.inline(choices))
+    slices = ["period_level", *[f"to_{p}" for p in period], "status_level", "to_status", "dimension", "value_key"]
+    totals = sliced.groupBy(*slices).agg(F.sum("n").alias("transactions"), F.sum("s").cast("decimal(28,2)").alias("total_net_sales"))
+    return totals.join(labels, ["dimension", "value_key"], "left").select(
+        "period_level", *[F.col(f"to_{p}").alias(p) for p in period], "status_level", F.col("to_status").alias("status"),
+        "dimension", F.col("label").alias("value"), "transactions", "total_net_sales",
+    )

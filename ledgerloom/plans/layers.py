@@ -11,7 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.text import code_key
 from ledgerloom.operators import cleanse, gold, quality
+from ledgerloom.operators.joins import DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION, hot_key_salts
 from ledgerloom.operators.ranking import DEFAULT_BLOCK_WIDTH
 from ledgerloom.plans import silver
 from ledgerloom.sources import feeds
@@ -72,6 +74,11 @@ class Layers:
     def hot_customers(self) -> DataFrame:
         return gold.hot_customers(self.bronze_sales)
 
+    @cached_property
+    def hot_transactions(self) -> DataFrame:
+        keys = self.bronze_sales.select(code_key("Transaction_ID").alias("transaction_key"))
+        return hot_key_salts(keys, "transaction_key", DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION)
+
     @cached_property
     def fact(self) -> DataFrame:
         return gold.fact_sales(self.silver_sales, self.silver_customers, self.hot_customers)

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
-from ledgerloom.operators import audit, calendar, cleanse, measures, profile, quality, reports
-from ledgerloom.plans import refresh
+from ledgerloom.operators import audit, calendar, cleanse, history, investigate, measures, profile, quality, reports
+from ledgerloom.plans import refresh, silver
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SILVER_CUSTOMER_COLUMNS, SILVER_SALES_COLUMNS
 from ledgerloom.sources.schemas import CUSTOMER_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS
 from ledgerloom.sources.store import TableStore
+from ledgerloom.streaming.incremental import utc_day
 
 _LOG = logging.getLogger(__name__)
 
@@ -318,6 +319,51 @@ def amount_consistency(spark: SparkSession, sources: str) -> DataFrame:
     return reports.amount_consistency(Layers(spark, sources).silver_sales)
 
 
+def pricing_compliance(spark: SparkSession, sources: str) -> DataFrame:
+    """VALID sales that break the price list's discount or quantity limit."""
+    layers = Layers(spark, sources)
+    return investigate.pricing_compliance(layers.silver_sales, layers.silver_pricing)
+
+
+def tax_id_mismatches(spark: SparkSession, sources: str) -> DataFrame:
+    """VALID sales that carry a well-formed tax ID of someone else."""
+    layers = Layers(spark, sources)
+    return investigate.tax_id_mismatches(layers.silver_sales, layers.silver_customers, layers.hot_customers)
+
+
+def missing_customer_recovery(spark: SparkSession, sources: str) -> DataFrame:
+    """A master customer for each sale without a known one, where its tax IDs point to exactly one."""
+    layers = Layers(spark, sources)
+    return investigate.missing_customer_recovery(layers.silver_sales, layers.silver_customers, layers.hot_customers)
+
+
+def resent_sale_changes(spark: SparkSession, sources: str) -> DataFrame:
+    """What re-sent copies of a sale changed against the first copy."""
+    layers = Layers(spark, sources)
+    return investigate.resent_sale_changes(layers.silver_sales, layers.hot_transactions)
+
+
+def month_restatements(spark: SparkSession, sources: str) -> DataFrame:
+    """Each fiscal month's net sales as it stood at the end of every load month."""
+    return history.month_restatements(silver.clean_sales(Layers(spark, sources).bronze_sales), utc_day("loaded_at"))
+
+
+def customer_history(spark: SparkSession, sources: str) -> DataFrame:
+    """Every version of a customer's master data with the time it held."""
+    return history.customer_history(silver.clean_customers(Layers(spark, sources).bronze_customers), utc_day("loaded_at"))
+
+
+def dashboard_slices(spark: SparkSession, sources: str) -> DataFrame:
+    """Sales for every choice of the period and status slicers, in total and by each breakdown."""
+    return reports.dashboard_slices(Layers(spark, sources).fact)
+
+
+def customer_group_exposure(spark: SparkSession, sources: str) -> DataFrame:
+    """Credit exposure and sales over customer records that are one entity."""
+    layers = Layers(spark, sources)
+    return reports.customer_group_exposure(customer_identity_clusters(spark, sources), layers.silver_customers, layers.silver_sales)
+
+
 def customer_contact_exceptions(spark: SparkSession, sources: str) -> DataFrame:
     return reports.customer_contact_exceptions(Layers(spark, sources).silver_customers)
 

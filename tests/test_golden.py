@@ -10,8 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import calendar, measures
-from ledgerloom.plans import queries
+from ledgerloom.operators import calendar, history, investigate, measures
+from ledgerloom.plans import queries, silver
 from ledgerloom.plans.layers import Layers
 from ledgerloom.sources.feeds import feed_path
 from ledgerloom.sources.schemas import CUSTOMER_SCHEMA, PRICING_SCHEMA, SALES_SCHEMA, TARGET_SCHEMA
@@ -179,3 +179,88 @@ def test_ranking_splits_hot_groups_exactly(spark, golden):
     split = {r["ingest_seq"]: r["dup_rank"] for r in silver_sales(layers.bronze_sales, block_width=2, sample_fraction=1.0).collect()}
     assert normal == split
     assert normal[3] == 2 and normal[7] == 2 and normal[8] == 1
+
+
+def test_tax_ids_of_someone_else(spark, golden):
+    layers = Layers(spark, golden)
+    assert queries.tax_id_mismatches(spark, golden).count() == 0
+    swapped = silver.silver_sales(layers.bronze_sales.withColumn("PAN", F.lit("ZZZZZ9999Z")))
+    got = {r[0]: tuple(r[2:]) for r in investigate.tax_id_mismatches(swapped, layers.silver_customers, layers.hot_customers).collect()}
+    assert got == {**dict.fromkeys(["T1", "T2", "T4", "T7"], (True, False, True)), "T8": (False, False, True)}
+
+
+def test_missing_customers_are_proposed_only_when_unique(spark, golden):
+    rows = queries.missing_customer_recovery(spark, golden).collect()
+    assert {r["transaction_id"]: tuple(r[3:]) for r in rows} == {"T3": (0, None), "T6": (2, None), "T8": (2, None)}
+    layers = Layers(spark, golden)
+    only = layers.silver_customers.where("customer_id = 'K1'")
+    rows = investigate.missing_customer_recovery(layers.silver_sales, only, layers.hot_customers).collect()
+    assert {r["transaction_id"]: tuple(r[3:]) for r in rows} == {"T3": (0, None), **dict.fromkeys(["T4", "T6", "T7", "T8"], (1, "K1"))}
+
+
+def test_resent_changes(spark, golden):
+    got = {(r[0], r[1]): tuple(r[2:]) for r in queries.resent_sale_changes(spark, golden).collect()}
+    status = got.pop((3, "status_clean"))
+    assert [v.upper() for v in status] == ["T2", "CANCELLED", "COMPLETED"]
+    assert got == {
+        (3, "invoice_no"): ("T2", "I2", "I3"),
+        (3, "txn_date"): ("T2", "2024-04-15", "2024-04-16"),
+        (3, "net_amount_clean"): ("T2", "500.00", "999.00"),
+        (7, "invoice_no"): ("T5", None, "I6"),
+    }
+
+
+def test_price_limits(spark, golden):
+    layers = Layers(spark, golden)
+    assert queries.pricing_compliance(spark, golden).count() == 0
+    raw = layers.bronze_sales.withColumns({"Product_Name": F.lit("HOME loan"), "Qty": F.lit("0"), "Discount_Pct": F.lit("5")})
+    twice = layers.silver_pricing.union(layers.silver_pricing)
+    got = investigate.pricing_compliance(silver.silver_sales(raw), twice).collect()
+    assert sorted(r["transaction_id"] for r in got) == ["T1", "T2", "T3", "T4", "T7", "T8"]
+    assert {(r["under_quantity"], r["over_discount"]) for r in got} == {(True, False)}
+
+
+def test_restated_months(spark, golden):
+    """The first copy of T2 lands two months after the second one and takes its place."""
+    bronze = Layers(spark, golden).bronze_sales
+    late = F.when(F.col("ingest_seq") == 2, F.lit(datetime(2024, 8, 3))).otherwise(F.col("loaded_at"))
+    cleaned = silver.clean_sales(bronze.withColumn("loaded_at", late))
+    got = {(str(r[0]), r[1], r[2]): tuple(r[3:]) for r in history.month_restatements(cleaned, F.to_date("loaded_at")).collect()}
+    assert got[("2024-06-01", "FY2025", 1)] == (2, Decimal("1999.00"))
+    assert got[("2024-08-01", "FY2025", 1)] == (2, Decimal("1500.00"))
+    assert got[("2024-06-01", "FY2025", 12)] == got[("2024-08-01", "FY2025", 12)] == (1, Decimal("200.00"))
+    assert {m for m, *_ in got} == {"2024-06-01", "2024-08-01"}
+    trend = {(r["FiscalYear"], r["FiscalMonthNum"]): (r["transactions"], r["total_net_sales"]) for r in queries.fiscal_trend(spark, golden).collect()}
+    assert {k[1:]: v for k, v in got.items() if k[0] == "2024-08-01"} == trend
+
+
+def test_customer_versions(spark, golden):
+    """Five made-up records of one customer over three days: a repeat, a change, and a return to the old name."""
+    raw = [(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, "b", 2), (5, "a", 3)]
+    rows = spark.createDataFrame(
+        [(s, "k", name, None, None, None, datetime(2024, 6, day, s)) for s, name, day in raw],
+        "ingest_seq long, customer_id string, customer_name string, risk_rating string, credit_limit decimal(18,2), kyc_status_clean string, loaded_at timestamp",
+    )
+    got = history.customer_history(rows, F.to_date("loaded_at")).orderBy("version").collect()
+    assert [(r["version"], r["customer_name"], r["valid_from"].hour, r["valid_to"] and r["valid_to"].hour) for r in got] == [
+        (1, "a", 1, 3), (2, "b", 3, 5), (3, "a", 5, None)]
+    counts = queries.customer_history(spark, golden).groupBy("customer_key").count().collect()
+    assert {tuple(r) for r in counts} == {("K1", 2), ("K2", 1)}
+
+
+def test_slices_agree_with_the_reports(spark, golden):
+    rows = queries.dashboard_slices(spark, golden).cache()
+    whole = rows.where("period_level = 'all' and status_level = 'all'")
+    assert whole.where("dimension = 'total'").select("transactions", "total_net_sales").collect() == [(6, Decimal("1800.00"))]
+    columns = ["dimension", "value", "transactions", "total_net_sales"]
+    assert set(whole.where("dimension <> 'total'").select(columns).collect()) == set(queries.sales_breakdown(spark, golden).select(columns).collect())
+    columns = ["FiscalYear", "FiscalMonthNum", "transactions", "total_net_sales"]
+    months = rows.where("period_level = 'month' and status_level = 'all' and dimension = 'total'")
+    assert set(months.select(columns).collect()) == set(queries.fiscal_trend(spark, golden).select(columns).collect())
+    completed = rows.where("period_level = 'year' and upper(status) = 'COMPLETED' and dimension = 'total'").select("FiscalYear", "transactions")
+    assert set(completed.collect()) == {("FY2025", 2), ("FY2026", 1)}
+
+
+def test_exposure_of_linked_accounts(spark, golden):
+    row = queries.customer_group_exposure(spark, golden).collect()
+    assert [tuple(r) for r in row] == [("K1", 2, None, None, 2, 4, Decimal("1580.00"))]
