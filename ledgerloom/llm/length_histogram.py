@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_bpe import BytePairs
+from ledgerloom.llm.streams import cut
 
 _LENGTHS_PER_BLOCK = 4096
 
@@ -36,16 +37,18 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     truncated_total is the number of tokens left if every document is cut to the
     limit. A limit c between two lengths keeps documents_from * c of the next
     longer length plus all tokens of shorter documents. Suffix sums run over
-    blocks of lengths first, then inside each block.
+    blocks of lengths first, then inside each block. The histogram is stored
+    first, so that the texts are encoded once.
     """
-    rows = histogram.withColumn("block", F.floor(F.col("tokens") / _LENGTHS_PER_BLOCK))
+    rows = cut(histogram.withColumn("block", F.floor(F.col("tokens") / _LENGTHS_PER_BLOCK)))
     sums = [F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("tokens")).alias("t")]
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy("block").agg(*sums)
-    totals = blocks.agg(F.sum("d").alias("all_documents"), F.sum("t").alias("all_tokens"))
-    blocks = blocks.select("block", F.coalesce(F.sum("d").over(later), F.lit(0)).alias("d"), F.coalesce(F.sum("t").over(later), F.lit(0)).alias("t"))
+    every = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = rows.groupBy("block").agg(*sums).select(
+        "block", F.sum("d").over(every).alias("all_documents"), F.sum("t").over(every).alias("all_tokens"),
+        F.coalesce(F.sum("d").over(later), F.lit(0)).alias("d"), F.coalesce(F.sum("t").over(later), F.lit(0)).alias("t"))
     inside = Window.partitionBy("block").orderBy(F.desc("tokens"))
-    out = rows.join(blocks, "block").crossJoin(F.broadcast(totals)).select(
+    out = rows.join(blocks, "block").select(
         "tokens", "documents", "all_documents", "all_tokens",
         (F.sum("documents").over(inside) + F.col("d")).alias("documents_from"),
         (F.sum(F.col("documents") * F.col("tokens")).over(inside) + F.col("t")).alias("tokens_from"))
