@@ -105,7 +105,7 @@ class Layers:
 
 
 class StoredLayers(Layers):
-    """The same layer tables read from a completed refresh instead of derived from the raw feeds.
+    """The same layer tables read from the refresh published last instead of derived from the raw feeds.
 
     Dashboards and ad-hoc reports then scan the stored Gold and Silver tables
     (one Parquet scan each, pruned and filtered) rather than re-ranking the
@@ -116,7 +116,7 @@ class StoredLayers(Layers):
         from ledgerloom.sources.store import TableStore
 
         super().__init__(spark, sources)
-        self.store = store or TableStore.for_sources(spark, sources)
+        self.store = store or TableStore.for_sources(spark, sources).published()
 
     @cached_property
     def bronze_sales(self) -> DataFrame:

@@ -19,6 +19,7 @@ from ledgerloom.operators import audit, calendar, cleanse, history, investigate,
 from ledgerloom.plans import refresh, silver
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SILVER_CUSTOMER_COLUMNS, SILVER_SALES_COLUMNS
+from ledgerloom.sources import feeds
 from ledgerloom.sources.schemas import CUSTOMER_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.incremental import utc_day
@@ -200,11 +201,12 @@ def full_refresh_run(spark: SparkSession, sources: str) -> DataFrame:
 def gold_snapshot_load(spark: SparkSession, sources: str) -> DataFrame:
     """The fact, variance and exception tables of one refresh, loaded together for reporting.
 
-    Runs the refresh when no complete snapshot is stored yet; returns one row
-    per snapshot table with its row count.
+    Runs the refresh when none was completed since the feeds last changed;
+    returns one row per snapshot table with its row count.
     """
     store = _store(spark, sources)
-    if not all(store.exists(name) for name in refresh.GOLD_SNAPSHOT):
+    latest = store.latest()
+    if latest is None or latest["feeds_changed"] != feeds.last_change(spark, sources):
         refresh.full_refresh(spark, sources, store)
     return refresh.row_counts(refresh.load_gold(store))
 

@@ -1,9 +1,10 @@
 """Full refresh: rebuild every Bronze, Silver and Gold table in dependency order.
 
-Each table is replaced whole and read back from storage before the next layer
-uses it, so every layer starts from stored data (lineage is cut between
-layers, and a restarted run repeats only whole-table replacements). The run
-stops when a Silver table's rows differ from its Bronze table's rows.
+Each table is written whole and read back from storage before the next layer
+uses it, so every layer starts from stored data and lineage is cut between
+layers. The run stops when a Silver table's rows differ from its Bronze table's
+rows. Every run writes to a folder of its own, which is published when all
+tables are complete; until then reports keep the tables of the run before.
 """
 
 from __future__ import annotations
@@ -102,18 +103,20 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, sources: str, store: TableStore) -> DataFrame:
-    """Rebuild all fifteen tables from the feeds; return one row per table with its row count."""
-    bronze = land(spark, sources, store)
-    silver_tables = build_silver(bronze, store)
-    gold_tables = build_gold(silver_tables, store)
+    """Rebuild all fifteen tables from the feeds and publish them; return one row per table with its row count."""
+    changed, run = feeds.last_change(spark, sources), store.begin()
+    bronze = land(spark, sources, run)
+    silver_tables = build_silver(bronze, run)
+    gold_tables = build_gold(silver_tables, run)
     tables = {**bronze, **silver_tables, **gold_tables}
+    store.publish(run, changed)
     return row_counts({name: tables[name] for name in TABLES})
 
 
-
 GOLD_SNAPSHOT = ["gold_fact_sales", "gold_sales_vs_target", "gold_compliance_exceptions"]
 
 
 def load_gold(store: TableStore) -> dict[str, DataFrame]:
-    """The three tables reports run on, as stored by the same refresh."""
-    return {name: store.read(name) for name in GOLD_SNAPSHOT}
+    """The three tables reports run on, as stored by the refresh published last."""
+    run = store.published()
+    return {name: run.read(name) for name in GOLD_SNAPSHOT}

@@ -8,6 +8,7 @@ never inferred, and quoted empty cells stay empty text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.sources.schemas import FEEDS
 
@@ -56,6 +57,12 @@ def pricing_sheet(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root, "pricing_sheet")
 
 
+def last_change(spark: SparkSession, root: str) -> int:
+    """When any file of the four feeds was last modified, in microseconds since 1970."""
+    changed = F.unix_micros(F.max("_metadata.file_modification_time")).alias("at")
+    return max(read_feed(spark, root, feed).agg(changed).first()["at"] or 0 for feed in FEEDS)
+
+
 def land_raw(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
     """Read an export at ``path`` as text under a declared schema, with no cleaning."""
     reader = spark.read.schema(schema)

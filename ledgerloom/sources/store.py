@@ -10,8 +10,11 @@ lineage cuts and stored tables land in the same place.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom import __version__
 
@@ -74,6 +77,26 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def begin(self) -> "TableStore":
+        """A store for the tables of one run, which readers of this store don't see until it is published."""
+        return TableStore(self.spark, f"{self.root}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+
+    def publish(self, run: "TableStore", feeds_changed: int) -> None:
+        """Make a finished run the one that readers get; ``feeds_changed`` is when its feeds last changed."""
+        row = self.spark.range(1).select(F.lit(run.root.rsplit("/", 1)[1]).alias("run"), F.lit(feeds_changed).cast("long").alias("feeds_changed"))
+        row.coalesce(1).write.mode("append").parquet(self.path("published"))
+
+    def latest(self) -> Row | None:
+        """(run, feeds_changed) of the run published last."""
+        return self.read("published").orderBy(F.desc("run")).first() if self.exists("published") else None
+
+    def published(self) -> "TableStore":
+        """The tables of the run published last: all of one run, whatever was stored or stopped since."""
+        latest = self.latest()
+        if latest is None:
+            raise LookupError(f"no refresh was completed under {self.root}")
+        return TableStore(self.spark, self.path(latest["run"]))
+
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Full refresh of the Parquet table at ``path`` from ``df``; returns the stored table."""

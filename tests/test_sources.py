@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import queries
+from ledgerloom.plans import queries, refresh
 from ledgerloom.sources.feeds import land_raw, read_feed, write_csv_export
 from ledgerloom.sources.schemas import FEEDS
 from ledgerloom.sources.store import TableStore
@@ -25,10 +25,11 @@ def test_csv_export_lands_unchanged(spark, data_dir, feed, scale):
 def test_full_refresh_twice_gives_the_same_tables(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     first = {r["table_name"]: r["row_count"] for r in queries.full_refresh_run(spark, src).collect()}
-    store = TableStore.for_sources(spark, src)
+    store = TableStore.for_sources(spark, src).published()
     fact_before = store.read("gold_fact_sales").collect()
     second = {r["table_name"]: r["row_count"] for r in queries.full_refresh_run(spark, src).collect()}
     assert first == second and len(first) == 15
+    store = TableStore.for_sources(spark, src).published()
     after = store.read("gold_fact_sales")
     assert after.exceptAll(spark.createDataFrame(fact_before, after.schema)).count() == 0
     assert first["silver_sales_clean"] == first["bronze_sales_transactions"]
@@ -51,3 +52,33 @@ def test_reports_from_stored_layers_equal_reports_from_feeds(spark, data_dir):
     ):
         a, b = build(live), build(stored)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_published_snapshot_outlives_single_tables_and_stopped_refreshes(spark, data_dir, monkeypatch):
+    src = f"{data_dir}/sf0.001"
+    store = TableStore.for_sources(spark, src)
+    queries.full_refresh_run(spark, src)
+    published = store.published().root
+    files = {name: sorted(df.inputFiles()) for name, df in refresh.load_gold(store).items()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    queries.gold_fact_sales(spark, src)
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.quality, "compliance_exceptions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            queries.full_refresh_run(spark, src)
+    assert {r["table_name"] for r in queries.gold_snapshot_load(spark, src).collect()} == set(refresh.GOLD_SNAPSHOT)
+    assert store.published().root == published
+    assert {name: sorted(df.inputFiles()) for name, df in refresh.load_gold(store).items()} == files
+
+
+def test_changed_feeds_bring_a_new_snapshot(spark, data_dir, tmp_path):
+    src = str(tmp_path)
+    for feed in FEEDS:
+        read_feed(spark, f"{data_dir}/sf0.001", feed).write.parquet(f"{src}/{feed}.parquet")
+    before = {r["table_name"]: r["row_count"] for r in queries.gold_snapshot_load(spark, src).collect()}
+    read_feed(spark, src, "target_sheet").limit(1).write.mode("append").parquet(f"{src}/target_sheet.parquet")
+    after = {r["table_name"]: r["row_count"] for r in queries.gold_snapshot_load(spark, src).collect()}
+    assert after == before | {"gold_sales_vs_target": before["gold_sales_vs_target"] + 12}
