@@ -1,7 +1,9 @@
 """A training corpus from raw documents: quality filter, exact and near deduplication, packing.
 
 Each stage takes (spark, docs, sources) and returns a DataFrame; ``run`` stores
-every stage's result and hands it to the next.
+every stage's result and hands it to the next. The filtering stages decide for
+each row by itself: rows without a doc_id, or with one that other rows have too,
+are documents like any other.
 """
 
 from __future__ import annotations
@@ -9,31 +11,51 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import content_dedup, line_quality, ngram_join, queries
 from ledgerloom.llm.streams import cut, join_sized
 from ledgerloom.sources.store import checkpoint_root
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``."""
-    return join_sized(docs, cut(kept.select("doc_id").distinct()), "doc_id", "left_semi")
+_ROW = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row, stored so that every later read sees the same keys.
+
+    Keys ascend with doc_id, nulls last: where a choice falls on the smallest key,
+    it falls on the smallest doc_id.
+    """
+    spark = docs.sparkSession
+    path = f"{checkpoint_root(spark)}/corpus/keyed-{uuid.uuid4().hex}"
+    # The second sort column spreads rows that share a doc_id over several ranges.
+    rows = docs.withColumn(_ROW, F.monotonically_increasing_id()).orderBy(F.col("doc_id").cast("long").asc_nulls_last(), _ROW)
+    rows.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in ``kept``, without the key."""
+    return join_sized(keyed, cut(kept.select(_ROW)), _ROW, "left_semi").drop(_ROW)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
     """Drop what the line classifier, learned from all labels, rejects."""
     model = line_quality.learn(docs, spark.read.parquet(f"{sources}/labels.parquet"))
-    return _only(docs, line_quality.quality_scores(docs, model).where(f"score >= {queries.PREDICTED_GOOD}"))
+    return docs.where(line_quality.quality(model, F.col("text")) >= queries.PREDICTED_GOOD)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
     """Keep one document of each group equal but for white space."""
-    return _only(docs, content_dedup.equal_texts(docs).where("kept"))
+    keyed = _keyed(docs)
+    return _only(keyed, content_dedup.equal_texts(keyed, _ROW).where("kept"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _only(docs, ngram_join.similar_documents(docs).where("kept"))
+    keyed = _keyed(docs)
+    return _only(keyed, ngram_join.similar_documents(keyed, _ROW).where("kept"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:

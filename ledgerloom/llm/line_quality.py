@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_DOCUMENTS = 2_000
@@ -134,3 +134,14 @@ def quality_scores(docs: DataFrame, model: LineModel, id_col: str = "doc_id", te
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return rows.mapInArrow(scored, "id long, score double").withColumnRenamed("id", id_col)
+
+
+def quality(model: LineModel, text: Column) -> Column:
+    """The score of each row's text, as ``quality_scores`` gives it."""
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        values = [score(model, texts.slice(k, 256).to_pylist()) for k in range(0, len(texts), 256)]
+        return pa.array(np.concatenate([*values, np.zeros(0)]), pa.float64())
+
+    return scored(F.coalesce(text, F.lit("")))
