@@ -77,7 +77,8 @@ def _sketch(batches):
             bands = (bands ^ minimum[:, r::ROWS]) * np.uint64(0xC2B2AE3D27D4EB4F)
             bands ^= bands >> np.uint64(31)
         rank = np.cumsum(full) - 1
-        codes = (minimum >> np.uint64(56)).astype(np.uint8)
+        # The low byte: a minimum over many shingles is close to zero, so its high bytes agree between any long texts.
+        codes = minimum.astype(np.uint8)
         rows = zip(full, rank, offsets[:-1], offsets[1:], strict=True)
         copy, code, band = [], [], []
         for has, k, lo, hi in rows:

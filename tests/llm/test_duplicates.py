@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from ledgerloom.llm import ngram_join
 from ledgerloom.llm.content_dedup import equal_texts
 from ledgerloom.llm.near import candidate_links, count_links
 from ledgerloom.llm.ngram_join import fewest_matches, similar_documents
@@ -45,6 +47,17 @@ def test_pruning_keeps_pairs_at_the_threshold():
     assert fewest_matches(16) <= fewest_matches(96)
 
 
+def test_pruning_drops_unrelated_long_texts():
+    rng = np.random.default_rng(6)
+    words = rng.integers(-(2**63), 2**63, (60, 1000))
+    words[1] = words[0]
+    words[1, 500] += 1
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), pa.array(list(words))], ["id", "words"])
+    codes = next(ngram_join._sketch([batch])).column("code").to_pylist()
+    codes = np.frombuffer(b"".join(codes), "u1").reshape(60, -1)
+    assert [ngram_join.likely_similar(codes[k : k + 1], codes).nonzero()[0].tolist() for k in range(60)] == [[0, 1], [0, 1], *([k] for k in range(2, 60))]
+
+
 def test_large_buckets_and_clusters_are_compared_block_by_block(spark):
     near = lambda a, b: np.abs(a.astype(int) - b.astype(int)).max(1) <= 1
     rows = [(7, k, bytes([k])) for k in range(60)]
