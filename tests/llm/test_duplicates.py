@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from ledgerloom.llm import ngram_join
+from ledgerloom.llm import content_dedup, ngram_join
 from ledgerloom.llm.content_dedup import equal_texts
 from ledgerloom.llm.near import candidate_links, count_links
 from ledgerloom.llm.ngram_join import fewest_matches, similar_documents
@@ -88,6 +88,32 @@ def test_equal_texts(documents):
     assert equal_texts(documents([])).count() == 0
 
 
+def test_neighbours_decide_groups_inside_a_range():
+    texts = ["a", "a", "b", "b", "b", "c", "d", "d"]
+    columns = {"norm": texts, "id": list(range(8)), "hash": [ord(t) for t in texts], "sha": [f"unlike {k}" for k in range(8)], "points": [1] * 8}
+    for size in (1, 3, 8):
+        got = pa.Table.from_batches(content_dedup._runs(pa.table(columns).to_batches(max_chunksize=size))).to_pydict()
+        assert got["head"] == [0, 0, 2, 2, 2, 5, 6, 6] and got["size"] == [2, 2, 3, 3, 3, 1, 2, 2]
+        assert got["open"] == [True, True, False, False, False, False, True, True]
+
+
+def test_equal_texts_across_ranges(spark, documents):
+    rows = [(k, f"text {k % 7 if k % 3 else 0}" + " " * (k % 5 == 4)) for k in range(600)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = equal_texts(documents(rows)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = {}
+    for k, text in rows:
+        groups.setdefault(text.strip(), []).append((-len(text), k))
+    texts = dict(rows)
+    assert len(got) == len(rows)
+    for r in got:
+        group = groups[texts[r["doc_id"]].strip()]
+        assert (r["keep_id"], r["group_size"], r["kept"]) == (min(group)[1], len(group), r["doc_id"] == min(group)[1])
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 32))
