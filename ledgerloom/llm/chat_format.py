@@ -81,23 +81,27 @@ def locate(template: Template, turns: Sequence[Turn], context: Sequence[Turn] =
     return before[len(base) :], spans
 
 
-def format_conversations(turns: DataFrame, template: Template = instruction_template, conv_col: str = "conv_id") -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = instruction_template, conv_col: str = "conv_id", independent: bool = False) -> DataFrame:
     """(conv_id, formatted, spans) per conversation of ``turns`` (conv_id, turn, role, text).
 
     Turns are ordered by turn, then role, then text; repeated rows are repeated
     turns, null roles and texts are empty, null turns come first, and rows
-    without a conversation id form one conversation. A long conversation is rendered in windows of
-    turn numbers, later ones after a stand-in exchange, so neither time nor a
-    task's memory grows with the square of its length. A template that rewrites
-    history stops the job.
+    without a conversation id form one conversation. Every turn is rendered after
+    all turns before it, which takes time that grows with the square of a
+    conversation's length. A template that rewrites history stops the job.
+
+    ``independent`` declares that the template writes a turn the same whatever
+    came before it. A long conversation is then rendered in windows of turn
+    numbers, later ones after a stand-in exchange, in time that grows with its length.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for conv, window, texts in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                for k in range(0, len(texts), TURNS_PER_WINDOW):
-                    part = [(t["role"], t["text"]) for t in texts[k : k + TURNS_PER_WINDOW]]
+                step = TURNS_PER_WINDOW if independent else len(texts)
+                for k in range(0, len(texts), step):
+                    part = [(t["role"], t["text"]) for t in texts[k : k + step]]
                     text, spans = locate(template, part, _CONTEXT if k or window > 0 else ())
                     rows.append({"id": conv, "window": window, "part": k, "text": text, "spans": [vars(s) for s in spans]})
             yield from pa.Table.from_pylist(rows, target).to_batches()
@@ -105,8 +109,9 @@ def format_conversations(turns: DataFrame, template: Template = instruction_temp
     span = pa.struct([("role", pa.string()), *((c, pa.int64()) for c in ("start", "end", "text_start", "text_end"))])
     target = pa.schema([("id", pa.int64()), ("window", pa.int64()), ("part", pa.int64()), ("text", pa.string()), ("spans", pa.list_(span))])
     kind = "array<struct<role:string,start:long,end:long,text_start:long,text_end:long>>"
+    window = F.coalesce(F.floor(F.col("turn") / TURNS_PER_WINDOW), F.lit(-1)) if independent else F.lit(0).cast("long")
     rows = turns.select(
-        F.col(conv_col).cast("long").alias("id"), F.coalesce(F.floor(F.col("turn") / TURNS_PER_WINDOW), F.lit(-1)).alias("window"),
+        F.col(conv_col).cast("long").alias("id"), window.alias("window"),
         F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
     windows = rows.groupBy("id", "window").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     rendered = windows.mapInArrow(render, f"id long, window long, part long, text string, spans {kind}")

@@ -88,7 +88,7 @@ def near_duplicate_documents(spark: SparkSession, sources: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format every conversation, then digest its turns and loss-bearing text as read back from the output."""
-    return chat_format.digests(chat_format.format_conversations(turns))
+    return chat_format.digests(chat_format.format_conversations(turns, independent=True))
 
 
 def encoded_documents(spark: SparkSession, sources: str) -> DataFrame:

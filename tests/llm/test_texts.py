@@ -126,6 +126,21 @@ def test_conversations(spark):
     assert {r["conv_id"]: r["n_turns"] for r in chat_format.digests(chat_format.format_conversations(turns)).collect()} == {1: 100, 2: 3, None: 1}
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns, more than one window of them.
+    said = [(("user", "assistant")[k % 2], f"words {k}") for k in range(80)]
+    turns = spark.createDataFrame([(1, k, *t) for k, t in enumerate(said)], "conv_id long, turn long, role string, text string")
+    numbered = lambda turns: "".join(f"{k}. {role}: {text}\n" for k, (role, text) in enumerate(turns))
+    got = chat_format.format_conversations(turns, numbered).first()
+    assert got["formatted"] == numbered(said)
+    assert [got["formatted"][s["text_start"] : s["text_end"]] for s in got["spans"]] == [text for _, text in said]
+    forgetful = lambda turns: "".join(text for _, text in turns[-50:])
+    with pytest.raises(Exception, match="changed earlier output"):
+        chat_format.format_conversations(turns, forgetful).collect()
+    plain, windows = (chat_format.format_conversations(turns, independent=k).first() for k in (False, True))
+    assert plain == windows
+
+
 def test_rewritten_history_is_detected():
     numbered = lambda turns: f"{len(turns)} turns:" + "".join(text for _, text in turns)
     with pytest.raises(chat_format.RewrittenHistory):
