@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, chat_format, content_dedup, length_histogram, line_quality, ngram_join, packing, sharding, vector_dedup, warc_store
+from ledgerloom.llm import (
+    bitplane_clusters, byte_bpe, chat_format, content_dedup, filter_audit, length_histogram, line_quality, ngram_join, packing, pattern_packing, sharding,
+    vector_dedup, warc_store,
+)
 from ledgerloom.llm.streams import cut
 from ledgerloom.sources.store import checkpoint_root
 
@@ -98,3 +101,23 @@ def encoded_documents(spark: SparkSession, sources: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(pairs.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, sources: str) -> DataFrame:
+    """Embeddings in 16 clusters of whole-number vectors, with exact distances."""
+    return bitplane_clusters.cluster_vectors(_table(spark, sources, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, sources: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    rows = filter_audit.document_failures(_table(spark, sources, "documents"), _table(spark, sources, "labels"))
+    filters = dict(zip("ABCDE", ["short", "repetitive", "capitals", "marked", "repeated"], strict=True))
+    return filter_audit.filter_interactions(rows, filters, ["good", "toxic"])
+
+
+def pattern_packed_documents(spark: SparkSession, sources: str) -> DataFrame:
+    """Pack all documents whole into few sequences of at most 2,048 tokens; only longer documents are cut."""
+    size = packing.Limits.tokens
+    pieces = packing.token_pieces(_table(spark, sources, "documents"), _tokenizer("word_bpe_49k.json"), end_id=0, size=size)
+    packed = pattern_packing.pack_patterns(pieces, size)
+    return packed.select("doc_id", (F.col("start") / size).cast("int").alias("piece"), "start", "length", "ids_crc32", "sequence_id", "offset")
