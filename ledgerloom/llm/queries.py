@@ -67,9 +67,9 @@ def shuffled_documents(spark: SparkSession, sources: str) -> DataFrame:
     path = _new_folder(spark, "shards")
     sharding.write_shards(sharding.shuffled_shards(_table(spark, sources, "documents")), path)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(path).select(
+    return sharding.read_shards(spark, path).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_documents(spark: SparkSession, sources: str) -> DataFrame:

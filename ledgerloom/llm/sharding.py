@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.streams import cut
@@ -49,3 +49,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 1, id_col: st
 def write_shards(shuffled: DataFrame, path: str) -> None:
     """Write one folder of Parquet files per shard, rows of a file in slot order."""
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The shards written to ``path`` with documents' default column names; none were written for an empty corpus."""
+    return spark.read.schema("doc_id long, text string, slot long, shard int").parquet(path)
