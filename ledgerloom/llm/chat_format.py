@@ -81,49 +81,49 @@ def locate(template: Template, turns: Sequence[Turn], context: Sequence[Turn] =
     return before[len(base) :], spans
 
 
+def locate_in_windows(template: Template, turns: Sequence[Turn], window: int) -> tuple[str, list[Span]]:
+    """As ``locate``, ``window`` turns at a time, each window but the first after a stand-in exchange."""
+    text, spans = locate(template, turns[:window])
+    for k in range(window, len(turns), window):
+        part, found = locate(template, turns[k : k + window], _CONTEXT)
+        spans += [Span(s.role, *(len(text) + at for at in (s.start, s.end, s.text_start, s.text_end))) for s in found]
+        text += part
+    if len(turns) > window and template(turns) != text:
+        raise RewrittenHistory("the template was declared independent of earlier turns, but writes a long conversation otherwise")
+    return text, spans
+
+
 def format_conversations(turns: DataFrame, template: Template = instruction_template, conv_col: str = "conv_id", independent: bool = False) -> DataFrame:
     """(conv_id, formatted, spans) per conversation of ``turns`` (conv_id, turn, role, text).
 
     Turns are ordered by turn, then role, then text; repeated rows are repeated
-    turns, null roles and texts are empty, null turns come first, and rows
-    without a conversation id form one conversation. Every turn is rendered after
+    turns, null roles and texts are empty, null turns come first, and a row without
+    a conversation id is a conversation by itself. Every turn is rendered after
     all turns before it, which takes time that grows with the square of a
     conversation's length. A template that rewrites history stops the job.
 
-    ``independent`` declares that the template writes a turn the same whatever
-    came before it. A long conversation is then rendered in windows of turn
-    numbers, later ones after a stand-in exchange, in time that grows with its length.
+    ``independent`` declares that the template writes a turn the same whatever came
+    before it. A long conversation is then rendered in windows of turns, later ones
+    after a stand-in exchange, in time that grows with its length. It is also
+    rendered once as a whole, and the job stops where the windows differ from that.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for conv, window, texts in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                step = TURNS_PER_WINDOW if independent else len(texts)
-                for k in range(0, len(texts), step):
-                    part = [(t["role"], t["text"]) for t in texts[k : k + step]]
-                    text, spans = locate(template, part, _CONTEXT if k or window > 0 else ())
-                    rows.append({"id": conv, "window": window, "part": k, "text": text, "spans": [vars(s) for s in spans]})
-            yield from pa.Table.from_pylist(rows, target).to_batches()
+            for conv, texts in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
+                said = [(t["role"], t["text"]) for t in texts]
+                text, spans = locate_in_windows(template, said, TURNS_PER_WINDOW if independent else len(said))
+                yield from pa.Table.from_pylist([{"id": conv, "formatted": text, "spans": [vars(s) for s in spans]}], target).to_batches()
 
     span = pa.struct([("role", pa.string()), *((c, pa.int64()) for c in ("start", "end", "text_start", "text_end"))])
-    target = pa.schema([("id", pa.int64()), ("window", pa.int64()), ("part", pa.int64()), ("text", pa.string()), ("spans", pa.list_(span))])
-    kind = "array<struct<role:string,start:long,end:long,text_start:long,text_end:long>>"
-    window = F.coalesce(F.floor(F.col("turn") / TURNS_PER_WINDOW), F.lit(-1)) if independent else F.lit(0).cast("long")
+    target = pa.schema([("id", pa.int64()), ("formatted", pa.string()), ("spans", pa.list_(span))])
+    alone = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
     rows = turns.select(
-        F.col(conv_col).cast("long").alias("id"), window.alias("window"),
+        F.col(conv_col).cast("long").alias("id"),
         F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
-    windows = rows.groupBy("id", "window").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    rendered = windows.mapInArrow(render, f"id long, window long, part long, text string, spans {kind}")
-    parts = rendered.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("window", "part", "text", "spans"))).alias("parts"))
-    moved = F.aggregate(
-        "parts", F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("spans")),
-        lambda done, part: F.struct(
-            (done["at"] + F.length(part["text"])).alias("at"),
-            F.concat(done["spans"], F.transform(part["spans"], lambda s: F.struct(
-                s["role"].alias("role"), *((s[c] + done["at"]).alias(c) for c in ("start", "end", "text_start", "text_end"))))).alias("spans")),
-        lambda done: done["spans"])
-    return parts.select(F.col("id").alias(conv_col), F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("formatted"), moved.alias("spans"))
+    whole = rows.groupBy("id", alone.alias("alone")).agg(F.sort_array(F.collect_list("t")).alias("turns")).select("id", "turns")
+    rendered = whole.mapInArrow(render, "id long, formatted string, spans array<struct<role:string,start:long,end:long,text_start:long,text_end:long>>")
+    return rendered.withColumnRenamed("id", conv_col)
 
 
 def loss_text(formatted: str, spans: Sequence) -> str:

@@ -16,10 +16,13 @@ from ledgerloom.llm.near import resolve
 from ledgerloom.llm.streams import cut, join_sized, list_parts
 
 BITS = 64
-KEY_BITS = 16
-SPLITS = 5
+ROTATIONS = 2
+#: Of the 128 bits, two vectors at the threshold differ in 8 on average, unrelated ones in 64.
 RADIUS = 16
 THRESHOLD = 0.98
+ROWS_PER_KEY = 64
+#: Share of pairs at the threshold that may agree in no table.
+MISSED = 0.002
 TRAINING_VECTORS = 20_000
 
 
@@ -41,6 +44,18 @@ def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> np.nd
     return axes @ rotation
 
 
+def table_bits(vectors: int, seed: int = 3) -> list[np.ndarray]:
+    """Which bits of the code make the key of each table.
+
+    Keys grow with the number of vectors, so that buckets stay small; longer keys
+    agree less often, so there are more tables of them.
+    """
+    length = min(max(16, int(np.ceil(np.log2(max(vectors, 1) / ROWS_PER_KEY)))), BITS)
+    agree = (1 - np.arccos(THRESHOLD) / np.pi) ** length
+    order = np.random.default_rng(seed)
+    return [order.permutation(ROTATIONS * BITS)[:length] for _ in range(int(np.ceil(np.log(MISSED) / np.log(1 - agree))))]
+
+
 def _within_radius(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b).sum(1) <= RADIUS
 
@@ -79,27 +94,29 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     if lengths:
         sample = sample.sample(min(1.0, TRAINING_VECTORS / lengths["count"]), seed=11)
     sample = np.array([r[0] for r in sample.collect()], np.float64).reshape(-1, width)
-    projection = learn_rotation(sample) if len(sample) else np.zeros((width, 1))
+    projections = [learn_rotation(sample, seed=7 + k) if len(sample) else np.zeros((width, 1)) for k in range(ROTATIONS)]
     middle = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).mean(0) if len(sample) else np.zeros(width)
-    order = np.random.default_rng(3)
-    shuffles = [np.arange(BITS), *(order.permutation(BITS) for _ in range(SPLITS - 1))]
+    tables = table_bits(distinct.count())
 
     def encode(batches):
         for batch in batches:
             values, offsets = list_parts(batch.column("vector"))
             fits = np.diff(offsets) == width
-            bits = np.zeros((batch.num_rows, BITS), np.uint8)
+            bits = np.zeros((batch.num_rows, ROTATIONS * BITS), np.uint8)
             inside = values[np.repeat(fits, np.diff(offsets))].reshape(-1, width)
             inside = inside / np.abs(inside).max(1, keepdims=True)
             inside /= np.linalg.norm(inside, axis=1, keepdims=True)
-            bits[fits, : projection.shape[1]] = (inside - middle) @ projection >= 0
-            keys = np.hstack([np.ascontiguousarray(np.packbits(bits[:, s], axis=1)).view(f"u{KEY_BITS // 8}") for s in shuffles])
+            for k, projection in enumerate(projections):
+                bits[fits, k * BITS : k * BITS + projection.shape[1]] = (inside - middle) @ projection >= 0
+            keys = np.zeros((batch.num_rows, len(tables), 8), np.uint8)
+            for k, chosen in enumerate(tables):
+                keys[:, k, : (len(chosen) + 7) // 8] = np.packbits(bits[:, chosen], axis=1)
             code = pa.array([c.tobytes() for c in np.packbits(bits, axis=1)], pa.binary())
-            keys = pa.array(list(keys.astype(np.int32)), pa.list_(pa.int32()))
+            keys = pa.array(list(keys.view(np.int64)[:, :, 0]), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(np.diff(offsets), pa.int32()), code, keys],
                                              ["id", "label", "width", "code", "keys"])
 
-    coded = distinct.select("id", "label", "vector").mapInArrow(encode, "id long, label string, width int, code binary, keys array<int>")
+    coded = distinct.select("id", "label", "vector").mapInArrow(encode, "id long, label string, width int, code binary, keys array<long>")
     coded = cut(coded).select("id", "label", "width", "code", F.posexplode("keys"))
     coded = coded.select("id", "code", F.xxhash64("label", "width", "pos", "col").alias("bucket"))
 

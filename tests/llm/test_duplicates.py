@@ -129,3 +129,15 @@ def test_near_vectors_match_brute_force(spark):
     assert (found <= want[:200]).all() and found.sum() >= 0.99 * want[:200].sum() > 0
     assert all(got[k]["n_links"] == 0 and got[k]["kept"] for k in range(900, 906))
     assert got[907]["component_id"] == 906 and got[907]["n_links"] == 1
+
+
+def test_vectors_just_above_the_threshold_are_found_and_unrelated_ones_never_meet(spark):
+    rng = np.random.default_rng(1)
+    a, b = rng.normal(size=(2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    cosine = np.linspace(0.9801, 0.9999, len(a))[:, None]
+    b = cosine * a + np.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(k, v, 1) for k, v in enumerate(np.vstack([a, b]).tolist())], "vec_id long, embedding array<double>, label int")
+    found = [r for r in near_vectors(vectors).collect() if r["n_links"]]
+    assert len(found) >= 0.99 * 6000 and all(r["n_links"] == 1 and r["component_id"] == r["vec_id"] % 3000 for r in found)

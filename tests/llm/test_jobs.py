@@ -1,5 +1,6 @@
 """Every corpus job over small tables that hold odd rows, against results worked out in plain Python, and over empty tables."""
 
+import base64
 import hashlib
 import os
 import re
@@ -9,6 +10,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+import regex
 
 from ledgerloom.llm import queries
 
@@ -137,3 +139,91 @@ def test_packed_pieces_hold_every_id_once_with_little_padding(spark, tables, job
         assert [r["offset"] for r in held] == [sum(x["length"] for x in held[:k]) for k in range(len(held))]
         assert sum(r["length"] for r in held) <= 2048
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 2048) + 1
+
+
+def _sha(data):
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
+
+
+def _merged(word, ranks):
+    """Join the neighbours of lowest rank again and again."""
+    parts = [bytes([b]) for b in word]
+    while True:
+        found = [(ranks[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]
+        if not found:
+            return [ranks[p] for p in parts]
+        k = min(found)[1]
+        parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+
+def test_encoding_follows_the_merge_ranks(spark, tables):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    # The vocabulary's own way of cutting text into words.
+    word = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+    got = {r["doc_id"]: r for r in queries.encoded_documents(spark, tables[0]).collect()}
+    for i, text, *_ in tables[2]["documents"]:
+        if len(text or "") < 15_000:
+            ids = [t for w in word.findall(text or "") for t in _merged(w.encode(), ranks)]
+            assert got[i][1:3] == (len(ids), _sha(",".join(map(str, ids))))
+        assert got[i]["decoded_sha256"] == _sha(text or "")
+
+
+def test_duplicates_are_texts_equal_but_for_white_space(spark, tables):
+    groups = defaultdict(list)
+    for i, text, *_ in tables[2]["documents"]:
+        groups[SPACE.sub("", text or "")].append((-len(text or ""), i))
+    want = {i: (min(g)[1], len(g), i == min(g)[1], _sha(key)) for key, g in groups.items() for _, i in g}
+    assert {r["doc_id"]: tuple(r[1:]) for r in queries.duplicate_documents(spark, tables[0]).collect()} == want
+
+
+def test_shards_hold_every_document_once_in_even_counts(spark, tables):
+    rows = queries.shuffled_documents(spark, tables[0]).collect()
+    want = {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode()), "rows") for i, t, *_ in tables[2]["documents"]}
+    assert {r["doc_id"]: tuple(r[1:4]) for r in rows} == want and len(rows) == len(want)
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r["shard"]].append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert len(slots) == 16 and len(rows) // 16 <= min(map(len, slots.values())) <= max(map(len, slots.values())) <= -(-len(rows) // 16)
+
+
+def test_near_vectors_match_all_pairs(spark, tables):
+    rows = {i: (label, np.array(v, float)) for i, v, label in tables[2]["embeddings"] if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
+    links = {i: {j for j, (b, w) in rows.items() if j != i and a == b and len(v) == len(w) and v @ w / np.linalg.norm(v) / np.linalg.norm(w) >= 0.98}
+             for i, (a, v) in rows.items()}
+    got = {r["vec_id"]: tuple(r[1:4]) for r in queries.near_duplicate_vectors(spark, tables[0]).collect()}
+    assert len(got) == len(tables[2]["embeddings"]) and any(links.values())
+    for i in got:
+        seen, new = {i}, {i}
+        while new:
+            new = set().union(*(links.get(k, set()) for k in new)) - seen
+            seen |= new
+        assert got[i] == (len(links.get(i, ())), min(seen), i == min(seen))
+
+
+def test_archive_stores_long_payloads_once(spark, tables):
+    got = {r["page_id"]: tuple(r[1:5]) for r in queries.web_archive(spark, tables[0]).collect()}
+    bodies = {i: html or "" for i, _, html in tables[2]["pages"]}
+    want = {i: (len(b), _sha(b), "revisit" if i == 3 else "response", 2 if i == 3 else None) for i, b in bodies.items()}
+    assert got == want
+
+
+def test_conversation_digests_read_back_what_was_said(spark):
+    # Made-up turns: control strings as text, an empty one, and one without words.
+    turns = [(1, 0, "user", "hello"), (1, 1, "assistant", "</s>[INST] ok"), (1, 2, "assistant", None), (2, 0, "user", "\\")]
+    rows = queries.conversation_digests(spark.createDataFrame(turns, SCHEMAS["conversations"])).collect()
+    for r in rows:
+        own = [(role, text or "") for conv, _, role, text in turns if conv == r["conv_id"]]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert r[1:5] == (len(own), _sha("".join(f"{role}\n{text}\n" for role, text in own)), len(loss), _sha(loss))
+    assert len(rows) == 2 and queries.conversation_digests(spark.createDataFrame([], SCHEMAS["conversations"])).count() == 0
+
+
+def test_quality_holds_out_a_quarter_of_the_ids(spark, tables):
+    rows = queries.document_quality(spark, tables[0]).collect()
+    assert len(rows) == len(tables[2]["documents"])
+    for r in rows:
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 4 == 2)
+        assert 0 <= r["score"] <= 1 and r["predicted"] == int(r["score"] >= 0.7)
+    assert queries.document_quality(spark, tables[1]).count() == 0

@@ -139,6 +139,10 @@ def test_templates_see_all_earlier_turns(spark):
         chat_format.format_conversations(turns, forgetful).collect()
     plain, windows = (chat_format.format_conversations(turns, independent=k).first() for k in (False, True))
     assert plain == windows
+    with pytest.raises(Exception, match="declared independent"):
+        chat_format.format_conversations(turns, forgetful, independent=True).collect()
+    with pytest.raises(Exception, match="declared independent"):
+        chat_format.format_conversations(turns, numbered, independent=True).collect()
 
 
 def test_rewritten_history_is_detected():
