@@ -60,3 +60,12 @@ def mixed_date(c: ColumnOrName) -> Column:
         )
         .when(raw.rlike(SHAPE_SLASHED), slashed_date(raw))
     )
+
+
+def utc_date(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, independent of the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
+def utc_day(ts: str) -> Column:
+    return F.date_format(utc_date(ts), "yyyy-MM-dd")

@@ -20,6 +20,8 @@ FACT_COLUMNS = [
     "discount_pct", "net_amount", "payment_mode", "sales_rep", "status",
 ]
 
+MASTER_COLUMNS = ["customer_name", "city", "state", "risk_rating"]
+
 _CKEY = "__customer_key"
 
 
@@ -27,6 +29,17 @@ def customer_key(c: str = "customer_id") -> Column:
     return F.upper(F.col(c))
 
 
+def sale_columns() -> list[Column]:
+    """The fact's columns that come from the sale itself, read from a cleaned sales row."""
+    renamed = {
+        "region_clean": "region", "branch_clean": "branch", "product_category_clean": "product_category", "qty_clean": "qty",
+        "unit_price_clean": "unit_price", "total_amount_clean": "total_amount", "discount_pct_clean": "discount_pct",
+        "net_amount_clean": "net_amount", "payment_mode_clean": "payment_mode", "status_clean": "status",
+    }
+    plain = ["transaction_id", "txn_date", "customer_id", "product_name", "sales_rep"]
+    return [F.col(c) for c in plain] + [F.col(c).alias(name) for c, name in renamed.items()]
+
+
 def hot_customers(
     bronze_sales: DataFrame,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
@@ -51,27 +64,8 @@ def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame, hot: DataFr
     whether the customer side is broadcast or shuffled is left to adaptive
     execution, which measures it at run time.
     """
-    sales = valid_rows(silver_sales).select(
-        "transaction_id",
-        "txn_date",
-        "customer_id",
-        F.col("region_clean").alias("region"),
-        F.col("branch_clean").alias("branch"),
-        F.col("product_category_clean").alias("product_category"),
-        "product_name",
-        F.col("qty_clean").alias("qty"),
-        F.col("unit_price_clean").alias("unit_price"),
-        F.col("total_amount_clean").alias("total_amount"),
-        F.col("discount_pct_clean").alias("discount_pct"),
-        F.col("net_amount_clean").alias("net_amount"),
-        F.col("payment_mode_clean").alias("payment_mode"),
-        "sales_rep",
-        F.col("status_clean").alias("status"),
-        customer_key().alias(_CKEY),
-    )
-    customers = valid_rows(silver_customers).select(
-        customer_key().alias(_CKEY), "customer_name", "city", "state", "risk_rating"
-    )
+    sales = valid_rows(silver_sales).select(*sale_columns(), customer_key().alias(_CKEY))
+    customers = valid_rows(silver_customers).select(customer_key().alias(_CKEY), *MASTER_COLUMNS)
     return salted_join(sales, customers, _CKEY, "left", salt_by="transaction_id", hot=hot).select(*FACT_COLUMNS)
 
 

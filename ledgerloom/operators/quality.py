@@ -6,6 +6,8 @@ Business validity (``record_status``) and tax-ID compliance (``is_valid_pan`` /
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,6 @@ def quarantine(silver: DataFrame) -> DataFrame:
 
 
 
-
 def valid_rows(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("record_status") == P.VALID)
 
@@ -56,9 +57,10 @@ def has_exception() -> Column:
     return (F.col("is_valid_pan") == 0) | (F.col("is_valid_gst") == 0)
 
 
-def exceptions(silver: DataFrame, source_type: str, record_id: str, keep_seq: bool = False) -> DataFrame:
-    """Rows failing the PAN or GST check, VALID or not, with one reason each."""
+def exceptions(silver: DataFrame, source_type: str, record_id: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows failing the PAN or GST check, VALID or not, with one reason each and the columns ``keep``."""
     cols = [
+        *keep,
         F.lit(source_type).alias("source_type"),
         F.col(record_id).alias("record_id"),
         F.col("customer_id"),
@@ -68,13 +70,10 @@ def exceptions(silver: DataFrame, source_type: str, record_id: str, keep_seq: bo
             "exception_reason"
         ),
     ]
-    if keep_seq:
-        cols = [F.col("ingest_seq")] + cols
     return silver.where(has_exception()).select(*cols)
 
 
 
-
 def compliance_exceptions(silver_sales: DataFrame, silver_customers: DataFrame, valid_only: bool = False) -> DataFrame:
     """Bag union of sales and customer exceptions; repeated rows are kept."""
     if valid_only:

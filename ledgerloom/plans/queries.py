@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
+from ledgerloom.functions.dates import utc_day
 from ledgerloom.operators import audit, calendar, cleanse, history, investigate, measures, profile, quality, reports
 from ledgerloom.plans import refresh, silver
 from ledgerloom.plans.layers import Layers
@@ -22,7 +23,6 @@ from ledgerloom.plans.silver import SILVER_CUSTOMER_COLUMNS, SILVER_SALES_COLUMN
 from ledgerloom.sources import feeds
 from ledgerloom.sources.schemas import CUSTOMER_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS
 from ledgerloom.sources.store import TableStore
-from ledgerloom.streaming.incremental import utc_day
 
 _LOG = logging.getLogger(__name__)
 
@@ -609,6 +609,16 @@ def incremental_customer_merge(
     return stored.select(*CUSTOMERS_OUT)
 
 
+def incremental_gold_refresh(spark: SparkSession, sources: str, max_days: int | None = None) -> DataFrame:
+    """Load what has landed since the last run into the stored fact and exception list; one row per load day with the state after it."""
+    from ledgerloom.sources.store import work_area
+    from ledgerloom.streaming.gold_history import GoldHistory
+
+    layers, history = Layers(spark, sources), GoldHistory(spark, work_area(spark, sources) + "/incremental/gold")
+    history.load(layers.bronze_sales, layers.bronze_customers, max_days)
+    return history.states()
+
+
 # ---------------------------------------------------------------- Streams
 
 

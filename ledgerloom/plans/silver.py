@@ -28,8 +28,8 @@ SILVER_CUSTOMER_COLUMNS = [
 ]
 
 
-def clean_sales(bronze_sales: DataFrame) -> DataFrame:
-    """Per-row cleaning and tax-ID flags of Bronze sales rows (everything but duplicate ranking)."""
+def clean_sales(bronze_sales: DataFrame, *keep: str) -> DataFrame:
+    """Per-row cleaning and tax-ID flags of Bronze sales rows (everything but duplicate ranking), and the columns ``keep``."""
     return bronze_sales.select(
         "ingest_seq",
         "loaded_at",
@@ -44,6 +44,7 @@ def clean_sales(bronze_sales: DataFrame) -> DataFrame:
         blank_to_null("PAN").alias("pan_raw"),
         pan_flag("PAN").alias("is_valid_pan"),
         gst_flag("GST_No").alias("is_valid_gst"),
+        *keep,
     )
 
 
@@ -76,8 +77,8 @@ def silver_sales(
     return classify_sales(clean_sales(bronze_sales), block_width, sample_fraction)
 
 
-def clean_customers(bronze_customers: DataFrame) -> DataFrame:
-    """Per-row cleaning and format flags of Bronze customer rows (everything but duplicate ranking)."""
+def clean_customers(bronze_customers: DataFrame, *keep: str) -> DataFrame:
+    """Per-row cleaning and format flags of Bronze customer rows (everything but duplicate ranking), and the columns ``keep``."""
     fields = cleanse.customer_field_columns()
     return bronze_customers.select(
         "ingest_seq",
@@ -90,6 +91,7 @@ def clean_customers(bronze_customers: DataFrame) -> DataFrame:
         *[c.alias(n) for n, c in cleanse.onboarding_date_columns().items()],
         pan_flag("PAN").alias("is_valid_pan"),
         gst_flag("GST_No").alias("is_valid_gst"),
+        *keep,
     ).withColumns(
         {
             "is_valid_phone": length_flag("phone_clean", PHONE_DIGITS),

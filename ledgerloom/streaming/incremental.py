@@ -13,16 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import utc_day
 from ledgerloom.plans import silver
 from ledgerloom.streaming.merge import BATCH, MergeTarget, merge_batch
 
 
-def utc_day(ts: str) -> Column:
-    """The UTC calendar day of a timestamp, independent of the session time zone."""
-    days = F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int")
-    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM-dd")
-
-
 def sales_target(spark: SparkSession, root: str) -> MergeTarget:
     return MergeTarget(spark, root, key=lambda: F.upper("transaction_id"), classify=silver.classify_sales)
 

@@ -76,7 +76,7 @@ def land_stream(stream: DataFrame, root: str, trigger: dict = CATCH_UP) -> str:
 def exceptions_stream(stream: DataFrame, root: str, trigger: dict = CATCH_UP) -> str:
     """Append a row per arriving sale whose PAN or GST number is malformed."""
     out = f"{root}/exceptions"
-    rows = exceptions(silver.clean_sales(stream), P.SALES_SOURCE, "transaction_id", keep_seq=True)
+    rows = exceptions(silver.clean_sales(stream), P.SALES_SOURCE, "transaction_id", keep=["ingest_seq"])
     _run(
         rows.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoint")
