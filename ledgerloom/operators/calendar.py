@@ -34,9 +34,3 @@ def attach_calendar(fact: DataFrame, calendar: DataFrame, date_col: str = "txn_d
     """
     cal = calendar.withColumnRenamed("Date", "__day")
     return fact.join(cal, fact[date_col] == cal["__day"], "left").drop("__day")
-
-
-def fiscal_order(df: DataFrame) -> DataFrame:
-    """Order months April to March, fiscal year first when present."""
-    keys = [c for c in ("FiscalYear", "FiscalMonthNum") if c in df.columns]
-    return df.orderBy(*keys)

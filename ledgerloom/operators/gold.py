@@ -50,8 +50,8 @@ def hot_customers(
     Raw rows include rejects, so these are a superset of the hot keys among
     valid sales; salting a key that turns out cold costs nothing in correctness.
     """
-    keys = bronze_sales.select(F.upper(blank_to_null("Customer_ID")).alias(_CKEY))
-    return hot_key_salts(keys, _CKEY, rows_per_task, sample_fraction)
+    keys = bronze_sales.select("ingest_seq", F.upper(blank_to_null("Customer_ID")).alias(_CKEY))
+    return hot_key_salts(keys, _CKEY, rows_per_task, sample_fraction, "ingest_seq")
 
 
 def fact_sales(silver_sales: DataFrame, silver_customers: DataFrame, hot: DataFrame | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ranking import sampled
+
 DEFAULT_ROWS_PER_TASK = 1 << 21
 DEFAULT_SAMPLE_FRACTION = 0.01
 MAX_SALTS = 1 << 14
@@ -27,14 +29,16 @@ _SALT = "__salt"
 
 
 def hot_key_salts(
-    left: DataFrame, key: str, rows_per_task: int, fraction: float, max_salts: int = MAX_SALTS, seed: int = 29
+    left: DataFrame, key: str, rows_per_task: int, fraction: float, row_id: str | None = None, max_salts: int = MAX_SALTS, seed: int = 29
 ) -> DataFrame:
-    """(key, salts) for keys with an estimated ``rows_per_task`` rows or more on ``left``."""
+    """(key, salts) for keys with an estimated ``rows_per_task`` rows or more on ``left``.
+
+    ``row_id`` names the column that tells rows apart; without it all columns do.
+    """
+    ident = F.xxhash64(*([row_id] if row_id else left.columns))
     needed = max(1.0, rows_per_task * fraction)
     return (
-        left.select(key)
-        .where(F.col(key).isNotNull())
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        left.where(F.col(key).isNotNull() & sampled(ident, fraction, seed))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__sampled"))
         .where(F.col("__sampled") >= needed)
@@ -60,7 +64,7 @@ def salted_join(
     up front, for example measured on a cheaper upstream scan of the same key.
     """
     if hot is None:
-        hot = hot_key_salts(left, key, rows_per_task, sample_fraction)
+        hot = hot_key_salts(left, key, rows_per_task, sample_fraction, salt_by)
     hot = F.broadcast(hot)
     ident = F.xxhash64(F.col(salt_by)) if salt_by else F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (

@@ -36,12 +36,16 @@ def null_safe_key(key: Column) -> Column:
     return F.when(key.isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), key))
 
 
-def hot_keys(keyed: DataFrame, block_width: int, fraction: float, seed: int = 17) -> DataFrame:
+def sampled(row_id: Column, fraction: float, seed: int) -> Column:
+    """True for about ``fraction`` of all rows: always the same ones, however often and in whatever order they are read."""
+    return F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+
+
+def hot_keys(keyed: DataFrame, order_col: str, block_width: int, fraction: float, seed: int = 17) -> DataFrame:
     """Keys whose estimated row count reaches ``block_width`` (at most rows / block_width keys)."""
     needed = max(1, int(block_width * fraction))
     return (
-        keyed.select(_KEY)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        keyed.where(sampled(F.col(order_col), fraction, seed))
         .groupBy(_KEY)
         .agg(F.count(F.lit(1)).alias("__sampled"))
         .where(F.col("__sampled") >= needed)
@@ -63,7 +67,7 @@ def rank_by_arrival(
     Rows are kept, never dropped.
     """
     keyed = df.withColumn(_KEY, null_safe_key(key))
-    hot = F.broadcast(hot_keys(keyed, block_width, sample_fraction))
+    hot = F.broadcast(hot_keys(keyed, order_col, block_width, sample_fraction))
     flagged = keyed.join(hot, _KEY, "left").withColumn(
         _BLOCK,
         F.when(F.col(_HOT), F.floor(F.col(order_col) / F.lit(block_width))).otherwise(F.lit(0)).cast("bigint"),
@@ -84,11 +88,3 @@ def rank_by_arrival(
         rank_col, (F.col(_LOCAL) + F.coalesce(F.col(_SHIFT), F.lit(0))).cast("int")
     )
     return out.drop(_KEY, _HOT, _BLOCK, _LOCAL, _SHIFT)
-
-
-def rank_duplicates(
-    df: DataFrame, key: Column, order_by: str = "ingest_seq", flag_col: str = "is_duplicate", rank_col: str = "dup_rank"
-) -> DataFrame:
-    """Number rows within ``key`` in arrival order and flag every copy after the first. Drops nothing."""
-    ranked = rank_by_arrival(df, key, order_by, rank_col)
-    return ranked.withColumn(flag_col, F.when(F.col(rank_col) > 1, 1).otherwise(0))

@@ -76,8 +76,8 @@ class Layers:
 
     @cached_property
     def hot_transactions(self) -> DataFrame:
-        keys = self.bronze_sales.select(code_key("Transaction_ID").alias("transaction_key"))
-        return hot_key_salts(keys, "transaction_key", DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION)
+        keys = self.bronze_sales.select("ingest_seq", code_key("Transaction_ID").alias("transaction_key"))
+        return hot_key_salts(keys, "transaction_key", DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION, "ingest_seq")
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -582,11 +582,8 @@ def risk_model_quality(spark: SparkSession, sources: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Incremental loads
 
-MERGE_BATCHES_PER_STEP = 64
-
-
 def incremental_sales_merge(
-    spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP, max_steps: int | None = None
+    spark: SparkSession, sources: str, batches_per_step: int | None = None, max_steps: int | None = None
 ) -> DataFrame:
     """Merge the sales export files into the stored Silver sales table, file batches in arrival order."""
     from ledgerloom.sources.store import work_area
@@ -598,7 +595,7 @@ def incremental_sales_merge(
 
 
 def incremental_customer_merge(
-    spark: SparkSession, sources: str, batches_per_step: int = MERGE_BATCHES_PER_STEP, max_steps: int | None = None
+    spark: SparkSession, sources: str, batches_per_step: int | None = None, max_steps: int | None = None
 ) -> DataFrame:
     """Merge customer-master records into the stored Silver customer table, one UTC load day per batch."""
     from ledgerloom.sources.store import work_area

@@ -48,14 +48,9 @@ def clean_sales(bronze_sales: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def classify_sales(
-    cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
-) -> DataFrame:
-    """Rank copies of each transaction number by arrival and classify every row VALID or REJECT."""
-    ranked = rank_by_arrival(
-        cleaned.drop("dup_rank"), F.upper("transaction_id"), block_width=block_width, sample_fraction=sample_fraction
-    )
-    extra = [c for c in cleaned.columns if c not in SILVER_SALES_COLUMNS and c not in ("loaded_at", "source_file")]
+def flag_sales(ranked: DataFrame) -> DataFrame:
+    """Silver columns of cleaned rows that have a ``dup_rank``, with every row VALID or REJECT."""
+    extra = [c for c in ranked.columns if c not in SILVER_SALES_COLUMNS and c not in ("loaded_at", "source_file")]
     return ranked.select(
         *[c for c in SILVER_SALES_COLUMNS if c not in ("is_duplicate_txn", "record_status")],
         F.when(F.col("dup_rank") > 1, 1).otherwise(0).alias("is_duplicate_txn"),
@@ -66,6 +61,14 @@ def classify_sales(
     )
 
 
+def classify_sales(
+    cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
+    """Rank copies of each transaction number by arrival and classify every row VALID or REJECT."""
+    key = F.upper("transaction_id")
+    return flag_sales(rank_by_arrival(cleaned.drop("dup_rank"), key, block_width=block_width, sample_fraction=sample_fraction))
+
+
 def silver_sales(
     bronze_sales: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
 ) -> DataFrame:
@@ -100,14 +103,9 @@ def clean_customers(bronze_customers: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def classify_customers(
-    cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
-) -> DataFrame:
-    """Rank copies of each customer ID by arrival and classify every row VALID or REJECT."""
-    ranked = rank_by_arrival(
-        cleaned.drop("dup_rank"), F.upper("customer_id"), block_width=block_width, sample_fraction=sample_fraction
-    )
-    extra = [c for c in cleaned.columns if c not in SILVER_CUSTOMER_COLUMNS and c != "loaded_at"]
+def flag_customers(ranked: DataFrame) -> DataFrame:
+    """Silver columns of cleaned rows that have a ``dup_rank``, with every row VALID or REJECT."""
+    extra = [c for c in ranked.columns if c not in SILVER_CUSTOMER_COLUMNS and c not in ("loaded_at",)]
     return ranked.select(
         *[c for c in SILVER_CUSTOMER_COLUMNS if c not in ("is_duplicate_customer", "record_status")],
         F.when(F.col("dup_rank") > 1, 1).otherwise(0).alias("is_duplicate_customer"),
@@ -117,6 +115,14 @@ def classify_customers(
     )
 
 
+def classify_customers(
+    cleaned: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
+) -> DataFrame:
+    """Rank copies of each customer ID by arrival and classify every row VALID or REJECT."""
+    key = F.upper("customer_id")
+    return flag_customers(rank_by_arrival(cleaned.drop("dup_rank"), key, block_width=block_width, sample_fraction=sample_fraction))
+
+
 def silver_customers(
     bronze_customers: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH, sample_fraction: float = DEFAULT_SAMPLE_FRACTION
 ) -> DataFrame:

@@ -96,9 +96,3 @@ class TableStore:
         if latest is None:
             raise LookupError(f"no refresh was completed under {self.root}")
         return TableStore(self.spark, self.path(latest["run"]))
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Full refresh of the Parquet table at ``path`` from ``df``; returns the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -1,11 +1,10 @@
 """Batch-by-batch loads of the export files into the stored Silver tables.
 
 Sales batches are the export files (``source_file``) in order of their first
-arrival; customer batches are the UTC days of ``loaded_at``. Pending batches
-are merged in order, ``batches_per_step`` at a time (1 merges each batch on
-its own; a larger step catches up a backlog in fewer jobs and reaches the
-same table, since the merge depends only on the set of rows merged). Finished
-batches are logged, so a restarted run skips them.
+arrival; customer batches are the UTC days of ``loaded_at``. All pending batches are
+merged in one step, or ``batches_per_step`` at a time; the table depends only on
+the set of rows merged, so it is right after every step whatever the steps are.
+A batch is pending while the feed has more rows of it than were merged.
 """
 
 from __future__ import annotations
@@ -19,24 +18,24 @@ from ledgerloom.streaming.merge import BATCH, MergeTarget, merge_batch
 
 
 def sales_target(spark: SparkSession, root: str) -> MergeTarget:
-    return MergeTarget(spark, root, key=lambda: F.upper("transaction_id"), classify=silver.classify_sales)
+    return MergeTarget(spark, root, key=lambda: F.upper("transaction_id"), flag=silver.flag_sales)
 
 
 def customer_target(spark: SparkSession, root: str) -> MergeTarget:
-    return MergeTarget(spark, root, key=lambda: F.upper("customer_id"), classify=silver.classify_customers)
+    return MergeTarget(spark, root, key=lambda: F.upper("customer_id"), flag=silver.flag_customers)
 
 
-def ordered_batches(df: DataFrame, batch: Column) -> list[str]:
-    """Batch names in order of their smallest ingest_seq (one row per batch reaches the driver)."""
-    rows = df.groupBy(batch.alias(BATCH)).agg(F.min("ingest_seq").alias("first")).orderBy("first").collect()
-    return [r[BATCH] for r in rows]
+def pending_batches(tagged: DataFrame, merged: dict[str, int]) -> list[str]:
+    """Batches that hold more rows than were merged of them, in order of their smallest ingest_seq."""
+    rows = tagged.groupBy(BATCH).agg(F.min("ingest_seq").alias("first"), F.count("*").alias("rows")).orderBy("first").collect()
+    return [r[BATCH] for r in rows if r["rows"] > merged.get(r[BATCH], 0)]
 
 
 def load_in_batches(
     target: MergeTarget,
     cleaned: DataFrame,
     batch: Column,
-    batches_per_step: int = 1,
+    batches_per_step: int | None = None,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Merge pending batches of ``cleaned`` into ``target`` in order; return the stored table.
@@ -45,19 +44,16 @@ def load_in_batches(
     pending batch), as a scheduler's time budget or an interruption would.
     """
     tagged = cleaned.withColumn(BATCH, batch)
-    done = target.finished()
-    pending = [b for b in ordered_batches(tagged, F.col(BATCH)) if b not in done]
-    starts = list(range(0, len(pending), max(1, batches_per_step)))
-    if max_steps is not None:
-        starts = starts[:max_steps]
-    for start in starts:
-        step = pending[start : start + batches_per_step]
-        merge_batch(target, tagged.where(F.col(BATCH).isin(step)), part=f"step-{len(done) + start:06d}")
+    merged = target.finished()
+    pending = pending_batches(tagged, merged)
+    size = batches_per_step or max(1, len(pending))
+    for k in list(range(0, len(pending), size))[:max_steps]:
+        merge_batch(target, tagged.where(F.col(BATCH).isin(pending[k : k + size])), part=f"step-{len(merged) + k:06d}")
     return target.stored()
 
 
 def load_sales_files(
-    spark: SparkSession, bronze_sales: DataFrame, root: str, batches_per_step: int = 1, max_steps: int | None = None
+    spark: SparkSession, bronze_sales: DataFrame, root: str, batches_per_step: int | None = None, max_steps: int | None = None
 ) -> DataFrame:
     return load_in_batches(
         sales_target(spark, root), silver.clean_sales(bronze_sales), F.col("source_file"), batches_per_step, max_steps
@@ -68,7 +64,7 @@ def load_customer_days(
     spark: SparkSession,
     bronze_customers: DataFrame,
     root: str,
-    batches_per_step: int = 1,
+    batches_per_step: int | None = None,
     max_steps: int | None = None,
 ) -> DataFrame:
     return load_in_batches(

@@ -1,24 +1,23 @@
 """Key-based merge of arriving rows into a stored, partitioned Silver table.
 
-The stored table is partitioned by ``part``: the label of the merge step a
-row arrived in (one step merges one or more batches). A
-row's duplicate rank depends only on rows with the same key, so merging a
-batch re-ranks just the keys the batch touches:
-
-1. the touched keys' stored rows are pooled with the batch's rows (rows
-   already stored under the same ``ingest_seq`` are replaced, so a re-run
-   batch changes nothing);
-2. the pool is ranked and classified again;
-3. only partitions holding a row whose rank or status changed, plus the
-   batch's own partition, are rewritten (dynamic partition overwrite of
-   lineage-free, checkpointed rows).
-
-A step writes the quarantine first, then the table, then the log. What to write
+The stored table is partitioned by ``part``: the label of the merge step a row
+arrived in. A row's duplicate rank depends only on rows with the same key, so a
+merge works on the keys its batch touches:
+
+1. their stored copies are found from three narrow columns, key, arrival number
+   and part; no wide row is read for that;
+2. the copies and the batch's rows are ranked together;
+3. only parts with a copy whose rank changed are read whole and rewritten, next to
+   the batch's own part.
+
+Rows without a key all rank among themselves, and are rejected whatever their rank
+is. It isn't stored: readers get it from the number of such rows in each block of
+arrival numbers, so a merge never ranks them again.
+
+A merge writes the quarantine first, then the table, then the log. What to write
 follows from the table alone, so a run stopped between any two of these and
-started again writes the same again and reaches the same tables. The quarantine table is partitioned the
-same way, and exactly the rewritten partitions are replaced in it, each from
-the same checkpointed rows (a partition left without rejects is replaced by
-an empty one). Finished batches are recorded in a log that restarts consult.
+started again reaches the same tables. The log holds how many rows were merged of
+every batch: a batch that has grown since is merged again.
 """
 
 from __future__ import annotations
@@ -30,10 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
-from ledgerloom.operators.ranking import null_safe_key
+from ledgerloom.operators.ranking import rank_by_arrival
 
 BATCH = "batch"
 PART = "part"
+_KEY = "__k"
 
 
 @dataclass
@@ -43,7 +43,7 @@ class MergeTarget:
     spark: SparkSession
     root: str
     key: Callable[[], Column]
-    classify: Callable[[DataFrame], DataFrame]
+    flag: Callable[[DataFrame], DataFrame]
 
     @property
     def table_path(self) -> str:
@@ -63,80 +63,77 @@ class MergeTarget:
         hpath = sc._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
         return hpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hpath)
 
-    def stored(self) -> DataFrame | None:
+    def rows(self) -> DataFrame | None:
+        """The table as stored, where rows without a key have no rank."""
         return self.spark.read.parquet(self.table_path) if self._exists(self.table_path) else None
 
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        unkeyed = rank_by_arrival(rows.where(self.key().isNull()).drop("dup_rank"), F.lit(None).cast("string"))
+        return self.flag(rows.where(self.key().isNotNull()).unionByName(unkeyed))
+
+    def stored(self) -> DataFrame | None:
+        rows = self.rows()
+        return None if rows is None else self._ranked(rows)
+
     def rejects(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.rejects_path).parquet(f"{self.rejects_path}/{PART}=*")
+        return self._ranked(self.spark.read.parquet(self.rejects_path))
 
-    def finished(self) -> set[str]:
+    def finished(self) -> dict[str, int]:
+        """Rows merged of every batch."""
         if not self._exists(self.log_path):
-            return set()
-        return {r[BATCH] for r in self.spark.read.parquet(self.log_path).select(BATCH).distinct().collect()}
+            return {}
+        return {r[BATCH]: r["n"] for r in self.spark.read.parquet(self.log_path).groupBy(BATCH).agg(F.max("rows").alias("n")).collect()}
 
 
 def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> DataFrame:
-    """Merge cleaned (not yet ranked) rows into ``target`` under partition ``part``.
+    """Merge cleaned (not yet ranked) rows into ``target``, new ones under partition ``part``.
 
-    ``cleaned`` carries a ``batch`` column naming the batch each row came in;
-    those names are logged as finished once the merge is stored. Returns every
-    stored row of the keys the batch touched, as classified after the merge
-    (checkpointed), for refreshing aggregates derived from the table.
+    ``cleaned`` carries a ``batch`` column naming the batch each row came in; those
+    names are logged once the merge is stored. Rows stored before are recognised by
+    ``ingest_seq``. Returns the batch's rows and all stored copies of them, for
+    refreshing aggregates derived from the table.
     """
-    new = cleaned.withColumns({PART: F.lit(part), "__k": null_safe_key(target.key())}).checkpoint()
-    stored = target.stored()
+    new = cleaned.withColumns({PART: F.lit(part), _KEY: target.key()}).checkpoint()
+    stored = target.rows()
     if stored is None:
-        first = target.classify(new.drop("__k")).checkpoint()
-        _replace_rejects(target, first, [part])
-        _write(target, first, overwrite_all=True)
-        _log(target, new)
-        return first
-    stored = stored.withColumn("__k", null_safe_key(target.key()))
-    keys = new.select("__k").distinct()
-    touched_stored = stored.join(keys, "__k", "left_semi")
-    pool = (
-        touched_stored.join(new.select("ingest_seq"), "ingest_seq", "left_anti")
-        .drop("dup_rank", "record_status", "is_duplicate_txn", "is_duplicate_customer")
-        .unionByName(new, allowMissingColumns=True)
-    )
-    recomputed = target.classify(pool.drop("__k")).checkpoint()
-    before = touched_stored.select("ingest_seq", F.col("dup_rank").alias("__r0"), F.col("record_status").alias("__s0"))
-    changed = recomputed.join(before, "ingest_seq", "left").where(
-        F.col("__r0").isNull() | (F.col("__r0") != F.col("dup_rank")) | (F.col("__s0") != F.col("record_status"))
-    )
-    touched = [r[PART] for r in changed.select(PART).distinct().collect()]
-    if touched:
-        in_touched = F.col(PART).isin(touched)
-        kept = stored.where(in_touched).drop("__k").join(recomputed.select("ingest_seq"), "ingest_seq", "left_anti")
-        rewritten = kept.unionByName(recomputed.where(in_touched), allowMissingColumns=True).checkpoint()
-        _replace_rejects(target, rewritten, touched)
-        _write(target, rewritten, overwrite_all=False)
+        ranked = rank_by_arrival(new.where(f"{_KEY} is not null"), F.col(_KEY))
+        unkeyed = new.where(f"{_KEY} is null").withColumn("dup_rank", F.lit(None).cast("int"))
+        _store(target, target.flag(ranked.unionByName(unkeyed).drop(_KEY)).checkpoint(), whole=True)
+    else:
+        _merge(target, new, stored)
     _log(target, new)
-    return recomputed
+    copies = target.rows().withColumn(_KEY, target.key()).join(new.select(_KEY).distinct(), _KEY, "left_semi")
+    return copies.unionByName(new, allowMissingColumns=True).drop(_KEY)
+
+
+def _merge(target: MergeTarget, new: DataFrame, stored: DataFrame) -> None:
+    narrow = stored.select("ingest_seq", PART, "dup_rank", target.key().alias(_KEY))
+    added = new.join(narrow.select("ingest_seq"), "ingest_seq", "left_anti").checkpoint()
+    copies = narrow.join(new.select(_KEY).distinct(), _KEY, "left_semi").checkpoint()
+    pool = copies.select("ingest_seq", _KEY).unionByName(added.where(f"{_KEY} is not null").select("ingest_seq", _KEY))
+    ranks = rank_by_arrival(pool, F.col(_KEY)).select("ingest_seq", F.col("dup_rank").alias("__rank")).checkpoint()
+    changed = copies.join(ranks, "ingest_seq").where("dup_rank <> __rank")
+    parts = [r[PART] for r in changed.select(PART).unionByName(added.select(PART)).distinct().collect()]
+    if parts:
+        rows = stored.where(F.col(PART).isin(parts)).unionByName(added.drop(_KEY), allowMissingColumns=True)
+        ranked = rows.join(ranks, "ingest_seq", "left").withColumn("dup_rank", F.coalesce("__rank", "dup_rank")).drop("__rank")
+        _store(target, target.flag(ranked).checkpoint(), whole=False)
+
+
+def _store(target: MergeTarget, rows: DataFrame, whole: bool) -> None:
+    """Replace the partitions that ``rows`` lie in, or the whole table, in the quarantine and then in the table.
+
+    Ranks only grow, so a partition never loses all of its rejects.
+    """
+    _write(rows.where(F.col("record_status") == P.REJECT), target.rejects_path, whole)
+    _write(rows, target.table_path, whole)
 
 
-def _write(target: MergeTarget, rows: DataFrame, overwrite_all: bool) -> None:
+def _write(rows: DataFrame, path: str, whole: bool) -> None:
     # Every task writes its own rows of each partition: no partition is funnelled
     # through one writer, however large a merge step is.
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if overwrite_all else "dynamic")
-        .partitionBy(PART)
-        .parquet(target.table_path)
-    )
-
-
-def _replace_rejects(target: MergeTarget, rows: DataFrame, parts: list[str]) -> None:
-    """Replace the quarantine partitions ``parts`` with the REJECT rows of ``rows``."""
-    rejects = rows.where(F.col("record_status") == P.REJECT)
-    for part in parts:
-        (
-            rejects.where(F.col(PART) == part)
-            .drop(PART)
-            .write.mode("overwrite")
-            .parquet(f"{target.rejects_path}/{PART}={part}")
-        )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(PART).parquet(path)
 
 
 def _log(target: MergeTarget, new: DataFrame) -> None:
-    new.select(BATCH).distinct().write.mode("append").parquet(target.log_path)
+    new.groupBy(BATCH).agg(F.count("*").alias("rows")).write.mode("append").parquet(target.log_path)

@@ -111,3 +111,37 @@ def test_merge_keeps_quarantine_equal_to_stored_rejects(spark, data_dir):
     target = sales_target(spark, work_area(spark, src) + "/incremental/sales")
     stored_rejects = target.stored().where("record_status = 'REJECT'").drop("part")
     same_rows(target.rejects().drop("part"), stored_rejects)
+
+
+def test_rows_that_reach_a_merged_batch_later_are_merged_too(spark, data_dir, tmp_path):
+    """Half of a load day and of a sales file arrive after the batch was merged; nothing is lost."""
+    from ledgerloom.streaming import incremental
+
+    layers = Layers(spark, f"{data_dir}/odd")
+    for load, bronze, want in (
+        (incremental.load_sales_files, layers.bronze_sales, layers.silver_sales),
+        (incremental.load_customer_days, layers.bronze_customers, layers.silver_customers),
+    ):
+        root = str(tmp_path / load.__name__)
+        load(spark, bronze.where("ingest_seq % 2 = 0"), root, max_steps=1)
+        same_rows(load(spark, bronze, root).select(want.columns), want)
+
+
+def test_merge_reads_whole_rows_only_from_the_parts_it_changes(spark, data_dir, tmp_path, monkeypatch):
+    """A first copy that arrives last changes the rank of one stored row: only that row's part is rewritten."""
+    from ledgerloom.streaming import incremental, merge
+
+    sales = Layers(spark, f"{data_dir}/sf0.001").bronze_sales.where("trim(Transaction_ID) <> ''")
+    key = F.upper(F.trim("Transaction_ID"))
+    copied = sales.groupBy(key.alias("k")).agg(F.count("*").alias("n"), F.min("ingest_seq").alias("first")).where("n = 2").orderBy("first").first()
+    late = sales.where(F.col("ingest_seq") == copied["first"])
+    rest = sales.where(F.col("ingest_seq") != copied["first"])
+    incremental.load_sales_files(spark, rest, str(tmp_path), batches_per_step=60)
+    plans, collect = [], merge._store
+    monkeypatch.setattr(merge, "_store", lambda target, rows, whole: (plans.append({r[0] for r in rows.select("part").distinct().collect()}), collect(target, rows, whole)))
+    target = incremental.sales_target(spark, str(tmp_path))
+    parts = target.rows().select("part").distinct().count()
+    merge.merge_batch(target, incremental.silver.clean_sales(late).withColumn("batch", F.lit("late")), "late")
+    assert len(plans[0]) == 2 and parts > 5
+    want = incremental.silver.silver_sales(sales)
+    same_rows(target.stored().select(want.columns), want)

@@ -22,20 +22,21 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("write", ["_replace_rejects", "_write", "_log"])
+@pytest.mark.parametrize("write", ["_write", "_log"])
 def test_merge_resumes_after_a_stop_behind_each_write(spark, data_dir, tmp_path, monkeypatch, write):
     customers = Layers(spark, f"{data_dir}/sf0.01").bronze_customers
     customers = customers.where(F.col("loaded_at") < "2024-03-20")
-    original, calls = getattr(merge, write), []
+    # A step writes the quarantine, then the table: stop behind each of them, in the first step and in a later one.
+    original, calls, stops_at = getattr(merge, write), [], {"_write": (1, 3, 4, 6), "_log": (1, 2)}[write]
 
     def stops(*args, **kwargs):
         original(*args, **kwargs)
         calls.append(1)
-        if len(calls) in (1, 2):
+        if len(calls) in stops_at:
             raise Stopped
 
     monkeypatch.setattr(merge, write, stops)
-    for _ in range(2):
+    for _ in stops_at:
         with pytest.raises(Stopped):
             incremental.load_customer_days(spark, customers, str(tmp_path / "stopped"), batches_per_step=12)
     resumed = incremental.load_customer_days(spark, customers, str(tmp_path / "stopped"), batches_per_step=12)
