@@ -140,10 +140,12 @@ def duplicate_groups(
     key_name: str,
 ) -> DataFrame:
     """Keys held by more than one raw row: copies, surviving arrival, VALID copies, and agreement."""
-    keyed = bronze.where(blank_to_null(raw_key).isNotNull())
+    key = F.upper(blank_to_null(raw_key))
+    keyed = bronze.where(key.isNotNull()).withColumn(key_name, key)
+    # Few keys repeat: count by key first, so that only their rows are compared in full.
+    repeated = keyed.groupBy(key_name).agg(_count().alias("__n")).where("__n > 1").select(key_name)
     raw = (
-        copies_and_versions(keyed, F.upper(blank_to_null(raw_key)), compare, key_name)
-        .where(F.col("copies") > 1)
+        copies_and_versions(keyed.join(repeated, key_name, "left_semi"), F.col(key_name), compare, key_name)
         .withColumn("identical", F.col("__versions") == 1)
     )
     status = (

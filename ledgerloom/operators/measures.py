@@ -23,8 +23,8 @@ def total_transactions(fact: DataFrame) -> DataFrame:
     return fact.agg(_count().alias("total_transactions"))
 
 
-def total_target(vs_target: DataFrame) -> DataFrame:
-    return vs_target.agg(F.sum("target_amount").alias("total_target"))
+def total_target(targets: DataFrame) -> DataFrame:
+    return targets.agg(F.sum("target_amount").alias("total_target"))
 
 
 def total_actual(vs_target: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def pct_valid_sales_with_exception(silver_sales: DataFrame) -> DataFrame:
     ).withColumn("rate", ratio(F.col("valid_sales_with_exception"), F.col("valid_sales")))
 
 
-def kpi_summary(fact: DataFrame, exceptions: DataFrame, vs_target: DataFrame) -> DataFrame:
+def kpi_summary(fact: DataFrame, exceptions: DataFrame, targets: DataFrame) -> DataFrame:
     """The four headline cards, each measured on its own table."""
     return (
         fact.agg(F.sum("net_amount").alias("total_net_sales"), _count().alias("total_transactions"))
@@ -76,7 +76,7 @@ def kpi_summary(fact: DataFrame, exceptions: DataFrame, vs_target: DataFrame) ->
             "total_net_sales",
             "total_transactions",
             sales_exception_count(exceptions).scalar().alias("sales_exceptions"),
-            total_target(vs_target).scalar().alias("total_target"),
+            total_target(targets).scalar().alias("total_target"),
         )
         .select(
             "total_net_sales",
@@ -98,7 +98,7 @@ def slice_fact(fact: DataFrame, fiscal_years=None, statuses=None, date_col: str
 
 
 def sliced_kpis(
-    fact: DataFrame, exceptions: DataFrame, vs_target: DataFrame, fiscal_years=None, statuses=None
+    fact: DataFrame, exceptions: DataFrame, targets: DataFrame, fiscal_years=None, statuses=None
 ) -> DataFrame:
     """Headline measures where slicers reach only the fact; exceptions and targets stay unfiltered."""
     sliced = slice_fact(fact, fiscal_years, statuses)
@@ -108,7 +108,7 @@ def sliced_kpis(
             "total_net_sales",
             "total_transactions",
             sales_exception_count(exceptions).scalar().alias("sales_exceptions"),
-            total_target(vs_target).scalar().alias("total_target"),
+            total_target(targets).scalar().alias("total_target"),
         )
         .select(
             "total_net_sales",

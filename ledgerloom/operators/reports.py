@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerloom import presets as P
 from ledgerloom.functions.fiscal import fiscal_attributes, fiscal_quarter, fiscal_year
 from ledgerloom.operators.calendar import with_fiscal_attributes
+from ledgerloom.operators.measures import kpi_summary
 from ledgerloom.operators.quality import has_exception
 from ledgerloom.sources.store import checkpoint_root
 
+_PERIOD = ["FiscalYear", "FiscalQuarter", "FiscalMonthNum"]
 BREAKDOWN_DIMENSIONS = ("region", "branch", "product_category", "sales_rep", "risk_rating")
 
 
@@ -267,30 +269,34 @@ def customer_group_exposure(clusters: DataFrame, silver_customers: DataFrame, si
     )
 
 
-def dashboard_slices(fact: DataFrame, dimensions: Sequence[str] = BREAKDOWN_DIMENSIONS) -> DataFrame:
-    """Net sales for every choice of period and status, in total and by each breakdown dimension.
+def slice_cells(fact: DataFrame, dimensions: Sequence[str] = BREAKDOWN_DIMENSIONS) -> DataFrame:
+    """The fact summed to fiscal months, statuses and the spellings of each dimension, "total" among them.
 
-    The fact is summed once to months, statuses and spellings. All coarser
-    periods, all statuses together and the labels (the smallest spelling of
-    values equal ignoring case) come from that small stored table.
+    Adds n (sales), priced (those with a net amount) and s (their sum).
+    Cells add up: those of two sets of sales, summed, are the cells of both, and
+    negative ones take sales away.
     """
-    checkpoint_root(fact.sparkSession)
     attrs = fiscal_attributes("txn_date")
-    period = ["FiscalYear", "FiscalQuarter", "FiscalMonthNum"]
     values = {"total": F.lit(None).cast("string"), **{d: F.col(d).cast("string") for d in dimensions}}
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in values.items()])
-    cells = (
-        fact.select(*[attrs[p].alias(p) for p in period], "status", "net_amount", F.inline(pairs))
-        .groupBy(*period, "status", "dimension", "value")
-        .agg(_count().alias("n"), F.sum("net_amount").alias("s"))
-        .withColumn("value_key", F.upper("value"))
-        .checkpoint()
-    )
+    rows = fact.select(*[attrs[p].alias(p) for p in _PERIOD], "status", "net_amount", F.inline(pairs))
+    return rows.groupBy(*_PERIOD, "status", "dimension", "value").agg(
+        _count().alias("n"), F.count("net_amount").alias("priced"), F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(38,2)").alias("s"))
+
+
+def dashboard_slices(cells: DataFrame) -> DataFrame:
+    """Net sales for every choice of period and status, in total and by each breakdown dimension.
+
+    All coarser periods, all statuses together and the labels (the smallest
+    spelling of values equal ignoring case) come from the ``cells`` of the fact.
+    """
+    checkpoint_root(cells.sparkSession)
+    cells = cells.withColumn("value_key", F.upper("value")).checkpoint()
     labels = cells.where("value is not null").groupBy("dimension", "value_key").agg(F.min("value").alias("label"))
 
     levels = F.array(*[
         F.struct(F.lit(level).alias("period_level"), *[(F.col(p) if i < depth else F.lit(None).cast(t)).alias(f"to_{p}")
-                                                       for i, (p, t) in enumerate(zip(period, ("string", "string", "int"), strict=True))])
+                                                       for i, (p, t) in enumerate(zip(_PERIOD, ("string", "string", "int"), strict=True))])
         for depth, level in enumerate(("all", "year", "quarter", "month"))
     ])
     choices = F.array(*[
@@ -298,9 +304,27 @@ def dashboard_slices(fact: DataFrame, dimensions: Sequence[str] = BREAKDOWN_DIME
         for level, status in (("all", F.lit(None).cast("string")), ("one", F.col("status")))
     ])
     sliced = cells.select("*", F.inline(levels)).where("period_level = 'all' or FiscalYear is not null").select("*", F.inline(choices))
-    slices = ["period_level", *[f"to_{p}" for p in period], "status_level", "to_status", "dimension", "value_key"]
-    totals = sliced.groupBy(*slices).agg(F.sum("n").alias("transactions"), F.sum("s").cast("decimal(28,2)").alias("total_net_sales"))
+    slices = ["period_level", *[f"to_{p}" for p in _PERIOD], "status_level", "to_status", "dimension", "value_key"]
+    net_sales = F.when(F.sum("priced") > 0, F.sum("s")).cast("decimal(28,2)")
+    totals = sliced.groupBy(*slices).agg(F.sum("n").alias("transactions"), net_sales.alias("total_net_sales"))
     return totals.join(labels, ["dimension", "value_key"], "left").select(
-        "period_level", *[F.col(f"to_{p}").alias(p) for p in period], "status_level", F.col("to_status").alias("status"),
+        "period_level", *[F.col(f"to_{p}").alias(p) for p in _PERIOD], "status_level", F.col("to_status").alias("status"),
         "dimension", F.col("label").alias("value"), "transactions", "total_net_sales",
     )
+
+
+def dashboard(fact: DataFrame, vs_target: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """(visual, series, label, value): a row per figure of the cards, the breakdown chart, the trend line and the exception matrix."""
+    figure = lambda value: F.col(value).cast("decimal(38,6)").alias("value")
+    text = lambda value: F.lit(value).cast("string")
+    names = ["total_net_sales", "total_transactions", "pct_sales_with_exception", "total_target"]
+    cards = kpi_summary(fact, exceptions, vs_target).select(F.inline(F.array(*[F.struct(F.lit(n).alias("label"), figure(n)) for n in names])))
+    matrix = exception_matrix(exceptions)
+    reasons = {P.REASON_BOTH: "invalid_pan_and_gst", P.REASON_PAN: "invalid_pan", P.REASON_GST: "invalid_gst"}
+    counts = matrix.select("source_type", F.inline(F.array(*[F.struct(F.lit(r).alias("label"), figure(c)) for r, c in reasons.items()])))
+    return (
+        cards.select(text("card").alias("visual"), text(None).alias("series"), "label", "value")
+        .unionByName(sales_breakdown(fact).select(text("breakdown").alias("visual"), F.col("dimension").alias("series"), F.col("value").alias("label"), figure("total_net_sales")))
+        .unionByName(fiscal_trend(fact).select(text("trend").alias("visual"), F.col("FiscalYear").alias("series"), F.col("MonthName").alias("label"), figure("total_net_sales")))
+        .unionByName(counts.select(text("matrix").alias("visual"), F.col("source_type").alias("series"), "label", "value"))
+    )

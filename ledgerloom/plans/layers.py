@@ -83,9 +83,14 @@ class Layers:
     def fact(self) -> DataFrame:
         return gold.fact_sales(self.silver_sales, self.silver_customers, self.hot_customers)
 
+    @cached_property
+    def booked(self) -> DataFrame:
+        """The fact without the master's columns: the same rows, with no need for the customer feed."""
+        return quality.valid_rows(self.silver_sales).select(*gold.sale_columns())
+
     @cached_property
     def actuals(self) -> DataFrame:
-        return gold.monthly_actuals(self.fact)
+        return gold.monthly_actuals(self.booked)
 
     @cached_property
     def targets_long(self) -> DataFrame:
@@ -162,6 +167,10 @@ class StoredLayers(Layers):
     def fact(self) -> DataFrame:
         return self.store.read("gold_fact_sales")
 
+    @cached_property
+    def booked(self) -> DataFrame:
+        return self.fact
+
     @cached_property
     def actuals(self) -> DataFrame:
         return self.store.read("gold_sales_actuals_by_month")

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.operators import audit, calendar, cleanse, history, investigate, measures, profile, quality, reports
+from ledgerloom.operators import audit, calendar, cleanse, gold, history, investigate, measures, profile, quality, reports
 from ledgerloom.plans import refresh, silver
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SILVER_CUSTOMER_COLUMNS, SILVER_SALES_COLUMNS
 from ledgerloom.sources import feeds
-from ledgerloom.sources.schemas import CUSTOMER_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.schemas import CUSTOMER_COLUMNS, FEEDS, SALES_COLUMNS, TARGET_COLUMNS
+from ledgerloom.sources.store import TableStore, checkpoint_root
 
 _LOG = logging.getLogger(__name__)
 
@@ -69,6 +69,24 @@ def land_pricing_sheet(spark: SparkSession, sources: str) -> DataFrame:
     return _store(spark, sources).replace("bronze_product_pricing", Layers(spark, sources).bronze_pricing)
 
 
+def land_csv_exports(spark: SparkSession, exports: str, null_text: str = "") -> DataFrame:
+    """Land all four feeds from CSV exports; returns every sales record, malformed ones as the text they were written as.
+
+    Sound records make up the Bronze tables; the malformed lines of all feeds go to
+    ``bronze_malformed_lines`` with their feed and source file. ``null_text`` is how the exports write a null.
+    """
+    store, malformed, landed = _store(spark, exports), None, {}
+    for feed, (schema, table) in FEEDS.items():
+        read = feeds.read_export(spark, feeds.feed_path(exports, feed, "csv"), schema, null_text)
+        landed[feed] = store.replace(f"landed_{feed}", read)
+        store.replace(table, landed[feed].where(F.col(feeds.MALFORMED).isNull()).drop(feeds.MALFORMED))
+        file = F.col("source_file") if "source_file" in schema.names else F.lit(f"{feed}.csv")
+        lines = landed[feed].where(F.col(feeds.MALFORMED).isNotNull()).select(F.lit(feed).alias("feed"), file.alias("source_file"), feeds.MALFORMED)
+        malformed = lines if malformed is None else malformed.unionByName(lines)
+    store.replace("bronze_malformed_lines", malformed)
+    return landed["txn_feed"]
+
+
 # ---------------------------------------------------------------- Silver
 
 
@@ -148,11 +166,10 @@ def onboarding_date_parsing(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def gold_fact_sales(spark: SparkSession, sources: str) -> DataFrame:
-    """The sales fact, stored; checked to hold exactly one row per VALID sale."""
-    layers = Layers(spark, sources)
-    stored = _store(spark, sources).replace("gold_fact_sales", layers.fact)
-    valid = layers.silver_sales.where(F.col("record_status") == P.VALID)
-    _check(_count(stored) == _count(valid), "fact rows differ from VALID sales rows")
+    """The sales fact, built from Silver as stored; checked to hold exactly one row per VALID sale."""
+    sales, customers = _store_silver_sales(spark, sources), _store_silver_customers(spark, sources)
+    stored = _store(spark, sources).replace("gold_fact_sales", gold.fact_sales(sales, customers, Layers(spark, sources).hot_customers))
+    _check(_count(stored) == _count(quality.valid_rows(sales)), "fact rows differ from VALID sales rows")
     return stored
 
 
@@ -180,11 +197,11 @@ def compliance_exceptions_valid_only(spark: SparkSession, sources: str) -> DataF
 
 
 def fiscal_calendar(spark: SparkSession, sources: str) -> DataFrame:
-    return calendar.fiscal_calendar(Layers(spark, sources).fact)
+    return calendar.fiscal_calendar(Layers(spark, sources).booked)
 
 
 def fact_with_calendar(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.fact_with_calendar(Layers(spark, sources).fact)
+    return reports.fact_with_calendar(Layers(spark, sources).booked)
 
 
 def net_sales_by_risk(spark: SparkSession, sources: str) -> DataFrame:
@@ -198,32 +215,39 @@ def full_refresh_run(spark: SparkSession, sources: str) -> DataFrame:
     return refresh.full_refresh(spark, sources, _store(spark, sources))
 
 
-def gold_snapshot_load(spark: SparkSession, sources: str) -> DataFrame:
-    """The fact, variance and exception tables of one refresh, loaded together for reporting.
-
-    Runs the refresh when none was completed since the feeds last changed;
-    returns one row per snapshot table with its row count.
-    """
+def _snapshot(spark: SparkSession, sources: str) -> dict[str, DataFrame]:
+    """The three report tables of one refresh, which is run first if none was completed since the feeds last changed."""
     store = _store(spark, sources)
     latest = store.latest()
-    if latest is None or latest["feeds_changed"] != feeds.last_change(spark, sources):
+    if latest is None or latest["feeds"] != feeds.fingerprint(spark, sources):
         refresh.full_refresh(spark, sources, store)
-    return refresh.row_counts(refresh.load_gold(store))
+    return refresh.load_gold(store)
+
+
+def gold_snapshot_load(spark: SparkSession, sources: str) -> DataFrame:
+    """The fact, variance and exception tables of one refresh, loaded together for reporting; one row per table with its row count."""
+    return refresh.row_counts(_snapshot(spark, sources))
+
+
+def dashboard_refresh(spark: SparkSession, sources: str) -> DataFrame:
+    """Every figure of the dashboard, computed from the stored tables of one refresh."""
+    tables = _snapshot(spark, sources)
+    return reports.dashboard(tables["gold_fact_sales"], tables["gold_sales_vs_target"], tables["gold_compliance_exceptions"])
 
 
 # ---------------------------------------------------------------- Measures
 
 
 def total_net_sales(spark: SparkSession, sources: str) -> DataFrame:
-    return measures.total_net_sales(Layers(spark, sources).fact)
+    return measures.total_net_sales(Layers(spark, sources).booked)
 
 
 def total_transactions(spark: SparkSession, sources: str) -> DataFrame:
-    return measures.total_transactions(Layers(spark, sources).fact)
+    return measures.total_transactions(Layers(spark, sources).booked)
 
 
 def total_target(spark: SparkSession, sources: str) -> DataFrame:
-    return measures.total_target(Layers(spark, sources).vs_target)
+    return measures.total_target(Layers(spark, sources).targets_long)
 
 
 def total_actual(spark: SparkSession, sources: str) -> DataFrame:
@@ -240,7 +264,7 @@ def sales_exception_count(spark: SparkSession, sources: str) -> DataFrame:
 
 def pct_sales_with_exception(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return measures.pct_sales_with_exception(layers.fact, layers.exceptions)
+    return measures.pct_sales_with_exception(layers.booked, layers.exceptions)
 
 
 def pct_valid_sales_with_exception(spark: SparkSession, sources: str) -> DataFrame:
@@ -253,12 +277,12 @@ def total_exceptions(spark: SparkSession, sources: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return measures.kpi_summary(layers.fact, layers.exceptions, layers.vs_target)
+    return measures.kpi_summary(layers.booked, layers.exceptions, layers.targets_long)
 
 
 def sliced_kpis(spark: SparkSession, sources: str, fiscal_year: str = "FY2025", status: str = "Completed") -> DataFrame:
     layers = Layers(spark, sources)
-    return measures.sliced_kpis(layers.fact, layers.exceptions, layers.vs_target, [fiscal_year], [status])
+    return measures.sliced_kpis(layers.booked, layers.exceptions, layers.targets_long, [fiscal_year], [status])
 
 
 # ---------------------------------------------------------------- Reports
@@ -269,7 +293,7 @@ def sales_breakdown(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def fiscal_trend(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.fiscal_trend(Layers(spark, sources).fact)
+    return reports.fiscal_trend(Layers(spark, sources).booked)
 
 
 def exception_matrix(spark: SparkSession, sources: str) -> DataFrame:
@@ -277,7 +301,7 @@ def exception_matrix(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def status_mix_by_month(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.status_mix_by_month(Layers(spark, sources).fact)
+    return reports.status_mix_by_month(Layers(spark, sources).booked)
 
 
 def fiscal_quarter_variance(spark: SparkSession, sources: str) -> DataFrame:
@@ -357,7 +381,7 @@ def customer_history(spark: SparkSession, sources: str) -> DataFrame:
 
 def dashboard_slices(spark: SparkSession, sources: str) -> DataFrame:
     """Sales for every choice of the period and status slicers, in total and by each breakdown."""
-    return reports.dashboard_slices(Layers(spark, sources).fact)
+    return reports.dashboard_slices(reports.slice_cells(Layers(spark, sources).fact))
 
 
 def customer_group_exposure(spark: SparkSession, sources: str) -> DataFrame:
@@ -396,7 +420,7 @@ def orphan_sales(spark: SparkSession, sources: str) -> DataFrame:
 
 def scale_check(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return audit.scale_check(layers.fact, layers.targets_long)
+    return audit.scale_check(layers.booked, layers.targets_long)
 
 
 def rejects_with_reason(spark: SparkSession, sources: str) -> DataFrame:
@@ -421,7 +445,7 @@ def duplicate_customer_groups(spark: SparkSession, sources: str) -> DataFrame:
 
 def rep_name_variants(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return audit.rep_name_variants(layers.fact, layers.silver_targets)
+    return audit.rep_name_variants(layers.booked, layers.silver_targets)
 
 
 def repeated_target_reps(spark: SparkSession, sources: str) -> DataFrame:
@@ -435,7 +459,11 @@ def unmatched_actuals(spark: SparkSession, sources: str) -> DataFrame:
 
 def actual_vs_fact_tieout(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return audit.actual_vs_fact_tieout(layers.fact, layers.actuals, layers.targets_long, layers.vs_target)
+    checkpoint_root(spark)
+    # Every figure adds up net amounts by rep and date, so the sales are summed to those once.
+    sums = layers.booked.groupBy("txn_date", "sales_rep").agg(F.sum("net_amount").alias("net_amount")).checkpoint()
+    actuals = gold.monthly_actuals(sums)
+    return audit.actual_vs_fact_tieout(sums, actuals, layers.targets_long, gold.sales_vs_target(layers.targets_long, actuals))
 
 
 # ---------------------------------------------------------------- Profiling
@@ -511,19 +539,19 @@ def column_null_profile(spark: SparkSession, sources: str) -> DataFrame:
 def approx_distinct_customers_by_branch(spark: SparkSession, sources: str) -> DataFrame:
     from ledgerloom.operators.approx import approx_distinct_by
 
-    return approx_distinct_by(Layers(spark, sources).fact, "branch", F.upper("customer_id"))
+    return approx_distinct_by(Layers(spark, sources).booked, "branch", F.upper("customer_id"))
 
 
 def approx_net_amount_quantiles(spark: SparkSession, sources: str) -> DataFrame:
     from ledgerloom.operators.approx import approx_quantiles_by
 
-    return approx_quantiles_by(Layers(spark, sources).fact, "product_category", "net_amount")
+    return approx_quantiles_by(Layers(spark, sources).booked, "product_category", "net_amount")
 
 
 def approx_heavy_customers(spark: SparkSession, sources: str) -> DataFrame:
     from ledgerloom.operators.approx import heavy_keys
 
-    return heavy_keys(Layers(spark, sources).fact, F.upper("customer_id"), 0.01, "customer_key")
+    return heavy_keys(Layers(spark, sources).booked, F.upper("customer_id"), 0.01, "customer_key")
 
 
 def customer_identity_clusters(spark: SparkSession, sources: str) -> DataFrame:
@@ -616,6 +644,15 @@ def incremental_gold_refresh(spark: SparkSession, sources: str, max_days: int |
     return history.states()
 
 
+def incremental_dashboard(spark: SparkSession, sources: str) -> DataFrame:
+    """Sales for every slicer choice, from sums that each load only changes by what it added, replaced or took away."""
+    from ledgerloom.sources.store import work_area
+    from ledgerloom.streaming.gold_history import GoldHistory
+
+    incremental_gold_refresh(spark, sources)
+    return reports.dashboard_slices(GoldHistory(spark, work_area(spark, sources) + "/incremental/gold").cells())
+
+
 # ---------------------------------------------------------------- Streams
 
 

@@ -104,7 +104,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def full_refresh(spark: SparkSession, sources: str, store: TableStore) -> DataFrame:
     """Rebuild all fifteen tables from the feeds and publish them; return one row per table with its row count."""
-    changed, run = feeds.last_change(spark, sources), store.begin()
+    changed, run = feeds.fingerprint(spark, sources), store.begin()
     bronze = land(spark, sources, run)
     silver_tables = build_silver(bronze, run)
     gold_tables = build_gold(silver_tables, run)

@@ -16,11 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom import __version__
-
-# Stored state (merged tables, stream progress) is only reused by the library
-# version that wrote it.
-_AREA = f"ledgerloom-{__version__}"
+#: Raised whenever stored tables, merge logs or stream progress change their shape.
+STORED_FORMAT = 2
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,10 +37,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+class UnknownFormat(RuntimeError):
+    """Stored state was written in a form that this version of the library can't continue."""
+
+
 def work_area(spark: SparkSession, sources: str) -> str:
-    """A stable folder for the tables built from one set of source feeds."""
+    """A stable folder for the tables built from one set of source feeds, marked with the form they are stored in."""
     digest = hashlib.sha1(sources.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{_AREA}/{digest}"
+    area = f"{checkpoint_root(spark)}/ledgerloom/{digest}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(area).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marks = {status.getPath().getName() for status in fs.globStatus(path(f"{area}/format=*")) or []}
+    if marks - {f"format={STORED_FORMAT}"}:
+        raise UnknownFormat(f"{area} holds {min(marks)}, not format={STORED_FORMAT}; move it away to start anew, or use the version that wrote it")
+    fs.mkdirs(path(f"{area}/format={STORED_FORMAT}"))
+    return area
 
 
 class TableStore:
@@ -81,13 +89,13 @@ class TableStore:
         """A store for the tables of one run, which readers of this store don't see until it is published."""
         return TableStore(self.spark, f"{self.root}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
-    def publish(self, run: "TableStore", feeds_changed: int) -> None:
-        """Make a finished run the one that readers get; ``feeds_changed`` is when its feeds last changed."""
-        row = self.spark.range(1).select(F.lit(run.root.rsplit("/", 1)[1]).alias("run"), F.lit(feeds_changed).cast("long").alias("feeds_changed"))
+    def publish(self, run: "TableStore", feeds: int) -> None:
+        """Make a finished run the one that readers get; ``feeds`` is the fingerprint of the files it read."""
+        row = self.spark.range(1).select(F.lit(run.root.rsplit("/", 1)[1]).alias("run"), F.lit(feeds).cast("long").alias("feeds"))
         row.coalesce(1).write.mode("append").parquet(self.path("published"))
 
     def latest(self) -> Row | None:
-        """(run, feeds_changed) of the run published last."""
+        """(run, feeds) of the run published last."""
         return self.read("published").orderBy(F.desc("run")).first() if self.exists("published") else None
 
     def published(self) -> "TableStore":

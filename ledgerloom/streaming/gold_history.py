@@ -25,6 +25,7 @@ from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.gold import FACT_COLUMNS, MASTER_COLUMNS, customer_key, sale_columns
 from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.quality import exceptions
+from ledgerloom.operators.reports import slice_cells
 from ledgerloom.plans import silver
 from ledgerloom.sources.store import TableStore
 
@@ -81,6 +82,11 @@ def _differences(fact: DataFrame, sign: int) -> DataFrame:
         F.coalesce(F.col("net_amount") * F.col("n"), F.lit(0)).cast("decimal(28,2)").alias("total_net_sales"), F.lit(0).cast("long").alias("total_exceptions"))
 
 
+def _sum_cells(cells: DataFrame) -> DataFrame:
+    keys = [c for c in cells.columns if c not in ("n", "priced", "s", "step")]
+    return cells.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("s").cast("decimal(38,2)").alias("s"))
+
+
 class GoldHistory:
     """The stored fact and exception list of one pair of feeds, under ``root``."""
 
@@ -129,6 +135,10 @@ class GoldHistory:
         total["total_net_sales"] = F.when(total["priced"] > 0, total["total_net_sales"]).cast("decimal(28,2)")
         return days.join(by_day, "load_date", "left").select("load_date", *(total[c].alias(c) for c in _MEASURES if c != "priced"))
 
+    def cells(self) -> DataFrame:
+        """The fact's sums by fiscal month, status and breakdown value, added up over all steps."""
+        return _sum_cells(self._read("cells")).where("n <> 0")
+
     def load(self, bronze_sales: DataFrame, bronze_customers: DataFrame, max_days: int | None = None) -> None:
         """Load the rows of all days that hold more than was loaded of them, or only of the first ``max_days`` such days."""
         feeds = {"sales": bronze_sales.withColumn("day", utc_date("loaded_at")), "customers": bronze_customers.withColumn("day", utc_date("loaded_at"))}
@@ -163,10 +173,13 @@ class GoldHistory:
         known = all_customers.join(rows.select("customer_key").distinct(), "customer_key", "left_semi")
         fact = put("fact", fact_versions(rows, known.select("ingest_seq", "day", "customer_key", *MASTER_COLUMNS)))
 
-        parts = [_differences(fact, 1)]
+        parts, cells = [_differences(fact, 1)], slice_cells(fact.where("until is null"))
         if steps:
-            before = self._current(self._read("fact"), self._read("replaced"))
-            parts.append(_differences(before.join(touched.select("ingest_seq"), "ingest_seq", "left_semi"), -1))
+            before = self._current(self._read("fact"), self._read("replaced")).join(touched.select("ingest_seq"), "ingest_seq", "left_semi")
+            parts.append(_differences(before, -1))
+            gone = slice_cells(before.where("until is null"))
+            cells = cells.unionByName(gone.withColumns({c: -F.col(c) for c in ("n", "priced", "s")}))
+        put("cells", _sum_cells(cells))
         found = self.store.read(f"{folder}/exceptions").select("day", *(F.lit(0).alias(c) for c in _MEASURES[:-1]), F.lit(1).alias("total_exceptions"))
         changes = parts[0]
         for part in [*parts[1:], found]:

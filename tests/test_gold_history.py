@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_date
-from ledgerloom.operators import gold, quality
+from ledgerloom.operators import gold, quality, reports
 from ledgerloom.plans import silver
 from ledgerloom.plans.layers import Layers
 from ledgerloom.sources.store import TableStore
@@ -47,6 +47,7 @@ def test_every_day_equals_a_rebuild_however_the_days_are_loaded(spark, feeds, tm
     for day in ("2024-03-01", "2024-07-15", "2025-01-31", "2025-12-31"):
         check(history, feeds, datetime.date.fromisoformat(day))
     same_rows(history.fact(), history.fact(datetime.date(2030, 1, 1)))
+    same_rows(reports.dashboard_slices(history.cells()), reports.dashboard_slices(reports.slice_cells(history.fact())))
     before = history.states().collect()
     history.load(sales, customers)
     assert GoldHistory(spark, str(tmp_path)).states().collect() == before
@@ -57,7 +58,7 @@ def test_a_run_stopped_at_any_write_leaves_no_trace(spark, feeds, tmp_path, monk
     history = GoldHistory(spark, str(tmp_path))
     history.load(sales.where("loaded_at < '2024-03-20'"), customers.where("loaded_at < '2024-03-20'"))
     before, replace = history.states().collect(), TableStore.replace
-    for name in ("sales", "customers", "exceptions", "replaced", "fact", "changes"):
+    for name in ("sales", "customers", "exceptions", "replaced", "fact", "cells", "changes"):
 
         def stops(self, table, df, *args, after=name):
             replace(self, table, df, *args)

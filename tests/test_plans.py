@@ -81,3 +81,14 @@ def test_fact_join_salts_a_hot_account(spark, data_dir):
     assert fact.exceptAll(layers.fact).count() == 0
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert "__salt" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "reads"),
+    [("total_target", 0), ("total_transactions", 4), ("total_net_sales", 4), ("fiscal_trend", 4), ("kpi_summary", 5), ("actual_vs_fact_tieout", 0)],
+)
+def test_reads_of_the_sales_feed(spark, data_dir, name, reads):
+    """Ranking reads the feed for ranks and for block sizes, each with a sample for hot keys; sums are reused instead of read again."""
+    df = getattr(queries, name)(spark, f"{data_dir}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan parquet" in line and "txn_feed" in line for line in plan.splitlines()) <= reads
