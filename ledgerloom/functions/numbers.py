@@ -10,6 +10,7 @@ from ledgerloom.functions.text import ColumnOrName, _col
 MONEY = "decimal(18,2)"
 PERCENT = "decimal(5,2)"
 
+_WRITTEN = r"(?i)^(?:₹|Rs\.|Rs|INR)? *(-?)([0-9](?:,?[0-9])*(?:\.[0-9]*)?)(?:E([+-]?)0*([0-9]+))?\z"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
@@ -44,3 +45,20 @@ def plain_decimal(c: ColumnOrName, dtype: str = MONEY) -> Column:
 def plain_integer(c: ColumnOrName) -> Column:
     """A plain decimal with its fraction dropped toward zero ('1.0' gives 1)."""
     return plain_decimal(c, "decimal(38,2)").try_cast("bigint")
+
+
+def written_amount(c: ColumnOrName, dtype: str = MONEY) -> Column:
+    """The amount that a text states: '₹1,20,000.50', 'Rs. -500' or '1.2E+05'; any other text is null.
+
+    A currency mark and spaces may come first, then a minus sign; single commas may
+    stand between digits before the dot. Rounded half away from zero; null if it
+    doesn't fit ``dtype``.
+    """
+    text = F.trim(_col(c))
+    part = lambda k: F.regexp_extract(text, _WRITTEN, k)
+    digits, exponent = F.replace(part(2), F.lit(","), F.lit("")), part(4)
+    # Powers of four digits and more are settled here: reading them would build numbers of that many digits.
+    far = F.length(exponent) > 3
+    number = F.concat(part(1), digits, F.when(exponent != "", F.concat(F.lit("E"), part(3), exponent)).otherwise(""))
+    small = (part(3) == "-") | ~digits.rlike("[1-9]")
+    return F.when(text.rlike(_WRITTEN), F.when(~far, number.try_cast(dtype)).when(small, F.lit(0).cast(dtype)))

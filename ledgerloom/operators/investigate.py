@@ -1,4 +1,5 @@
-"""Follow-up lists: sales that break a limit, carry another party's tax IDs, miss their customer or were re-sent changed.
+"""Follow-up lists: sales that break a limit, carry another party's tax IDs, miss their customer, were re-sent changed,
+misread or booked twice; and the sales that an auditor draws.
 
 ``hot`` is a table of hot keys as in :func:`ledgerloom.operators.joins.salted_join`,
 measured on the raw feed so that no ranked table is built just to be sampled.
@@ -6,9 +7,10 @@ measured on the raw feed so that no ranked table is built just to be sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.numbers import written_amount
 from ledgerloom.operators.joins import salted_join
 from ledgerloom.operators.quality import valid_rows
 
@@ -106,3 +108,56 @@ def resent_sale_changes(silver_sales: DataFrame, hot: DataFrame) -> DataFrame:
     return changed.where(~F.upper("first_value").eqNullSafe(F.upper("resent_value"))).select(
         "ingest_seq", "column_name", "transaction_id", "first_value", "resent_value"
     )
+
+
+def misread_amounts(silver_sales: DataFrame) -> DataFrame:
+    """VALID sales whose cleaned net amount isn't the one their ``Net_Amount`` text states; all differences add up to what parsing lost."""
+    amounts = valid_rows(silver_sales).select(
+        "transaction_id", F.col("Net_Amount").alias("raw_value"), F.col("net_amount_clean").alias("reported_amount"), written_amount("Net_Amount").alias("written_amount")
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    difference = (F.coalesce("written_amount", zero) - F.coalesce("reported_amount", zero)).cast("decimal(19,2)")
+    return amounts.where(~F.col("reported_amount").eqNullSafe(F.col("written_amount"))).withColumn("difference", difference)
+
+
+def double_booked_sales(silver_sales: DataFrame) -> DataFrame:
+    """VALID sales that repeat an earlier one under another transaction number: by invoice number, or in all five details.
+
+    Each group of equals is reduced to its first sale before the rows meet it again, so
+    a large group is never paired with itself.
+    """
+    sales = valid_rows(silver_sales).select(
+        "ingest_seq", "transaction_id", F.col("net_amount_clean").alias("net_amount"), F.upper("invoice_no").alias("invoice"),
+        F.upper("customer_id").alias("customer"), F.upper("product_name").alias("product"), "txn_date", "qty_clean", "net_amount_clean"
+    )
+
+    def with_first(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        first = F.min(F.struct("ingest_seq", "transaction_id"))
+        groups = rows.dropna(subset=keys).groupBy(*keys).agg(first.alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        later = F.when(F.col("first.ingest_seq") < F.col("ingest_seq"), F.col("first.transaction_id"))
+        return rows.join(groups, keys, "left").withColumn(name, later).drop("first", "copies")
+
+    found = with_first(sales, ["invoice"], "same_invoice_as")
+    found = with_first(found, ["customer", "product", "txn_date", "qty_clean", "net_amount_clean"], "same_details_as")
+    return found.where("same_invoice_as is not null or same_details_as is not null").select("transaction_id", "same_invoice_as", "same_details_as", "net_amount")
+
+
+def audit_sample(silver_sales: DataFrame, selections: int = 200, block_width: int = 1 << 20) -> DataFrame:
+    """The VALID sales that hold one of ``selections`` evenly spaced rupees of all net sales, laid end to end by arrival.
+
+    Point k lies at (k - 1/2) / ``selections`` of the total. Amounts are summed per
+    block of arrival numbers first, so running totals need no single ordered task.
+    """
+    paise = (F.coalesce("net_amount_clean", F.lit(0)) * 100).cast("decimal(26,0)")
+    block = F.floor(F.col("ingest_seq") / block_width)
+    sales = valid_rows(silver_sales).select("ingest_seq", "transaction_id", "net_amount_clean", paise.alias("paise"), block.alias("block")).checkpoint()
+    blocks = sales.groupBy("block").agg(F.sum("paise").alias("sum"))
+    before = F.sum("sum").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("block", F.coalesce(before, F.lit(0)).alias("before"), F.sum("sum").over(Window.partitionBy()).alias("all"))
+    inside = F.sum("paise").over(Window.partitionBy("block").orderBy("ingest_seq"))
+    laid = sales.withColumn("inside", inside).join(F.broadcast(blocks), "block").where("all > 0").select(
+        "transaction_id", "net_amount_clean", "paise", F.col("all").cast("decimal(30,0)").alias("all"), (F.col("before") + F.col("inside")).cast("decimal(30,0)").alias("upto"))
+    points = lambda rupees: F.expr(f"cast(({2 * selections} * ({rupees}) + all) div (2 * all) as bigint)")
+    drawn = laid.withColumn("selections", points("upto") - points("upto - paise")).where("selections > 0")
+    return drawn.select(
+        "transaction_id", F.col("net_amount_clean").alias("net_amount"), (F.col("upto") / 100).cast("decimal(28,2)").alias("running_total"), "selections")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
-from ledgerloom.functions.fiscal import fiscal_attributes, fiscal_quarter, fiscal_year
+from ledgerloom.functions.fiscal import fiscal_attributes, fiscal_quarter, fiscal_year, month_label
+from ledgerloom.functions.reps import resolve_rep
 from ledgerloom.operators.calendar import with_fiscal_attributes
 from ledgerloom.operators.measures import kpi_summary
 from ledgerloom.operators.quality import has_exception
@@ -328,3 +330,23 @@ def dashboard(fact: DataFrame, vs_target: DataFrame, exceptions: DataFrame) -> D
         .unionByName(fiscal_trend(fact).select(text("trend").alias("visual"), F.col("FiscalYear").alias("series"), F.col("MonthName").alias("label"), figure("total_net_sales")))
         .unionByName(counts.select(text("matrix").alias("visual"), F.col("source_type").alias("series"), "label", "value"))
     )
+
+
+def commission_statement(fact: DataFrame, silver_pricing: DataFrame, roster: Sequence[tuple[str, str]] = P.ROSTER) -> DataFrame:
+    """Net sales and commission per resolved rep, month and status, at the price list's rate for the product.
+
+    A product that is listed with several different rates, or none, has no rate; its
+    sales are summed as ``unrated_amount``. Reps are named as in the monthly actuals.
+    """
+    rate = F.when(F.min("commission_pct") == F.max("commission_pct"), F.min("commission_pct"))
+    rates = silver_pricing.groupBy(F.upper("product_name").alias("product")).agg(rate.alias("rate"))
+    dated = fact.where("txn_date is not null").select(
+        resolve_rep("sales_rep", roster).alias("rep"), month_label("txn_date").alias("period"), "status", F.upper("product_name").alias("product"), "net_amount"
+    )
+    # Summed to products first: rates are looked up for sums, not for every sale.
+    sums = dated.groupBy("rep", "period", "status", "product").agg(F.sum("net_amount").alias("net")).join(rates, "product", "left")
+    reps = sums.withColumn("sales_rep_clean", F.min("rep").over(Window.partitionBy(F.upper("rep"), "period")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
+    earned = (F.col("net").cast("decimal(28,2)") * F.col("rate") * F.lit(Decimal("0.01"))).cast("decimal(38,6)")
+    return reps.groupBy("sales_rep_clean", "period", "status").agg(
+        F.sum("net").cast("decimal(28,2)").alias("net_amount"), total(earned).alias("commission"), total(F.when(F.col("rate").isNull(), F.col("net"))).alias("unrated_amount"))

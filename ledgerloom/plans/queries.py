@@ -345,6 +345,29 @@ def amount_consistency(spark: SparkSession, sources: str) -> DataFrame:
     return reports.amount_consistency(Layers(spark, sources).silver_sales)
 
 
+def misread_amounts(spark: SparkSession, sources: str) -> DataFrame:
+    """VALID sales whose reported net amount isn't the one written in the export."""
+    cleaned = silver.clean_sales(Layers(spark, sources).bronze_sales, "Net_Amount")
+    return investigate.misread_amounts(silver.classify_sales(cleaned))
+
+
+def double_booked_sales(spark: SparkSession, sources: str) -> DataFrame:
+    """VALID sales booked again under another transaction number."""
+    return investigate.double_booked_sales(Layers(spark, sources).silver_sales)
+
+
+def audit_sample(spark: SparkSession, sources: str) -> DataFrame:
+    """The sales an auditor tests by hand: 200 rupees of net sales, evenly spaced, and the sales that hold them."""
+    checkpoint_root(spark)
+    return investigate.audit_sample(Layers(spark, sources).silver_sales)
+
+
+def commission_statement(spark: SparkSession, sources: str) -> DataFrame:
+    """Each rep's monthly commission by status, from the price list's rates."""
+    layers = Layers(spark, sources)
+    return reports.commission_statement(layers.booked, layers.silver_pricing)
+
+
 def pricing_compliance(spark: SparkSession, sources: str) -> DataFrame:
     """VALID sales that break the price list's discount or quantity limit."""
     layers = Layers(spark, sources)
