@@ -108,16 +108,18 @@ def merge_batch(target: MergeTarget, cleaned: DataFrame, part: str) -> DataFrame
 
 def _merge(target: MergeTarget, new: DataFrame, stored: DataFrame) -> None:
     narrow = stored.select("ingest_seq", PART, "dup_rank", target.key().alias(_KEY))
-    added = new.join(narrow.select("ingest_seq"), "ingest_seq", "left_anti").checkpoint()
-    copies = narrow.join(new.select(_KEY).distinct(), _KEY, "left_semi").checkpoint()
-    pool = copies.select("ingest_seq", _KEY).unionByName(added.where(f"{_KEY} is not null").select("ingest_seq", _KEY))
-    ranks = rank_by_arrival(pool, F.col(_KEY)).select("ingest_seq", F.col("dup_rank").alias("__rank")).checkpoint()
-    changed = copies.join(ranks, "ingest_seq").where("dup_rank <> __rank")
-    parts = [r[PART] for r in changed.select(PART).unionByName(added.select(PART)).distinct().collect()]
+    added = new.join(narrow.select("ingest_seq"), "ingest_seq", "left_anti")
+    copies = narrow.join(new.select(_KEY).distinct(), _KEY, "left_semi").withColumnRenamed("dup_rank", "__before")
+    arrived = added.select("ingest_seq", PART, F.lit(None).cast("int").alias("__before"), _KEY)
+    ranked = rank_by_arrival(copies.unionByName(arrived.where(f"{_KEY} is not null")), F.col(_KEY), rank_col="__rank")
+    unkeyed = arrived.where(f"{_KEY} is null").withColumn("__rank", F.lit(None).cast("int"))
+    ranks = ranked.unionByName(unkeyed).checkpoint()
+    # New rows have no rank from before; a stored one whose rank stays needs no write.
+    parts = [r[PART] for r in ranks.where("__before is null or __before <> __rank").select(PART).distinct().collect()]
     if parts:
         rows = stored.where(F.col(PART).isin(parts)).unionByName(added.drop(_KEY), allowMissingColumns=True)
-        ranked = rows.join(ranks, "ingest_seq", "left").withColumn("dup_rank", F.coalesce("__rank", "dup_rank")).drop("__rank")
-        _store(target, target.flag(ranked).checkpoint(), whole=False)
+        current = rows.join(ranks.select("ingest_seq", "__rank"), "ingest_seq", "left").withColumn("dup_rank", F.coalesce("__rank", "dup_rank")).drop("__rank")
+        _store(target, target.flag(current).checkpoint(), whole=False)
 
 
 def _store(target: MergeTarget, rows: DataFrame, whole: bool) -> None:

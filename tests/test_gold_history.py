@@ -1,6 +1,7 @@
 """The stored fact and exception list after every load day equal a full rebuild over the rows landed by then."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -15,7 +16,8 @@ from ledgerloom.streaming.gold_history import GoldHistory
 
 
 def same_rows(a, b):
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.columns == b.columns
+    assert Counter(a.collect()) == Counter(b.collect())
 
 
 @pytest.fixture(scope="module")

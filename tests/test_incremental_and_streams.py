@@ -1,6 +1,7 @@
 """Incremental merges and streams reach exactly the batch Silver results, and re-runs change nothing."""
 
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def split_sources(spark, data_dir):
 
 
 def same_rows(a, b):
-    assert a.exceptAll(b).count() == 0
-    assert b.exceptAll(a).count() == 0
+    assert a.columns == b.columns
+    assert Counter(a.collect()) == Counter(b.collect())
 
 
 def test_incremental_sales_merge_equals_silver(spark, split_sources):
