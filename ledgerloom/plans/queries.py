@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
@@ -166,10 +166,14 @@ def onboarding_date_parsing(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def gold_fact_sales(spark: SparkSession, sources: str) -> DataFrame:
-    """The sales fact, built from Silver as stored; checked to hold exactly one row per VALID sale."""
-    sales, customers = _store_silver_sales(spark, sources), _store_silver_customers(spark, sources)
-    stored = _store(spark, sources).replace("gold_fact_sales", gold.fact_sales(sales, customers, Layers(spark, sources).hot_customers))
-    _check(_count(stored) == _count(quality.valid_rows(sales)), "fact rows differ from VALID sales rows")
+    """The sales fact, stored; checked to hold exactly one row per VALID sale."""
+    layers, counted = Layers(spark, sources), Observation()
+    sales = quality.valid_rows(layers.silver_sales)
+    observed = sales.observe(counted, F.count(F.lit(1)).alias("rows"))
+    stored = _store(spark, sources).replace("gold_fact_sales", gold.fact_sales(observed, layers.silver_customers, layers.hot_customers))
+    # Rows are counted while the fact is written. A task that was run again may have counted twice, so a difference is looked into.
+    rows = _count(stored)
+    _check(rows == counted.get["rows"] or rows == _count(sales), "fact rows differ from VALID sales rows")
     return stored
 
 
