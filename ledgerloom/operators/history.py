@@ -68,3 +68,32 @@ def customer_history(silver_customers: DataFrame, loaded_day: Column) -> DataFra
         "customer_key", F.row_number().over(versions).alias("version"), "fields.*",
         F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(versions).alias("valid_to"),
     )
+
+
+def rating_migration(valid_sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales by their customer's risk rating when they landed and by its rating now; ``versions`` is a ``customer_history``.
+
+    Sales of one customer and moment are summed first, then lined up with the
+    versions. A sale takes the last version begun by then: one of the same day, or
+    the one its customer had when the day began. So the sales of a very large
+    customer are spread over its days. A sale without a landing time precedes every
+    version. Needs the session's checkpoint folder.
+    """
+    sums = [F.sum("transactions").alias("transactions"), F.sum("net").cast("decimal(28,2)").alias("total_net_sales")]
+    sold = valid_sales.groupBy(F.upper("customer_id").alias("customer_key"), F.col("loaded_at").alias("moment")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("net_amount_clean").alias("net"))
+    begun = versions.select("customer_key", F.col("valid_from").alias("moment"), "version", F.struct("risk_rating").alias("held"))
+    day = F.coalesce(F.to_date("moment"), F.to_date(F.lit("0001-01-01")))
+    events = sold.unionByName(begun, allowMissingColumns=True).withColumn("day", day).checkpoint()
+
+    days = events.groupBy("customer_key", "day").agg(F.max_by("held", "version").alias("last"))
+    of_customer = Window.partitionBy("customer_key").orderBy("day")
+    days = days.select(
+        "customer_key", "day", F.last("last", ignorenulls=True).over(of_customer.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.last("last", ignorenulls=True).over(of_customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("now"))
+    by_then = Window.partitionBy("customer_key", "day").orderBy("moment", F.asc_nulls_last("version"))
+    rated = events.withColumn("held", F.last("held", ignorenulls=True).over(by_then)).where("transactions is not null").join(days, ["customer_key", "day"])
+    rated = rated.withColumn("held", F.coalesce("held", "before"))
+    return rated.groupBy(
+        F.col("held").isNotNull().alias("known_at_sale"), F.col("held.risk_rating").alias("rating_at_sale"), F.col("now.risk_rating").alias("rating_now")
+    ).agg(*sums)

@@ -406,6 +406,12 @@ def customer_history(spark: SparkSession, sources: str) -> DataFrame:
     return history.customer_history(silver.clean_customers(Layers(spark, sources).bronze_customers), utc_day("loaded_at"))
 
 
+def rating_migration(spark: SparkSession, sources: str) -> DataFrame:
+    """Net sales by the risk rating customers had when each sale landed, against their rating now."""
+    checkpoint_root(spark)
+    return history.rating_migration(quality.valid_rows(Layers(spark, sources).silver_sales), customer_history(spark, sources))
+
+
 def dashboard_slices(spark: SparkSession, sources: str) -> DataFrame:
     """Sales for every choice of the period and status slicers, in total and by each breakdown."""
     return reports.dashboard_slices(reports.slice_cells(Layers(spark, sources).fact))

@@ -1,6 +1,8 @@
-"""Misread amounts, double bookings, the audit sample and commissions against plain Python over whole tables or hand-worked rows."""
+"""Misread amounts, double bookings, the audit sample, commissions and migrated ratings against plain Python over whole tables or hand-worked rows."""
 
+import random
 from collections import defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import presets as P
 from ledgerloom.functions.numbers import written_amount
-from ledgerloom.operators import investigate, reports
+from ledgerloom.operators import history, investigate, reports
 from ledgerloom.plans import queries
 from ledgerloom.plans.layers import Layers
 
@@ -87,3 +89,40 @@ def test_commissions(spark, data_dir):
             row[2] += net if len(known) != 1 else 0
     got = {tuple(r[:3]): tuple(r[3:]) for r in reports.commission_statement(Layers(spark, src).booked, Layers(spark, src).silver_pricing).collect()}
     assert got == {k: (net, earned.quantize(Decimal("0.01"), ROUND_HALF_UP), unrated) for k, (net, earned, unrated) in want.items()}
+
+
+def _migration(sales, versions):
+    """Every sale compared with every version of its customer."""
+    want = defaultdict(lambda: [0, None])
+    for customer, at, net in sales:
+        own = [v for v in versions if v["customer_key"] == customer.upper()]
+        held = [v["risk_rating"] for v in own if at and v["valid_from"] <= at and (v["valid_to"] is None or at < v["valid_to"])]
+        now = [v["risk_rating"] for v in own if v["valid_to"] is None]
+        row = want[bool(held), held[0] if held else None, now[0] if now else None]
+        row[0] += 1
+        row[1] = row[1] if net is None else (row[1] or 0) + net
+    return {k: tuple(v) for k, v in want.items()}
+
+
+def test_migrated_ratings_match_a_search_through_all_versions(spark):
+    """Made-up records and sales that share few moments, so that versions of no duration and ties occur."""
+    pick = random.Random(5)
+    moment = lambda: datetime(2024, 6, pick.randint(1, 4), pick.randint(0, 3))
+    records = [(n, pick.choice("abcd"), "x", pick.choice(["LOW", "HIGH", None]), None, None, moment()) for n in range(40)]
+    sales = [(pick.choice("aBcdE"), pick.choice([moment(), moment(), moment(), None]), pick.choice([Decimal("1.50"), Decimal(-4), None])) for _ in range(400)]
+    fields = "ingest_seq long, customer_id string, customer_name string, risk_rating string, credit_limit decimal(18,2), kyc_status_clean string, loaded_at timestamp"
+    versions = history.customer_history(spark.createDataFrame(records, fields), F.to_date("loaded_at"))
+    sold = spark.createDataFrame(sales, "customer_id string, loaded_at timestamp, net_amount_clean decimal(18,2)")
+    got = history.rating_migration(sold, versions)
+    assert dict(got.dtypes)["total_net_sales"] == "decimal(28,2)"
+    found = versions.collect()
+    assert any(v["valid_from"] == v["valid_to"] for v in found)
+    assert {tuple(r[:3]): tuple(r[3:]) for r in got.collect()} == _migration(sales, found)
+    assert history.rating_migration(sold.limit(0), versions).count() == 0
+
+
+def test_migrated_ratings_add_up_to_all_sales(spark, data_dir):
+    src = f"{data_dir}/odd"
+    got = {tuple(r[:3]): tuple(r[3:]) for r in queries.rating_migration(spark, src).collect()}
+    sales = [(r["customer_id"], r["loaded_at"], r["net_amount_clean"]) for r in _valid_sales(spark, src)]
+    assert got == _migration(sales, queries.customer_history(spark, src).collect()) and len(got) > 3
