@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import content_dedup, line_quality, ngram_join, queries
@@ -18,26 +18,26 @@ from ledgerloom.llm.streams import cut, join_sized
 from ledgerloom.sources.store import checkpoint_root
 
 
-_ROW = "_row_key"
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key per row, stored so that every later read sees the same keys, and the key's name."""
+    spark, key = docs.sparkSession, "row_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    path = f"{checkpoint_root(spark)}/corpus/keyed-{uuid.uuid4().hex}"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key per row, stored so that every later read sees the same keys.
+def _one_of_each(keyed: DataFrame, key: str, copies: DataFrame, *first: Column) -> DataFrame:
+    """``keyed`` without its key, and without all but one row of every group in ``copies`` (key, group).
 
-    Keys ascend with doc_id, nulls last: where a choice falls on the smallest key,
-    it falls on the smallest doc_id.
+    The least row by ``first`` stays, then the one with the smallest doc_id, nulls last.
     """
-    spark = docs.sparkSession
-    path = f"{checkpoint_root(spark)}/corpus/keyed-{uuid.uuid4().hex}"
-    # The second sort column spreads rows that share a doc_id over several ranges.
-    rows = docs.withColumn(_ROW, F.monotonically_increasing_id()).orderBy(F.col("doc_id").cast("long").asc_nulls_last(), _ROW)
-    rows.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` whose key is in ``kept``, without the key."""
-    return join_sized(keyed, cut(kept.select(_ROW)), _ROW, "left_semi").drop(_ROW)
+    copies = cut(copies)
+    ranked = keyed.select(key, F.struct(*first, F.col("doc_id").isNull(), "doc_id", key).alias("rank"))
+    kept = join_sized(ranked, copies, key, "inner").groupBy("group").agg(F.min_by(key, "rank").alias(key))
+    dropped = cut(copies.join(kept, key, "left_anti").select(key))
+    return join_sized(keyed, dropped, key, "left_anti").drop(key)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
@@ -47,15 +47,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
-    """Keep one document of each group equal but for white space."""
-    keyed = _keyed(docs)
-    return _only(keyed, content_dedup.equal_texts(keyed, _ROW).where("kept"))
+    """Keep one document of each group equal but for white space: the longest, then the one with the smallest doc_id."""
+    keyed, key = _keyed(docs)
+    groups = content_dedup.equal_texts(keyed, key).where("group_size > 1")
+    return _one_of_each(keyed, key, groups.select(key, F.col("keep_id").alias("group")), -F.length(F.coalesce("text", F.lit(""))))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    keyed = _keyed(docs)
-    return _only(keyed, ngram_join.similar_documents(keyed, _ROW).where("kept"))
+    """Keep one document of each group of near copies, the one with the smallest doc_id."""
+    keyed, key = _keyed(docs)
+    groups = ngram_join.similar_documents(keyed, key).where("n_links > 0")
+    return _one_of_each(keyed, key, groups.select(key, F.col("class_id").alias("group")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sources: str) -> DataFrame:

@@ -34,3 +34,16 @@ def test_deduplication_is_decided_per_row(spark, documents):
     without_near = sorted([(None, b), (None, c), (7, a), (3, d), (9, e)], key=str)
     assert _rows(corpus_pipeline.dissimilar_documents(spark, docs, "")) == without_near
     assert _rows(corpus_pipeline.dissimilar_documents(spark, exact, "")) == without_near
+
+
+def test_the_longest_of_equal_texts_stays_and_columns_keep_their_values(spark):
+    """A column named like the key that a stage adds for itself passes through; so do empty and null texts."""
+    a, b = _prose(1), _prose(2)
+    rows = [(1, a, "p"), (2, a.replace(" ", "  "), "q"), (None, a, "r"), (5, b, "s"), (4, b, "t"), (None, None, "u"), (6, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Row_Key string")
+    exact = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert exact.columns == docs.columns
+    assert {tuple(r) for r in exact.collect()} == {rows[1], rows[4], rows[6]}
+    near = corpus_pipeline.dissimilar_documents(spark, docs, "")
+    assert near.columns == docs.columns
+    assert {tuple(r) for r in near.collect()} == {rows[0], rows[4], rows[5], rows[6]}
