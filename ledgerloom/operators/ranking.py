@@ -53,6 +53,16 @@ def hot_keys(keyed: DataFrame, order_col: str, block_width: int, fraction: float
     )
 
 
+def first_arrivals(df: DataFrame, key: Column, order_col: str = "ingest_seq", rank_col: str = "dup_rank") -> DataFrame:
+    """Only the first row of every non-null ``key`` by ``order_col``, with 1 in ``rank_col``.
+
+    For readers that need no later copy. Every task keeps one row per key before the
+    shuffle, so a hot key needs no blocks and ``df`` is read once.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(order_col))
+    return df.where(key.isNotNull()).withColumn(rank_col, rank).where(F.col(rank_col) == 1)
+
+
 def rank_by_arrival(
     df: DataFrame,
     key: Column,

@@ -53,6 +53,15 @@ class Layers:
     def silver_customers(self) -> DataFrame:
         return silver.silver_customers(self.bronze_customers, self.block_width)
 
+    @cached_property
+    def first_sales(self) -> DataFrame:
+        """Silver sales without later copies: all that reports on VALID rows need, at one read of the feed."""
+        return silver.first_sales(self.bronze_sales)
+
+    @cached_property
+    def first_customers(self) -> DataFrame:
+        return silver.first_customers(self.bronze_customers)
+
     @cached_property
     def silver_targets(self) -> DataFrame:
         return cleanse.type_targets(self.bronze_targets)
@@ -81,12 +90,12 @@ class Layers:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.fact_sales(self.silver_sales, self.silver_customers, self.hot_customers)
+        return gold.fact_sales(self.first_sales, self.first_customers, self.hot_customers)
 
     @cached_property
     def booked(self) -> DataFrame:
         """The fact without the master's columns: the same rows, with no need for the customer feed."""
-        return quality.valid_rows(self.silver_sales).select(*gold.sale_columns())
+        return quality.valid_rows(self.first_sales).select(*gold.sale_columns())
 
     @cached_property
     def actuals(self) -> DataFrame:
@@ -106,7 +115,7 @@ class Layers:
 
     @cached_property
     def exceptions_valid_only(self) -> DataFrame:
-        return quality.compliance_exceptions(self.silver_sales, self.silver_customers, valid_only=True)
+        return quality.compliance_exceptions(self.first_sales, self.first_customers, valid_only=True)
 
 
 class StoredLayers(Layers):
@@ -147,6 +156,14 @@ class StoredLayers(Layers):
     def silver_customers(self) -> DataFrame:
         return self.store.read("silver_customer_clean")
 
+    @cached_property
+    def first_sales(self) -> DataFrame:
+        return self.silver_sales.where("dup_rank = 1 and transaction_id is not null")
+
+    @cached_property
+    def first_customers(self) -> DataFrame:
+        return self.silver_customers.where("dup_rank = 1 and customer_id is not null")
+
     @cached_property
     def silver_targets(self) -> DataFrame:
         return self.store.read("silver_monthly_targets_clean")

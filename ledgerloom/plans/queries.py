@@ -168,9 +168,9 @@ def onboarding_date_parsing(spark: SparkSession, sources: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, sources: str) -> DataFrame:
     """The sales fact, stored; checked to hold exactly one row per VALID sale."""
     layers, counted = Layers(spark, sources), Observation()
-    sales = quality.valid_rows(layers.silver_sales)
+    sales = quality.valid_rows(layers.first_sales)
     observed = sales.observe(counted, F.count(F.lit(1)).alias("rows"))
-    stored = _store(spark, sources).replace("gold_fact_sales", gold.fact_sales(observed, layers.silver_customers, layers.hot_customers))
+    stored = _store(spark, sources).replace("gold_fact_sales", gold.fact_sales(observed, layers.first_customers, layers.hot_customers))
     # Rows are counted while the fact is written. A task that was run again may have counted twice, so a difference is looked into.
     rows = _count(stored)
     _check(rows == counted.get["rows"] or rows == _count(sales), "fact rows differ from VALID sales rows")
@@ -272,7 +272,7 @@ def pct_sales_with_exception(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def pct_valid_sales_with_exception(spark: SparkSession, sources: str) -> DataFrame:
-    return measures.pct_valid_sales_with_exception(Layers(spark, sources).silver_sales)
+    return measures.pct_valid_sales_with_exception(Layers(spark, sources).first_sales)
 
 
 def total_exceptions(spark: SparkSession, sources: str) -> DataFrame:
@@ -317,7 +317,7 @@ def exception_trend_by_month(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def exception_rate_by_region(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.exception_rate_by_region(Layers(spark, sources).silver_sales)
+    return reports.exception_rate_by_region(Layers(spark, sources).first_sales)
 
 
 def customer_sales_summary(spark: SparkSession, sources: str) -> DataFrame:
@@ -325,11 +325,11 @@ def customer_sales_summary(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def credit_exposure_by_risk(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.credit_exposure_by_risk(Layers(spark, sources).silver_customers)
+    return reports.credit_exposure_by_risk(Layers(spark, sources).first_customers)
 
 
 def onboarding_cohorts(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.onboarding_cohorts(Layers(spark, sources).silver_customers)
+    return reports.onboarding_cohorts(Layers(spark, sources).first_customers)
 
 
 def exceptions_per_customer(spark: SparkSession, sources: str) -> DataFrame:
@@ -339,31 +339,30 @@ def exceptions_per_customer(spark: SparkSession, sources: str) -> DataFrame:
 def exceptions_by_risk(spark: SparkSession, sources: str) -> DataFrame:
     """Compliance exceptions of both sources by customer risk rating, through a stored customer dimension."""
     layers = Layers(spark, sources)
-    dimension = reports.customer_dimension(layers.fact, layers.exceptions, layers.silver_customers)
+    dimension = reports.customer_dimension(layers.fact, layers.exceptions, layers.first_customers)
     stored = _store(spark, sources).replace("gold_customer_dimension", dimension)
     return reports.exceptions_by_risk(layers.exceptions, stored)
 
 
 def amount_consistency(spark: SparkSession, sources: str) -> DataFrame:
     """VALID sales whose amounts don't follow from quantity, price and discount."""
-    return reports.amount_consistency(Layers(spark, sources).silver_sales)
+    return reports.amount_consistency(Layers(spark, sources).first_sales)
 
 
 def misread_amounts(spark: SparkSession, sources: str) -> DataFrame:
     """VALID sales whose reported net amount isn't the one written in the export."""
-    cleaned = silver.clean_sales(Layers(spark, sources).bronze_sales, "Net_Amount")
-    return investigate.misread_amounts(silver.classify_sales(cleaned))
+    return investigate.misread_amounts(silver.first_sales(Layers(spark, sources).bronze_sales, "Net_Amount"))
 
 
 def double_booked_sales(spark: SparkSession, sources: str) -> DataFrame:
     """VALID sales booked again under another transaction number."""
-    return investigate.double_booked_sales(Layers(spark, sources).silver_sales)
+    return investigate.double_booked_sales(Layers(spark, sources).first_sales)
 
 
 def audit_sample(spark: SparkSession, sources: str) -> DataFrame:
     """The sales an auditor tests by hand: 200 rupees of net sales, evenly spaced, and the sales that hold them."""
     checkpoint_root(spark)
-    return investigate.audit_sample(Layers(spark, sources).silver_sales)
+    return investigate.audit_sample(Layers(spark, sources).first_sales)
 
 
 def commission_statement(spark: SparkSession, sources: str) -> DataFrame:
@@ -375,19 +374,19 @@ def commission_statement(spark: SparkSession, sources: str) -> DataFrame:
 def pricing_compliance(spark: SparkSession, sources: str) -> DataFrame:
     """VALID sales that break the price list's discount or quantity limit."""
     layers = Layers(spark, sources)
-    return investigate.pricing_compliance(layers.silver_sales, layers.silver_pricing)
+    return investigate.pricing_compliance(layers.first_sales, layers.silver_pricing)
 
 
 def tax_id_mismatches(spark: SparkSession, sources: str) -> DataFrame:
     """VALID sales that carry a well-formed tax ID of someone else."""
     layers = Layers(spark, sources)
-    return investigate.tax_id_mismatches(layers.silver_sales, layers.silver_customers, layers.hot_customers)
+    return investigate.tax_id_mismatches(layers.first_sales, layers.first_customers, layers.hot_customers)
 
 
 def missing_customer_recovery(spark: SparkSession, sources: str) -> DataFrame:
     """A master customer for each sale without a known one, where its tax IDs point to exactly one."""
     layers = Layers(spark, sources)
-    return investigate.missing_customer_recovery(layers.silver_sales, layers.silver_customers, layers.hot_customers)
+    return investigate.missing_customer_recovery(layers.first_sales, layers.first_customers, layers.hot_customers)
 
 
 def resent_sale_changes(spark: SparkSession, sources: str) -> DataFrame:
@@ -409,7 +408,7 @@ def customer_history(spark: SparkSession, sources: str) -> DataFrame:
 def rating_migration(spark: SparkSession, sources: str) -> DataFrame:
     """Net sales by the risk rating customers had when each sale landed, against their rating now."""
     checkpoint_root(spark)
-    return history.rating_migration(quality.valid_rows(Layers(spark, sources).silver_sales), customer_history(spark, sources))
+    return history.rating_migration(quality.valid_rows(Layers(spark, sources).first_sales), customer_history(spark, sources))
 
 
 def dashboard_slices(spark: SparkSession, sources: str) -> DataFrame:
@@ -420,11 +419,11 @@ def dashboard_slices(spark: SparkSession, sources: str) -> DataFrame:
 def customer_group_exposure(spark: SparkSession, sources: str) -> DataFrame:
     """Credit exposure and sales over customer records that are one entity."""
     layers = Layers(spark, sources)
-    return reports.customer_group_exposure(customer_identity_clusters(spark, sources), layers.silver_customers, layers.silver_sales)
+    return reports.customer_group_exposure(customer_identity_clusters(spark, sources), layers.first_customers, layers.first_sales)
 
 
 def customer_contact_exceptions(spark: SparkSession, sources: str) -> DataFrame:
-    return reports.customer_contact_exceptions(Layers(spark, sources).silver_customers)
+    return reports.customer_contact_exceptions(Layers(spark, sources).first_customers)
 
 
 # ---------------------------------------------------------------- Audit
@@ -443,12 +442,12 @@ def reconcile_counts(spark: SparkSession, sources: str) -> DataFrame:
 
 def detect_fanout(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return audit.detect_fanout(layers.silver_sales, layers.bronze_customers)
+    return audit.detect_fanout(layers.first_sales, layers.bronze_customers)
 
 
 def orphan_sales(spark: SparkSession, sources: str) -> DataFrame:
     layers = Layers(spark, sources)
-    return audit.orphan_sales(layers.silver_sales, layers.silver_customers, layers.hot_customers)
+    return audit.orphan_sales(layers.first_sales, layers.first_customers, layers.hot_customers)
 
 
 def scale_check(spark: SparkSession, sources: str) -> DataFrame:
@@ -591,7 +590,7 @@ def customer_identity_clusters(spark: SparkSession, sources: str) -> DataFrame:
     """VALID customers grouped into entities by shared valid PAN, GST number or phone."""
     from ledgerloom.operators.identity import connected_components, link_table
 
-    valid = quality.valid_rows(Layers(spark, sources).silver_customers).withColumn("node", F.upper("customer_id"))
+    valid = quality.valid_rows(Layers(spark, sources).first_customers).withColumn("node", F.upper("customer_id"))
     links = link_table(
         valid,
         "node",
@@ -614,7 +613,7 @@ def customer_identity_clusters(spark: SparkSession, sources: str) -> DataFrame:
 def _risk_inputs(spark: SparkSession, sources: str):
     from ledgerloom.operators.risk_model import LABELS
 
-    valid = quality.valid_rows(Layers(spark, sources).silver_customers)
+    valid = quality.valid_rows(Layers(spark, sources).first_customers)
     known = F.col("risk_rating").isin(list(LABELS))
     return valid.where(known), valid.where(~known | F.col("risk_rating").isNull())
 

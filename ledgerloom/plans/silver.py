@@ -9,7 +9,7 @@ from ledgerloom.functions.text import blank_to_null
 from ledgerloom.functions.validity import gst_flag, length_flag, pan_flag
 from ledgerloom.operators import cleanse
 from ledgerloom.operators.quality import classify, customer_reject_condition, sales_reject_condition
-from ledgerloom.operators.ranking import DEFAULT_BLOCK_WIDTH, DEFAULT_SAMPLE_FRACTION, rank_by_arrival
+from ledgerloom.operators.ranking import DEFAULT_BLOCK_WIDTH, DEFAULT_SAMPLE_FRACTION, first_arrivals, rank_by_arrival
 from ledgerloom.presets import PHONE_DIGITS, PIN_DIGITS
 
 SILVER_SALES_COLUMNS = [
@@ -80,6 +80,11 @@ def silver_sales(
     return classify_sales(clean_sales(bronze_sales), block_width, sample_fraction)
 
 
+def first_sales(bronze_sales: DataFrame, *keep: str) -> DataFrame:
+    """The Silver rows with ``dup_rank`` 1 and a transaction number, all VALID ones among them, and the columns ``keep``."""
+    return flag_sales(first_arrivals(clean_sales(bronze_sales, *keep), F.upper("transaction_id")))
+
+
 def clean_customers(bronze_customers: DataFrame, *keep: str) -> DataFrame:
     """Per-row cleaning and format flags of Bronze customer rows (everything but duplicate ranking), and the columns ``keep``."""
     fields = cleanse.customer_field_columns()
@@ -128,3 +133,8 @@ def silver_customers(
 ) -> DataFrame:
     """Clean, flag and classify every Bronze customer-master row."""
     return classify_customers(clean_customers(bronze_customers), block_width, sample_fraction)
+
+
+def first_customers(bronze_customers: DataFrame) -> DataFrame:
+    """The Silver rows with ``dup_rank`` 1 and a customer ID, all VALID ones among them."""
+    return flag_customers(first_arrivals(clean_customers(bronze_customers), F.upper("customer_id")))

@@ -1,5 +1,7 @@
 """Ranking exactness under forced splitting, and physical-plan properties."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -22,6 +24,21 @@ def test_block_ranking_equals_plain_window(spark, data_dir, scale):
     assert split.count() == bronze.count()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_first_copies_are_the_silver_rows_of_rank_one(spark, data_dir, scale):
+    layers = Layers(spark, f"{data_dir}/{scale}")
+    for first, silver, key in ((layers.first_sales, layers.silver_sales, "transaction_id"), (layers.first_customers, layers.silver_customers, "customer_id")):
+        want = silver.where(f"dup_rank = 1 and {key} is not null")
+        assert first.columns == want.columns
+        assert first.exceptAll(want).count() == want.exceptAll(first).count() == 0
+
+
+def test_each_task_keeps_one_copy_before_the_shuffle(spark, data_dir):
+    """A transaction number with very many copies sends at most one row per task."""
+    plan = _plan(Layers(spark, f"{data_dir}/sf0.01").booked)
+    assert re.search(r"WindowGroupLimit .*Final.*Exchange hashpartitioning.*WindowGroupLimit .*Partial", plan, re.S)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -85,10 +102,11 @@ def test_fact_join_salts_a_hot_account(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("name", "reads"),
-    [("total_target", 0), ("total_transactions", 4), ("total_net_sales", 4), ("fiscal_trend", 4), ("kpi_summary", 5), ("actual_vs_fact_tieout", 0)],
+    [("total_target", 0), ("total_transactions", 1), ("total_net_sales", 1), ("fiscal_trend", 1), ("kpi_summary", 2), ("net_sales_by_risk", 3),
+     ("double_booked_sales", 3), ("actual_vs_fact_tieout", 0)],
 )
 def test_reads_of_the_sales_feed(spark, data_dir, name, reads):
-    """Ranking reads the feed for ranks and for block sizes, each with a sample for hot keys; sums are reused instead of read again."""
+    """Valid sales take one read. Finding customers with very many sales takes two of a single column, and each grouping of the sales another read."""
     df = getattr(queries, name)(spark, f"{data_dir}/sf0.01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert sum("FileScan parquet" in line and "txn_feed" in line for line in plan.splitlines()) <= reads
