@@ -55,6 +55,7 @@ def salted_join(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     hot: DataFrame | None = None,
+    sort: bool = True,
 ) -> DataFrame:
     """``left.join(right, key, how)`` with hot left keys spread over several tasks.
 
@@ -62,6 +63,8 @@ def salted_join(
     left column that varies between rows of a key (a row identifier); without
     it all left columns are hashed. ``hot`` may give the (key, salts) table
     up front, for example measured on a cheaper upstream scan of the same key.
+    Without ``sort``, each task holds its share of ``right`` in memory and wide left
+    rows are not sorted; ``right`` must be much smaller than ``left``.
     """
     if hot is None:
         hot = hot_key_salts(left, key, rows_per_task, sample_fraction, salt_by)
@@ -82,4 +85,6 @@ def salted_join(
         )
         .drop(_SALTS)
     )
+    if not sort:
+        replicated_right = replicated_right.hint("shuffle_hash")
     return salted_left.join(replicated_right, [key, _SALT], how).drop(_SALT)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom import presets as P
 from ledgerloom.functions.dates import utc_date
 from ledgerloom.operators.gold import FACT_COLUMNS, MASTER_COLUMNS, customer_key, sale_columns
-from ledgerloom.operators.joins import salted_join
+from ledgerloom.operators.joins import DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION, hot_key_salts, salted_join
 from ledgerloom.operators.quality import exceptions
 from ledgerloom.operators.reports import slice_cells
 from ledgerloom.plans import silver
@@ -38,13 +38,13 @@ def first_copies(rows: DataFrame, key: str) -> DataFrame:
 
     A row is the first copy from its load day until a copy with a smaller arrival
     number has landed. Only the first of the copies landed on one day can be it, so
-    a key keeps one row a day at most before its rows are brought together.
+    a key keeps one row a day at most before its rows are brought together. Days and
+    arrival numbers decide, so whole rows are shuffled once and never sorted.
     """
-    others = [c for c in rows.columns if c not in (key, "day", "ingest_seq")]
-    by_day = rows.where(F.col(key).isNotNull()).groupBy(key, "day").agg(F.min(F.struct("ingest_seq", *others)).alias("row"))
-    earlier = Window.partitionBy(key).orderBy("row.ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = rows.where(F.col(key).isNotNull()).groupBy(key, "day").agg(F.min("ingest_seq").alias("ingest_seq"))
+    earlier = Window.partitionBy(key).orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
     dated = by_day.withColumn("until", F.min("day").over(earlier)).where("until is null or day < until")
-    return dated.select(key, F.col("day").alias("since"), "until", "row.*")
+    return rows.withColumnRenamed("day", "since").join(dated.select("ingest_seq", "until").hint("shuffle_hash"), "ingest_seq")
 
 
 def master_periods(customers: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def fact_versions(sales: DataFrame, customers: DataFrame) -> DataFrame:
     begins to describe its customer.
     """
     held = first_copies(sales, "transaction_key").where("customer_id is not null and invoice_no is not null")
-    joined = salted_join(held, master_periods(customers), "customer_key", "left", salt_by="ingest_seq")
+    hot = hot_key_salts(sales.select("ingest_seq", "customer_key"), "customer_key", DEFAULT_ROWS_PER_TASK, DEFAULT_SAMPLE_FRACTION, "ingest_seq")
+    joined = salted_join(held, master_periods(customers), "customer_key", "left", salt_by="ingest_seq", hot=hot, sort=False)
     inside = lambda day: (day > F.col("since")) & (F.col("until").isNull() | (day < F.col("until")))
     edges = F.filter(F.flatten(F.transform("periods", lambda p: F.array(p["since"], p["until"]))), inside)
     starts = F.concat(F.array("since"), F.coalesce(F.array_sort(F.array_distinct(edges)), F.array().cast("array<date>")))

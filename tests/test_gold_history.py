@@ -12,7 +12,7 @@ from ledgerloom.operators import gold, quality, reports
 from ledgerloom.plans import silver
 from ledgerloom.plans.layers import Layers
 from ledgerloom.sources.store import TableStore
-from ledgerloom.streaming.gold_history import GoldHistory
+from ledgerloom.streaming.gold_history import GoldHistory, first_copies
 
 
 def same_rows(a, b):
@@ -55,6 +55,13 @@ def test_every_day_equals_a_rebuild_however_the_days_are_loaded(spark, feeds, tm
     assert GoldHistory(spark, str(tmp_path)).states().collect() == before
 
 
+def test_first_copies_sort_no_whole_rows(feeds):
+    rows = feeds[0].withColumn("day", utc_date("loaded_at"))
+    plan = first_copies(rows, "Transaction_ID")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_a_run_stopped_at_any_write_leaves_no_trace(spark, feeds, tmp_path, monkeypatch):
     sales, customers = (df.where("loaded_at < '2024-04-10'") for df in feeds)
     history = GoldHistory(spark, str(tmp_path))
