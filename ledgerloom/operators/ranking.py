@@ -14,6 +14,10 @@ by the row count of the same key's earlier blocks, computed from the hot rows
 alone. Every other key ranks within a single block, exactly as a plain
 window would. The sample only decides which path a key takes; both paths
 give exact ranks, so the result never depends on it.
+
+Only the key and the arrival number are sorted. Whole rows then get the ranks
+above 1 through a hash join, so wide rows are shuffled once and never sorted: a
+sort that doesn't fit in memory would write all of them to disk again.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ _HOT = "__rank_hot"
 _BLOCK = "__rank_block"
 _LOCAL = "__rank_local"
 _SHIFT = "__rank_shift"
+_RANK = "__rank"
 
 
 def null_safe_key(key: Column) -> Column:
@@ -76,7 +81,7 @@ def rank_by_arrival(
     ``order_col`` must be unique and non-null. Null keys rank among themselves.
     Rows are kept, never dropped.
     """
-    keyed = df.withColumn(_KEY, null_safe_key(key))
+    keyed = df.select(order_col, null_safe_key(key).alias(_KEY))
     hot = F.broadcast(hot_keys(keyed, order_col, block_width, sample_fraction))
     flagged = keyed.join(hot, _KEY, "left").withColumn(
         _BLOCK,
@@ -94,7 +99,8 @@ def rank_by_arrival(
         .where(F.col(_SHIFT) > 0)
         .select(_KEY, _BLOCK, _SHIFT)
     )
-    out = ranked.join(shifts, [_KEY, _BLOCK], "left").withColumn(
-        rank_col, (F.col(_LOCAL) + F.coalesce(F.col(_SHIFT), F.lit(0))).cast("int")
+    ranks = ranked.join(shifts, [_KEY, _BLOCK], "left").select(
+        order_col, (F.col(_LOCAL) + F.coalesce(F.col(_SHIFT), F.lit(0))).cast("int").alias(_RANK)
     )
-    return out.drop(_KEY, _HOT, _BLOCK, _LOCAL, _SHIFT)
+    later = ranks.where(F.col(_RANK) > 1).hint("shuffle_hash")
+    return df.join(later, order_col, "left").select(*df.columns, F.coalesce(_RANK, F.lit(1)).alias(rank_col))

@@ -39,6 +39,20 @@ def test_each_task_keeps_one_copy_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*Final.*Exchange hashpartitioning.*WindowGroupLimit .*Partial", plan, re.S)
 
 
+def test_ranking_sorts_only_keys_and_arrival_numbers(spark, data_dir):
+    """Whole rows would spill to disk when a sort of them doesn't fit in memory."""
+
+    def windows(node):
+        children = node.children()
+        found = [w for i in range(children.size()) for w in windows(children.apply(i))]
+        return [*found, node.output().size()] if node.nodeName() == "Window" else found
+
+    layers = Layers(spark, f"{data_dir}/sf0.01")
+    for silver in (layers.silver_sales, layers.silver_customers):
+        widths = windows(silver._jdf.queryExecution().optimizedPlan())
+        assert widths and max(widths) <= 6
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
