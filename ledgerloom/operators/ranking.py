@@ -102,5 +102,6 @@ def rank_by_arrival(
     ranks = ranked.join(shifts, [_KEY, _BLOCK], "left").select(
         order_col, (F.col(_LOCAL) + F.coalesce(F.col(_SHIFT), F.lit(0))).cast("int").alias(_RANK)
     )
-    later = ranks.where(F.col(_RANK) > 1).hint("shuffle_hash")
+    # Grouped, the join is known to add no rows, so readers that don't use the rank skip it.
+    later = ranks.where(F.col(_RANK) > 1).groupBy(order_col).agg(F.max(_RANK).alias(_RANK)).hint("shuffle_hash")
     return df.join(later, order_col, "left").select(*df.columns, F.coalesce(_RANK, F.lit(1)).alias(rank_col))
